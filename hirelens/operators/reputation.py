@@ -48,6 +48,19 @@ def agent_reputation(feedback: DataFrame) -> DataFrame:
                  F.avg(F.when(active, score())).alias("avg_value")))
 
 
+def agent_reputation_of_values(feedback: DataFrame) -> DataFrame:
+    """Reputation over folded feedback, scoring the raw integer value as a double.
+
+    Folded rows carry ``value_double``, which stays exact in range even when
+    ``value`` exceeds 38 digits and is NULL.
+    """
+    active = ~F.col("is_revoked")
+    s = score("value_double", "value_decimals")
+    return (feedback.groupBy("agent_id")
+            .agg(F.count_if(active).alias("feedback_count"),
+                 F.avg(F.when(active, s)).alias("avg_value")))
+
+
 AGENT_REPUTATION_SQL = """
 SELECT agent_id,
        count(*) FILTER (WHERE NOT is_revoked) AS feedback_count,

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import graph, reputation, risk
-from hirelens.session import scratch_path
+from hirelens.operators import checks, graph, lookups, metrics, reputation, risk
+from hirelens.session import path_exists, scratch_path
 from hirelens.sources.tables import Tables, table_path
 
 
@@ -169,3 +169,109 @@ def risk_scan(spark: SparkSession, root: str, as_of=risk.DEFAULT_AS_OF,
 def new_alerts(spark: SparkSession, root: str, as_of=risk.DEFAULT_AS_OF) -> DataFrame:
     """Scan candidates at ``as_of`` whose dedup key is not stored yet."""
     return risk.new_alerts(risk_scan(spark, root, as_of), Tables(spark, root).risk_alerts)
+
+
+def risk_scan_job(spark: SparkSession, root: str, as_of=risk.DEFAULT_AS_OF,
+                  alerts_out: str | None = None) -> DataFrame:
+    """Scan at ``as_of`` and append unseen alerts to the alert table.
+
+    The stored alerts are copied to ``alerts_out`` (default: a fresh folder
+    under the checkpoint location) on first use and new rows are appended
+    there; stored rows are never rewritten.  Returns the appended rows.
+    """
+    t = Tables(spark, root)
+    target = alerts_out or table_path(scratch_path(spark, "alerts"), "risk_alerts")
+    if not path_exists(spark, target):
+        t.risk_alerts.write.mode("overwrite").parquet(target)
+    stored = spark.read.parquet(target)
+    fresh = risk.new_alerts(risk_scan(spark, root, as_of), stored)
+    rows = fresh.select(risk.alert_id().alias("id"), "kind", "agent_id", "job_id",
+                        "related_agent_ids", "severity", "details", "detected_at", "dedup_key")
+    staged = scratch_path(spark, "alerts-batch")
+    rows.write.mode("overwrite").parquet(staged)
+    appended = spark.read.parquet(staged)
+    appended.write.mode("append").parquet(target)
+    return appended
+
+
+# --- lookups -------------------------------------------------------------------
+
+def job_lookup(spark: SparkSession, root: str, ids=None) -> DataFrame:
+    return lookups.job_lookup(Tables(spark, root).jobs, ids)
+
+
+def filter_jobs(spark: SparkSession, root: str, status=None, client=None, provider=None,
+                first: int | None = 20) -> DataFrame:
+    return lookups.filter_jobs(Tables(spark, root).jobs, status, client, provider, first)
+
+
+def jobs_by_budget(spark: SparkSession, root: str, min_budget=None, max_budget=None, status=None,
+                   client=None, provider=None, first: int | None = 20) -> DataFrame:
+    return lookups.jobs_by_budget(Tables(spark, root).jobs, min_budget, max_budget, status, client,
+                                  provider, first)
+
+
+def paginate_jobs(spark: SparkSession, root: str, status=None, client=None, provider=None,
+                  first: int = 20, after: str | None = None) -> DataFrame:
+    return lookups.paginate_jobs(Tables(spark, root).jobs, status, client, provider, first, after)
+
+
+def job_details(spark: SparkSession, root: str, ids=None) -> DataFrame:
+    t = Tables(spark, root)
+    return lookups.job_details(t.jobs, t.agents, t.job_submissions, t.job_settlements,
+                               t.job_payments, ids)
+
+
+def agent_activity(spark: SparkSession, root: str, ids=None) -> DataFrame:
+    t = Tables(spark, root)
+    return lookups.agent_activity(t.agents, t.validations, t.jobs, ids)
+
+
+def feedback_threads(spark: SparkSession, root: str, ids=None) -> DataFrame:
+    t = Tables(spark, root)
+    return lookups.feedback_threads(t.feedback, t.agents, t.feedback_responses, ids)
+
+
+def alert_details(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lookups.alert_details(t.risk_alerts, t.agents, t.jobs)
+
+
+def filter_alerts(spark: SparkSession, root: str, agent_id=None, kind=None, severity=None,
+                  first: int | None = 50) -> DataFrame:
+    return lookups.filter_alerts(Tables(spark, root).risk_alerts, agent_id, kind, severity, first)
+
+
+def circular_hiring_report(spark: SparkSession, root: str, first: int | None = 50) -> DataFrame:
+    return lookups.circular_hiring_report(Tables(spark, root).risk_alerts, first)
+
+
+# --- integrity -----------------------------------------------------------------
+
+def _snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = Tables(spark, root)
+    names = ("agents", "agent_metadata", "feedback", "feedback_responses", "validations", "jobs",
+             "job_submissions", "job_settlements", "job_payments", "risk_alerts")
+    return {n: t.get(n) for n in names}
+
+
+def snapshot_constraint_check(spark: SparkSession, root: str) -> DataFrame:
+    return checks.snapshot_constraint_check(_snapshot(spark, root))
+
+
+def replayed_history_rows(spark: SparkSession, root: str) -> DataFrame:
+    return checks.replayed_history_rows(_snapshot(spark, root))
+
+
+# --- monitoring ----------------------------------------------------------------
+
+def sustained_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.sustained_breaches(Tables(spark, root).metric_samples)
+
+
+def ratio_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.ratio_breaches(Tables(spark, root).metric_samples)
+
+
+def error_rate_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.error_rate_breaches(Tables(spark, root).metric_samples)

@@ -1,0 +1,202 @@
+"""Exactly-once streaming by keyed refolds.
+
+Logs arrive out of order, replayed, late, and sometimes retracted (a reorg
+marks a log ``removed`` after it was seen), so a row emitted from one
+micro-batch could be wrong after the next.  Instead of incremental
+updates, every micro-batch:
+
+1. appends its raw rows to a history table, partitioned by key family and
+   key bucket (the bucket is a hash of the entity id, e.g. the job id),
+   under a folder named by the batch id, so a retried batch overwrites
+   exactly its own files;
+2. recomputes the outputs of only the buckets the batch touched, by
+   running the batch functions over those buckets' whole history;
+3. replaces those buckets in the output tables with dynamic partition
+   overwrite (each touched bucket also gets a marker row, so a bucket whose
+   output became empty is cleared too).
+
+The streaming checkpoint records which input files were consumed, so a
+restart resumes after the last committed batch.  The result equals a
+batch run over everything, whatever the split into micro-batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hirelens.functions.events import ESCROW_EVENTS, TOPIC0, VALIDATION_EVENTS
+from hirelens.session import path_exists
+from hirelens.sources.logs import topic_list
+
+# Key buckets per family: more buckets make a micro-batch touching few keys
+# refold less history; raise it with the data (e.g. 1024 on a cluster).
+DEFAULT_BUCKETS = 32
+MARK = "_marker"
+BUCKET = "_bucket"
+FAMILY = "_family"
+
+
+def id_word(id_col: Column) -> Column:
+    """An entity id in the form it takes as an indexed topic word."""
+    return F.concat(F.lit("0x"), F.lpad(F.lower(F.hex(id_col.cast("bigint"))), 64, "0"))
+
+
+def bucket_of(word: Column, n: int) -> Column:
+    return F.pmod(F.xxhash64(F.lower(F.coalesce(word, F.lit("")))), F.lit(n)).cast("int")
+
+
+def log_family_and_key(n: int) -> list[Column]:
+    """Key family and bucket of a raw log, from its topics alone.
+
+    Escrow events are keyed by job id; validation events by request hash;
+    everything else (identity, reputation, unknown events) by agent id
+    (Transfer carries it as its third indexed word).  Every copy of a log,
+    including a later ``removed`` marker, lands in the same bucket.
+    """
+    topics = topic_list()
+    t0 = F.lower(F.get(topics, 0))
+    escrow = [TOPIC0[e] for e in ESCROW_EVENTS]
+    validation = [TOPIC0[e] for e in VALIDATION_EVENTS]
+    family = (F.when(t0.isin(escrow), F.lit("job"))
+              .when(t0.isin(validation), F.lit("validation")).otherwise(F.lit("agent")))
+    word = (F.when(t0.isin(validation), F.get(topics, 3))
+            .when(t0 == TOPIC0["Transfer"], F.get(topics, 3))
+            .otherwise(F.get(topics, 1)))
+    return [family.alias(FAMILY), bucket_of(word, n).alias(BUCKET)]
+
+
+def with_bucket(df: DataFrame, word: Column, n: int) -> DataFrame:
+    return df.withColumn(BUCKET, bucket_of(word, n))
+
+
+def write_buckets(df: DataFrame, path: str, buckets: list[int]) -> None:
+    """Replace the given buckets of a bucketed output table with ``df``'s rows."""
+    spark = df.sparkSession
+    markers = spark.createDataFrame([(int(b),) for b in buckets], f"{BUCKET} int")
+    rows = df.withColumn(MARK, F.lit(False))
+    marked = rows.unionByName(markers.withColumn(MARK, F.lit(True)), allowMissingColumns=True)
+    # One writer per bucket: files per bucket stay few however many tasks computed them.
+    (marked.repartition(F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def read_buckets(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
+    """The live rows of a bucketed output table.
+
+    ``base`` (rows with a ``_bucket`` column) stands in for buckets that no
+    batch has refolded yet, e.g. the snapshot.
+    """
+    if not path_exists(spark, path):
+        return base.drop(BUCKET) if base is not None else None
+    stored = spark.read.parquet(path)
+    live = stored.where(~F.col(MARK)).drop(MARK)
+    if base is not None:
+        done = stored.select(BUCKET).distinct()
+        live = live.unionByName(base.join(done, BUCKET, "left_anti"))
+    return live.drop(BUCKET)
+
+
+class KeyedRefold:
+    """``foreachBatch`` handler keeping bucketed outputs equal to their batch definitions.
+
+    ``compute(family, history, buckets)`` returns {output name: DataFrame
+    with a ``_bucket`` column} for the touched buckets of one family.
+    ``keys`` adds the family and bucket columns to raw input rows.
+    """
+
+    def __init__(self, spark: SparkSession, state: str,
+                 compute: Callable[[str, DataFrame, list[int]], dict[str, DataFrame]],
+                 keys: Callable[[int], list[Column]] = log_family_and_key,
+                 families: tuple[str, ...] | None = None, n_buckets: int = DEFAULT_BUCKETS,
+                 after_batch: Callable[["KeyedRefold", DataFrame, dict[str, list[int]]], None] | None = None):
+        self.spark = spark
+        self.state = state.rstrip("/")
+        self.compute = compute
+        self.keys = keys
+        self.families = families
+        self.n = n_buckets
+        self.after_batch = after_batch
+        self._kept: list[DataFrame] = []
+
+    @property
+    def history_path(self) -> str:
+        return f"{self.state}/history"
+
+    def output_path(self, name: str) -> str:
+        return f"{self.state}/tables/{name}"
+
+    def history(self, family: str, buckets: list[int]) -> DataFrame:
+        hist = self.spark.read.option("basePath", self.history_path).parquet(self.history_path)
+        hist = hist.where((F.col(FAMILY) == family) & F.col(BUCKET).isin([int(b) for b in buckets]))
+        return hist.drop("batch_id", FAMILY, BUCKET)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist an intermediate shared by several outputs of the current refold."""
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def refold(self, family: str, buckets: list[int]) -> None:
+        if not buckets:
+            return
+        self._kept = []
+        try:
+            outputs = self.compute(family, self.history(family, buckets), buckets)
+            for name, df in outputs.items():
+                write_buckets(df, self.output_path(name), buckets)
+        finally:
+            for df in self._kept:
+                df.unpersist()
+            self._kept = []
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.select("*", *self.keys(self.n))
+        if self.families is not None:
+            tagged = tagged.where(F.col(FAMILY).isin(list(self.families)))
+        # Idempotent append: a retried batch id rewrites only its own folder.
+        tagged.write.mode("overwrite").partitionBy(FAMILY, BUCKET).parquet(
+            f"{self.history_path}/batch_id={batch_id}")
+        # At most (families x buckets) rows: bounded by the bucket count, not the data.
+        touched: dict[str, list[int]] = {}
+        for row in tagged.select(FAMILY, BUCKET).distinct().collect():
+            touched.setdefault(row[0], []).append(int(row[1]))
+        for family in sorted(touched):
+            self.refold(family, sorted(touched[family]))
+        if self.after_batch is not None:
+            self.after_batch(self, tagged, touched)
+
+    def has_history(self) -> bool:
+        return path_exists(self.spark, self.history_path)
+
+
+def run_to_end(source: DataFrame, handler, checkpoint: str, trigger: dict | None = None):
+    """Run a streaming query with ``handler`` per micro-batch until the input is drained.
+
+    ``trigger`` defaults to available-now (process everything present, then
+    stop); a service passes e.g. ``{"processingTime": "5 minutes"}``.
+    """
+    writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    query = writer.start()
+    if trigger is None or "availableNow" in trigger:
+        query.awaitTermination()
+    return query
+
+
+def stream_source(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A file stream over a folder of Parquet files, or over a single file."""
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        parent = path.rstrip("/").rsplit("/", 1)
+        # A single file: name it by a one-file pattern under its folder.
+        return reader.option("basePath", parent[0]).parquet(f"{parent[0]}/{parent[1][:-1]}[{parent[1][-1]}]")
+    return reader.parquet(path)
