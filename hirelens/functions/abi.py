@@ -106,22 +106,22 @@ def _complement(word: Column) -> Column:
     return F.translate(word, "0123456789abcdef", "fedcba9876543210")
 
 
-def _big_number(words: pd.Series, signed: pd.Series) -> pd.Series:
-    def convert(w, s):
-        if w is None:
-            return None
-        v = int(w, 16)
-        return str(v - (1 << 256) if s and v >= 1 << 255 else v)
-    return pd.Series([convert(w, s) for w, s in zip(words, signed)], dtype=object)
-
-
 def big_number_text(word: Column, signed: Column) -> Column:
     """Decimal text of any 256-bit word (Arrow UDF).
 
     Only words at or above 2^128 in magnitude need it; callers route just
-    those rows here, so the common path stays native.
+    those rows here, so the common path stays native.  The function is
+    built here so it ships to executors by value, with no package import.
     """
-    return F.pandas_udf(_big_number, "string")(word, signed)
+    def convert(words: pd.Series, signs: pd.Series) -> pd.Series:
+        def one(w, s):
+            if w is None:
+                return None
+            v = int(w, 16)
+            return str(v - (1 << 256) if s and v >= 1 << 255 else v)
+        return pd.Series([one(w, s) for w, s in zip(words, signs)], dtype=object)
+
+    return F.pandas_udf(convert, "string")(word, signed)
 
 
 def address_of(word: Column) -> Column:
