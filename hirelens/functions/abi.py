@@ -92,6 +92,14 @@ def number_text(word: Column, signed: Column | bool = False) -> Column:
     return F.when(negative, F.concat(F.lit("-"), magnitude)).otherwise(magnitude)
 
 
+def beyond_128_bits(word: Column, kind: Column) -> Column:
+    """True for a full numeric word whose magnitude is 2^128 or more (``number_text`` gives NULL)."""
+    top = F.substr(word, F.lit(1), F.lit(32))
+    negative = (kind == "int") & (F.substr(word, F.lit(1), F.lit(1)) >= F.lit("8"))
+    big = F.when(negative, top != F.lit("f" * 32)).otherwise(top != F.lit(zeros(32)))
+    return F.coalesce(kind.isin("uint", "int") & (F.length(word) == WORD) & big, F.lit(False))
+
+
 def uint_text(word: Column) -> Column:
     """Unsigned decimal text of a word below 2^128, else NULL."""
     return number_text(word, False)

@@ -104,8 +104,7 @@ def classify(logs: DataFrame) -> DataFrame:
         (F.col("p_is_id") & ~abi.fits_int64(F.col("_word"))).alias("_id_bad"),
         _param_text(F.col("_word"), content, F.col("p_kind")).alias("_text"))
     # Numbers of 2^128 and beyond: only those parameter rows take the UDF path.
-    numeric = F.col("p_kind").isin("uint", "int")
-    huge = numeric & F.col("_text").isNull() & (F.length("_word") == abi.WORD)
+    huge = abi.beyond_128_bits(F.col("_word"), F.col("p_kind"))
     common = per_param.where(~F.coalesce(huge, F.lit(False)))
     rare = per_param.where(F.coalesce(huge, F.lit(False))).withColumn(
         "_text", abi.big_number_text(F.col("_word"), F.col("p_kind") == "int"))

@@ -148,7 +148,8 @@ def risk_scan(circular: DataFrame, stalled: DataFrame, drops: DataFrame,
         "dedup_key", "kind", "agent_id", "job_id", "related_agent_ids", "severity",
         F.to_json(F.struct(F.col("cycle_length").alias("cycleLength"),
                            F.col("cycle_value").cast("double").alias("cycleValue"),
-                           F.col("cycle_agents").alias("cycleAgents"))).alias("details"))
+                           F.array_sort(F.array_distinct("cycle_agents")).alias("cycleAgents")))
+        .alias("details"))
     s = stalled.select(
         "dedup_key", "kind", "agent_id", "job_id",
         F.lit(None).cast("string").alias("related_agent_ids"), "severity",
