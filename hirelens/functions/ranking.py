@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.session import checkpointed
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -37,7 +39,7 @@ def _rank_all(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFram
                              .bitwiseAND(F.lit((1 << _POS_BITS) - 1))))
     # The sorted rows are read twice (counts and final pass), so pin them
     # with a reliable checkpoint: both passes must see the same partitions.
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = checkpointed(sorted_df)
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.columns import ts_literal
 from hirelens.functions.ranking import ranked_within, top_ranked
+from hirelens.session import checkpointed
 from hirelens.operators.reputation import agent_reputation, id_filter, with_reputation
 
 
@@ -164,7 +165,9 @@ def supply_chain_deep(agents: DataFrame, jobs: DataFrame, ids=None, depth: int =
         found = frontier.join(parties, "addr").select("root_agent_id", "job_id").distinct()
         if seen is not None:
             found = found.join(seen, ["root_agent_id", "job_id"], "left_anti")
-        found = found.withColumn("hop", F.lit(hop)).checkpoint(eager=True)
+        found = found.withColumn("hop", F.lit(hop))
+        if hop < depth:
+            found = checkpointed(found)
         hops.append(found)
         seen = found.select("root_agent_id", "job_id") if seen is None else \
             seen.unionByName(found.select("root_agent_id", "job_id"))
@@ -172,7 +175,7 @@ def supply_chain_deep(agents: DataFrame, jobs: DataFrame, ids=None, depth: int =
             break
         reached = (found.join(parties, "job_id").select("root_agent_id", "addr").distinct()
                    .join(visited_addr, ["root_agent_id", "addr"], "left_anti"))
-        frontier = reached.checkpoint(eager=True)
+        frontier = checkpointed(reached)
         visited_addr = visited_addr.unionByName(frontier)
     out = hops[0]
     for h in hops[1:]:
@@ -193,7 +196,7 @@ def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
     funded = (edges.where(F.col("budget") > 0)
               .select("job_id", "src", "dst", "budget")
               .withColumn("eid", F.struct("job_id", "src", "dst")))
-    funded = _trim_acyclic(funded, rounds=max_len).checkpoint(eager=True)
+    funded = checkpointed(_trim_acyclic(funded, rounds=max_len))
     paths = funded.where(F.col("dst") >= F.col("src")).select(
         F.col("src").alias("root"), F.col("dst").alias("cur"),
         F.array("eid").alias("eids"), F.array("src", "dst").alias("verts"),
@@ -213,7 +216,7 @@ def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
                          F.concat("eids", F.array("e")).alias("eids"),
                          F.concat("verts", F.array("nxt")).alias("verts"),
                          F.try_add(F.col("value"), F.col("b")).alias("value")))
-        paths = paths.checkpoint(eager=True)
+        paths = checkpointed(paths)
     cycles = closed[0]
     for c in closed[1:]:
         cycles = cycles.unionByName(c)
@@ -242,7 +245,7 @@ def _trim_acyclic(funded: DataFrame, rounds: int) -> DataFrame:
         has_out = current.select(F.col("src").alias("v")).distinct()
         trimmed = (current.join(has_in.withColumnRenamed("v", "src"), "src", "left_semi")
                    .join(has_out.withColumnRenamed("v", "dst"), "dst", "left_semi"))
-        trimmed = trimmed.checkpoint(eager=True)
+        trimmed = checkpointed(trimmed)
         if trimmed.count() == current.count():
             return trimmed
         current = trimmed

@@ -94,17 +94,25 @@ FROM agents a LEFT JOIN (""" + AGENT_REPUTATION_SQL + """) r USING (agent_id)
 """
 
 
-def agent_metadata_entries(agent_metadata: DataFrame, ids=None) -> DataFrame:
+def _known(rows: DataFrame, agents: DataFrame, ids) -> DataFrame:
+    """Rows of the requested agents; by default every agent of ``agents`` (others are dropped)."""
+    if ids is None:
+        return rows.join(agents.select("agent_id").distinct(), "agent_id", "left_semi")
+    return id_filter(rows, ids, "agent_id")
+
+
+def agent_metadata_entries(agent_metadata: DataFrame, agents: DataFrame, ids=None) -> DataFrame:
     """One sorted list of (key, value, updated_at) per requested agent."""
-    chosen = id_filter(agent_metadata, ids, "agent_id")
+    chosen = _known(agent_metadata, agents, ids)
     entry = F.struct("metadata_key", "metadata_value", "updated_at")
     return (chosen.groupBy("agent_id")
             .agg(F.array_sort(F.collect_list(entry)).alias("entries")))
 
 
-def recent_feedback(feedback: DataFrame, ids=None, first: int | None = 20) -> DataFrame:
+def recent_feedback(feedback: DataFrame, agents: DataFrame, ids=None,
+                    first: int | None = 20) -> DataFrame:
     """The newest feedback rows of each requested agent, revoked ones included."""
-    chosen = id_filter(feedback, ids, "agent_id")
+    chosen = _known(feedback, agents, ids)
     order = [F.col("created_at").desc(), F.col("block_number").desc(),
              F.col("client_address").asc(), F.col("feedback_index").asc()]
     ranked = ranked_within(chosen, ["agent_id"], order, first)
@@ -120,7 +128,7 @@ SELECT * FROM (
                                  client_address, feedback_index) AS INTEGER) AS rank,
          value, value_decimals, value::DOUBLE / power(10, value_decimals) AS score,
          tag1, tag2, is_revoked, created_at
-  FROM feedback) WHERE rank <= 20
+  FROM feedback WHERE agent_id IN (SELECT agent_id FROM agents)) WHERE rank <= 20
 """
 
 

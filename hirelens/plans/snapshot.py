@@ -36,12 +36,12 @@ def agent_profiles(spark: SparkSession, root: str, ids=None) -> DataFrame:
 
 def agent_metadata_entries(spark: SparkSession, root: str, ids=None) -> DataFrame:
     t = Tables(spark, root)
-    return reputation.agent_metadata_entries(t.agent_metadata, ids)
+    return reputation.agent_metadata_entries(t.agent_metadata, t.agents, ids)
 
 
 def recent_feedback(spark: SparkSession, root: str, ids=None, first: int | None = 20) -> DataFrame:
     t = Tables(spark, root)
-    return reputation.recent_feedback(t.feedback, ids, first)
+    return reputation.recent_feedback(t.feedback, t.agents, ids, first)
 
 
 def filter_agents(spark: SparkSession, root: str, tags=None, min_avg=None, min_count=None,

@@ -73,3 +73,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's checkpoint folder (set only where it is unset).
+
+    A reliable checkpoint cuts the lineage of an iterative plan: a lost
+    executor then recomputes from the written rows, not from the start.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
