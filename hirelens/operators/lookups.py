@@ -24,6 +24,12 @@ def job_lookup(jobs: DataFrame, ids=None) -> DataFrame:
     return id_filter(jobs, ids, "job_id").select(*JOB_COLUMNS)
 
 
+JOB_LOOKUP_SQL = """
+SELECT job_id, client, provider, evaluator, hook, budget, expired_at, status, created_at, updated_at
+FROM jobs
+"""
+
+
 def _job_filters(jobs: DataFrame, status=None, client=None, provider=None) -> DataFrame:
     out = jobs
     if status is not None:
@@ -64,6 +70,17 @@ def jobs_by_budget(jobs: DataFrame, min_budget: int | None = None, max_budget: i
     return top_ranked(chosen, _newest_first(), first).select("rank", *JOB_COLUMNS)
 
 
+JOBS_BY_BUDGET_SQL = FILTER_JOBS_SQL
+
+PAGINATE_JOBS_SQL = """
+SELECT epoch_us(created_at) || ':' || job_id AS cursor,
+       (SELECT count(*) FROM jobs) > 20 AS has_next, false AS has_previous,
+       (SELECT count(*) FROM jobs) AS total_count,
+       job_id, client, provider, evaluator, hook, budget, expired_at, status, created_at, updated_at
+FROM jobs ORDER BY created_at DESC, job_id DESC LIMIT 20
+"""
+
+
 def paginate_jobs(jobs: DataFrame, status=None, client=None, provider=None, first: int = 20,
                   after: str | None = None) -> DataFrame:
     """One keyset page: rows strictly after the cursor in newest-first order.

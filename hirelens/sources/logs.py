@@ -68,3 +68,15 @@ def canonical(logs: DataFrame) -> DataFrame:
 def canonical_logs(logs: DataFrame) -> DataFrame:
     """Tracked, watched, deduplicated and reorg-free logs."""
     return canonical(filter_logs(logs))
+
+
+LOG_RANGE_SCAN_SQL = """
+SELECT * FROM chain_logs WHERE block_number >= 37819200
+"""
+
+FILTER_LOGS_SQL = """
+SELECT * FROM chain_logs
+WHERE lower(address) IN (""" + ", ".join(f"'{a}'" for a in WATCHED_CONTRACTS) + """)
+  AND topics <> ''
+  AND lower(split_part(topics, ',', 1)) IN (""" + ", ".join(f"'{t}'" for _, t, _ in EVENTS) + """)
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from hirelens.operators import graph, reputation, risk
-from hirelens.plans import snapshot
+from hirelens.operators import checks, graph, lookups, reputation, risk
+from hirelens.plans import indexing, snapshot
+from hirelens.sources import logs
 from tests.frames import assert_df_matches_sql
 
 CASES = [
@@ -28,6 +29,16 @@ CASES = [
     ("trusted_network", snapshot.trusted_network, graph.TRUSTED_NETWORK_SQL),
     ("degree_centrality", snapshot.degree_centrality, graph.DEGREE_CENTRALITY_SQL),
     ("value_flow", snapshot.value_flow, graph.VALUE_FLOW_SQL),
+    ("filter_jobs", snapshot.filter_jobs, lookups.FILTER_JOBS_SQL),
+    ("job_lookup", snapshot.job_lookup, lookups.JOB_LOOKUP_SQL),
+    ("jobs_by_budget", snapshot.jobs_by_budget, lookups.JOBS_BY_BUDGET_SQL),
+    ("paginate_jobs", snapshot.paginate_jobs, lookups.PAGINATE_JOBS_SQL),
+    ("alert_details", snapshot.alert_details, lookups.ALERT_DETAILS_SQL),
+    ("filter_alerts", snapshot.filter_alerts, lookups.FILTER_ALERTS_SQL),
+    ("circular_hiring_report", snapshot.circular_hiring_report, lookups.CIRCULAR_HIRING_REPORT_SQL),
+    ("replayed_history_rows", snapshot.replayed_history_rows, checks.REPLAYED_HISTORY_ROWS_SQL),
+    ("log_range_scan", indexing.log_range_scan, logs.LOG_RANGE_SCAN_SQL),
+    ("filter_logs", indexing.filter_logs, logs.FILTER_LOGS_SQL),
 ]
 
 
