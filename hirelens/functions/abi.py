@@ -92,6 +92,41 @@ def number_text(word: Column, signed: Column | bool = False) -> Column:
     return F.when(negative, F.concat(F.lit("-"), magnitude)).otherwise(magnitude)
 
 
+def with_number_text(df, word: str, signed: Column, out: str, when_col: Column | None = None):
+    """``number_text`` in staged projections: each intermediate is its own column.
+
+    Written as one expression, the limbs and sums are repeated inside each
+    other and the generated code grows past the JVM method limit; as
+    columns, each is computed once and the stage compiles.
+    """
+    w = F.col(word)
+    active = F.lit(True) if when_col is None else when_col
+    df = df.withColumn("_n_neg", active & signed & (F.substr(w, F.lit(1), F.lit(1)) >= F.lit("8")))
+    df = df.withColumn("_n_w", F.when(~active, F.lit(None).cast("string"))
+                       .when(F.col("_n_neg"), _complement(w)).otherwise(w))
+    nw = F.col("_n_w")
+    df = df.select("*",
+                   F.conv(F.substr(nw, F.lit(49), F.lit(16)), 16, 10).cast("decimal(20,0)").alias("_n_lo"),
+                   F.conv(F.substr(nw, F.lit(33), F.lit(16)), 16, 10).cast("decimal(20,0)").alias("_n_hi"),
+                   F.when(F.col("_n_neg"), F.lit(1)).otherwise(F.lit(0)).cast("decimal(1,0)").alias("_n_plus"),
+                   (F.substr(nw, F.lit(1), F.lit(48)) == F.lit(zeros(48))).alias("_n_small"),
+                   (F.substr(nw, F.lit(1), F.lit(32)) == F.lit(zeros(32))).alias("_n_128"))
+    group = F.lit(decimal.Decimal(_G))
+    df = df.withColumn("_n_ls", F.col("_n_hi") * F.lit(decimal.Decimal(_TWO64_LOW)) + F.col("_n_lo")
+                       + F.col("_n_plus"))
+    df = df.withColumn("_n_d0", F.col("_n_ls") % group)
+    df = df.withColumn("_n_high", F.col("_n_hi") * F.lit(decimal.Decimal(_TWO64_HIGH))
+                       + ((F.col("_n_ls") - F.col("_n_d0")) / group).cast("decimal(38,0)"))
+    two_groups = F.concat(F.col("_n_high").cast("decimal(38,0)").cast("string"),
+                          F.lpad(F.col("_n_d0").cast("decimal(18,0)").cast("string"), 18, "0"))
+    magnitude = (F.when(F.col("_n_small"), (F.col("_n_lo") + F.col("_n_plus")).cast("decimal(21,0)")
+                        .cast("string"))
+                 .when(F.col("_n_128"), two_groups))
+    df = df.withColumn(out, F.when(F.col("_n_neg"), F.concat(F.lit("-"), magnitude)).otherwise(magnitude))
+    return df.drop("_n_neg", "_n_w", "_n_lo", "_n_hi", "_n_plus", "_n_small", "_n_128", "_n_ls",
+                   "_n_d0", "_n_high")
+
+
 def beyond_128_bits(word: Column, kind: Column) -> Column:
     """True for a full numeric word whose magnitude is 2^128 or more (``number_text`` gives NULL)."""
     top = F.substr(word, F.lit(1), F.lit(32))

@@ -54,10 +54,10 @@ def _event_rows():
     return [(topic0, name, indexed_count(name), head_words(name)) for name, topic0, _ in EVENTS]
 
 
-def _param_text(word: Column, content: Column, kind: Column) -> Column:
+def _param_text(word: Column, content: Column, kind: Column, number: Column) -> Column:
     """Text of one parameter, by its kind; a single generic expression for all events."""
     return (F.when(kind == "address", abi.address_of(word))
-            .when(kind.isin("uint", "int"), abi.number_text(word, kind == "int"))
+            .when(kind.isin("uint", "int"), number)
             .when(kind.isin("bytes32", "topic_hash"), abi.hex32_of(word))
             .when(kind == "string", abi.utf8_text(content))
             .when(kind == "bytes", F.concat(F.lit("0x"), content)))
@@ -95,20 +95,28 @@ def classify(logs: DataFrame) -> DataFrame:
                                             F.lit(abi.WORD)))
                   ).otherwise(abi.data_word_at(F.col("_data"), F.col("p_pos")))
     per_param = per_param.withColumn("_word", word)
+    per_param = abi.with_number_text(per_param, "_word", F.col("p_kind") == "int", "_num",
+                                     F.col("p_kind").isin("uint", "int"))
     dynamic = F.col("p_kind").isin(*DYNAMIC_TYPES)
-    ok, content = abi.dynamic_bounds(F.col("_data"), F.col("_nbytes"), F.col("_word"))
+    # Offset and length as their own columns, so each is computed once per row.
+    per_param = per_param.withColumn("_off", F.when(dynamic, abi.small_uint(F.col("_word"))))
+    off_ok = F.col("_off").isNotNull() & (F.col("_off") + 32 <= F.col("_nbytes"))
+    per_param = per_param.withColumn(
+        "_len", F.when(off_ok, abi.small_uint(abi.word_at_byte(F.col("_data"), F.col("_off")))))
+    ok = off_ok & F.col("_len").isNotNull() & (F.col("_off") + 32 + F.col("_len") <= F.col("_nbytes"))
+    content = F.when(ok, F.substr(F.col("_data"), F.lit(3) + (F.col("_off") + 32) * 2, F.col("_len") * 2))
     per_param = per_param.select(
         "*",
         (dynamic & ~F.coalesce(ok, F.lit(False))).alias("_dyn_bad"),
         ((F.col("p_kind") == "address") & ~abi.address_ok(F.col("_word"))).alias("_addr_bad"),
         (F.col("p_is_id") & ~abi.fits_int64(F.col("_word"))).alias("_id_bad"),
-        _param_text(F.col("_word"), content, F.col("p_kind")).alias("_text"))
+        _param_text(F.col("_word"), content, F.col("p_kind"), F.col("_num")).alias("_text"))
     # Numbers of 2^128 and beyond: only those parameter rows take the UDF path.
     huge = abi.beyond_128_bits(F.col("_word"), F.col("p_kind"))
     common = per_param.where(~F.coalesce(huge, F.lit(False)))
     rare = per_param.where(F.coalesce(huge, F.lit(False))).withColumn(
         "_text", abi.big_number_text(F.col("_word"), F.col("p_kind") == "int"))
-    per_param = common.unionByName(rare)
+    per_param = common.unionByName(rare).drop("_num", "_off", "_len")
     keep = [c for c in LOG_COLUMNS if c not in ("block_hash", "log_index")] + [
         "event_name", "n_indexed", "n_head", "_ntopics", "_data_shape", "_nbytes"]
     grouped = per_param.groupBy("block_hash", "log_index").agg(
