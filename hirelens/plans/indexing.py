@@ -25,7 +25,7 @@ def _out(spark: SparkSession, out: str | None) -> str:
 
 def _store(df: DataFrame, folder: str, name: str, partition_by=None) -> DataFrame:
     path = table_path(folder, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write  # a new table: an existing path is never replaced
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -15,9 +15,9 @@ from hirelens.sources.tables import Tables, table_path
 
 
 def _persisted(spark: SparkSession, df: DataFrame, name: str, out: str | None) -> DataFrame:
-    """Write ``df`` as a table (fully replacing it) and return the stored rows."""
+    """Write ``df`` as a new table (``out`` must not exist yet) and return the stored rows."""
     path = out or table_path(scratch_path(spark, "tables"), name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)  # a new table: an existing path is never replaced
     return spark.read.parquet(path)
 
 
@@ -182,13 +182,13 @@ def risk_scan_job(spark: SparkSession, root: str, as_of=risk.DEFAULT_AS_OF,
     t = Tables(spark, root)
     target = alerts_out or table_path(scratch_path(spark, "alerts"), "risk_alerts")
     if not path_exists(spark, target):
-        t.risk_alerts.write.mode("overwrite").parquet(target)
+        t.risk_alerts.write.parquet(target)
     stored = spark.read.parquet(target)
     fresh = risk.new_alerts(risk_scan(spark, root, as_of), stored)
     rows = fresh.select(risk.alert_id().alias("id"), "kind", "agent_id", "job_id",
                         "related_agent_ids", "severity", "details", "detected_at", "dedup_key")
     staged = scratch_path(spark, "alerts-batch")
-    rows.write.mode("overwrite").parquet(staged)
+    rows.write.parquet(staged)
     appended = spark.read.parquet(staged)
     appended.write.mode("append").parquet(target)
     return appended

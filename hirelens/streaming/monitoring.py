@@ -45,8 +45,7 @@ class BreachRefold(KeyedRefold):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         before = self._bounds.collect()[0] if self._bounds is not None else None
         tagged = batch.select("*", *self.keys(self.n))
-        tagged.write.mode("overwrite").partitionBy(FAMILY, BUCKET).parquet(
-            f"{self.history_path}/batch_id={batch_id}")
+        tagged.write.mode("append").partitionBy(FAMILY, BUCKET).parquet(self.history_path)
         # One row of two numbers; kept as a tiny table for the refolds.
         now = self.bounds().collect()[0]
         self._bounds = self.spark.createDataFrame([tuple(now)], "g_min bigint, g_max bigint")

@@ -6,14 +6,14 @@ micro-batch could be wrong after the next.  Instead of incremental
 updates, every micro-batch:
 
 1. appends its raw rows to a history table, partitioned by key family and
-   key bucket (the bucket is a hash of the entity id, e.g. the job id),
-   under a folder named by the batch id, so a retried batch overwrites
-   exactly its own files;
+   key bucket (the bucket is a hash of the entity id, e.g. the job id);
+   a retried batch appends copies, which the folds drop like any replay;
 2. recomputes the outputs of only the buckets the batch touched, by
    running the batch functions over those buckets' whole history;
-3. replaces those buckets in the output tables with dynamic partition
-   overwrite (each touched bucket also gets a marker row, so a bucket whose
-   output became empty is cleared too).
+3. appends them as a new version of those buckets; readers take each
+   bucket's newest version (every touched bucket also gets a marker row,
+   so a bucket whose output became empty reads as empty).  Nothing is
+   ever deleted; old versions can be compacted offline.
 
 The streaming checkpoint records which input files were consumed, so a
 restart resumes after the last committed batch.  The result equals a
@@ -22,6 +22,7 @@ batch run over everything, whatever the split into micro-batches.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -36,6 +37,7 @@ from hirelens.sources.logs import topic_list
 # refold less history; raise it with the data (e.g. 1024 on a cluster).
 DEFAULT_BUCKETS = 32
 MARK = "_marker"
+VERSION = "_version"
 BUCKET = "_bucket"
 FAMILY = "_family"
 
@@ -74,18 +76,20 @@ def with_bucket(df: DataFrame, word: Column, n: int) -> DataFrame:
 
 
 def write_buckets(df: DataFrame, path: str, buckets: list[int]) -> None:
-    """Replace the given buckets of a bucketed output table with ``df``'s rows."""
+    """Append ``df``'s rows as the newest version of the given buckets of an output table."""
     spark = df.sparkSession
+    version = time.time_ns()
     markers = spark.createDataFrame([(int(b),) for b in buckets], f"{BUCKET} int")
     rows = df.withColumn(MARK, F.lit(False))
     marked = rows.unionByName(markers.withColumn(MARK, F.lit(True)), allowMissingColumns=True)
+    marked = marked.withColumn(VERSION, F.lit(version).cast("bigint"))
     # One writer per bucket: files per bucket stay few however many tasks computed them.
-    (marked.repartition(F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    (marked.repartition(F.col(BUCKET)).write.mode("append")
+     .partitionBy(BUCKET, VERSION).parquet(path))
 
 
 def read_buckets(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
-    """The live rows of a bucketed output table.
+    """The live rows of a bucketed output table: each bucket's newest version.
 
     ``base`` (rows with a ``_bucket`` column) stands in for buckets that no
     batch has refolded yet, e.g. the snapshot.
@@ -93,10 +97,12 @@ def read_buckets(spark: SparkSession, path: str, base: DataFrame | None = None)
     if not path_exists(spark, path):
         return base.drop(BUCKET) if base is not None else None
     stored = spark.read.parquet(path)
-    live = stored.where(~F.col(MARK)).drop(MARK)
+    # One row per bucket: the newest version written for it.
+    newest = stored.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    current = stored.join(F.broadcast(newest), [BUCKET, VERSION], "left_semi")
+    live = current.where(~F.col(MARK)).drop(MARK, VERSION)
     if base is not None:
-        done = stored.select(BUCKET).distinct()
-        live = live.unionByName(base.join(done, BUCKET, "left_anti"))
+        live = live.unionByName(base.join(newest.select(BUCKET), BUCKET, "left_anti"))
     return live.drop(BUCKET)
 
 
@@ -132,7 +138,7 @@ class KeyedRefold:
     def history(self, family: str, buckets: list[int]) -> DataFrame:
         hist = self.spark.read.option("basePath", self.history_path).parquet(self.history_path)
         hist = hist.where((F.col(FAMILY) == family) & F.col(BUCKET).isin([int(b) for b in buckets]))
-        return hist.drop("batch_id", FAMILY, BUCKET)
+        return hist.drop(FAMILY, BUCKET)
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Persist an intermediate shared by several outputs of the current refold."""
@@ -157,9 +163,9 @@ class KeyedRefold:
         tagged = batch.select("*", *self.keys(self.n))
         if self.families is not None:
             tagged = tagged.where(F.col(FAMILY).isin(list(self.families)))
-        # Idempotent append: a retried batch id rewrites only its own folder.
-        tagged.write.mode("overwrite").partitionBy(FAMILY, BUCKET).parquet(
-            f"{self.history_path}/batch_id={batch_id}")
+        # A retried batch appends the same rows again; every consumer dedupes on
+        # the row's identity (log or sample key), so the copy changes nothing.
+        tagged.write.mode("append").partitionBy(FAMILY, BUCKET).parquet(self.history_path)
         # At most (families x buckets) rows: bounded by the bucket count, not the data.
         touched: dict[str, list[int]] = {}
         for row in tagged.select(FAMILY, BUCKET).distinct().collect():
