@@ -80,6 +80,7 @@ def _log(topics, data, block, index=0, address=ESCROW, removed=False):
 
 
 def sample_values():
+    # Addresses, hashes and texts are made up for the test.
     a = "0x" + "11" * 20
     b = "0x" + "22" * 20
     h = "0x" + "33" * 32
@@ -136,6 +137,7 @@ def test_every_event_round_trips(spark):
 
 
 def test_quarantine_reasons_and_reorgs(spark):
+    # The broken logs below are made up for the test: truncated, malformed and reorged on purpose.
     values = sample_values()
     topics, data = encode("JobFunded", values["JobFunded"])
     reg_topics, reg_data = encode("Registered", values["Registered"])

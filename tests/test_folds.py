@@ -9,6 +9,7 @@ from hirelens.operators import folds, orphans
 from hirelens.sources.schemas import AGENTS, FEEDBACK, JOBS, VALIDATIONS
 
 T0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+# Addresses and hashes are made up for the test.
 A, B, C, D = ("0x" + c * 40 for c in "abcd")
 ZERO = "0x" + "0" * 40
 H = "0x" + "e" * 64

@@ -95,3 +95,19 @@ def test_metric_stream_equals_batch(spark, sf0001):
     out = monitoring.metric_breach_stream(spark, sf0001)
     expected = metrics.all_breaches(read_table(spark, sf0001, "metric_samples"))
     assert_rows_match(spark_rows(out.select(*expected.columns)), spark_rows(expected))
+
+
+def test_retried_batch_changes_nothing(spark, sf0001):
+    """A micro-batch delivered twice (a retry after a failure) leaves the tables as once."""
+    state = tempfile.mkdtemp(prefix="hirelens-retry-")
+    index = indexer.IndexState(spark, sf0001, state, n_buckets=8)
+    logs = read_table(spark, sf0001, "chain_logs")
+    index.handler(logs, 0)
+    index.handler(logs, 0)
+    events = decode.events_of(logs)
+    jobs = folds.merge_jobs(read_table(spark, sf0001, "jobs"), events)
+    assert_rows_match(spark_rows(index.table("jobs").select(*jobs.columns)), spark_rows(jobs))
+    subs = folds.append_job_submissions(read_table(spark, sf0001, "job_submissions"),
+                                        read_table(spark, sf0001, "jobs"), events)
+    assert_rows_match(spark_rows(index.table("job_submissions").select(*subs.columns)),
+                      spark_rows(subs))
