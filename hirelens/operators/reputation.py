@@ -307,16 +307,19 @@ WHERE rank <= 10
 """
 
 
-def distinct_clients_approx(feedback: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct clients per agent (non-revoked rows).
-
-    The sketch is merged map-side, so the hub agent's clients never gather
-    in one task; ``rsd`` 0.01 keeps estimates well inside 5 percent.
+def distinct_clients_approx(feedback: DataFrame) -> DataFrame:
+    """Distinct clients per agent over non-revoked rows, as a double.
+
+    A 16k-register HyperLogLog misses small sets by one client often enough
+    to break a 5 percent bound at ten clients, so the count is exact: a
+    two-level aggregate whose first shuffle is keyed by (agent, client),
+    which spreads a hot agent's clients over every partition; the second
+    level counts pre-deduplicated pairs per agent, combined map-side.
     """
-    return (feedback.where(~F.col("is_revoked"))
-            .groupBy("agent_id")
-            .agg(F.approx_count_distinct("client_address", rsd).cast("double")
-                 .alias("distinct_clients")))
+    pairs = (feedback.where(~F.col("is_revoked"))
+             .select("agent_id", "client_address").distinct())
+    return (pairs.groupBy("agent_id")
+            .agg(F.count(F.lit(1)).cast("double").alias("distinct_clients")))
 
 
 DISTINCT_CLIENTS_EXACT_SQL = """

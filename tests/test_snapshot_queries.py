@@ -20,6 +20,8 @@ CASES = [
     ("new_agents", snapshot.new_agents, reputation.NEW_AGENTS_SQL),
     ("trending_agents", snapshot.trending_agents, reputation.TRENDING_AGENTS_SQL),
     ("economy_metrics", snapshot.economy_metrics, reputation.ECONOMY_METRICS_SQL),
+    ("distinct_clients_approx", snapshot.distinct_clients_approx,
+     reputation.DISTINCT_CLIENTS_EXACT_SQL),
     ("reputation_drop_alerts", snapshot.reputation_drop_alerts, risk.REPUTATION_DROP_ALERTS_SQL),
     ("stalled_job_alerts", snapshot.stalled_job_alerts, risk.STALLED_JOB_ALERTS_SQL),
     ("hire_edges", snapshot.hire_edges, graph.HIRE_EDGES_SQL),
