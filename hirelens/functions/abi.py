@@ -26,11 +26,6 @@ def zeros(n: int) -> str:
     return "0" * n
 
 
-def data_word(data_hex: Column, index: int) -> Column:
-    """Head word ``index`` of a lower-cased ``0x`` data string."""
-    return F.substr(data_hex, F.lit(3 + WORD * index), F.lit(WORD))
-
-
 def data_word_at(data_hex: Column, index: Column) -> Column:
     """Head word at a per-row index."""
     return F.substr(data_hex, F.lit(3) + index * WORD, F.lit(WORD))
@@ -179,20 +174,6 @@ def hex32_of(word: Column) -> Column:
     return F.concat(F.lit("0x"), word)
 
 
-def dynamic_bounds(data_hex: Column, n_bytes: Column, offset_word: Column):
-    """(ok, content hex) of the string/bytes parameter whose offset word is given.
-
-    Reads are guarded by the bounds checks, so a bogus offset never turns
-    into an out-of-range string position.
-    """
-    offset = small_uint(offset_word)
-    offset_ok = offset.isNotNull() & (offset + 32 <= n_bytes)
-    length = F.when(offset_ok, small_uint(word_at_byte(data_hex, offset)))
-    ok = offset_ok & length.isNotNull() & (offset + 32 + length <= n_bytes)
-    content = F.when(ok, F.substr(data_hex, F.lit(3) + (offset + 32) * 2, length * 2))
-    return ok, content
-
-
 def utf8_text(content_hex: Column) -> Column:
     """UTF-8 text of raw bytes, each invalid sequence replaced by U+FFFD."""
     return F.make_valid_utf8(F.unhex(content_hex).cast("string"))

@@ -20,16 +20,6 @@ def ord_col(block: str = "block_number", index: str = "log_index") -> Column:
     return F.struct(F.col(block).alias("b"), F.col(index).alias("i"))
 
 
-def lower_or_null(col: str | Column) -> Column:
-    col = F.col(col) if isinstance(col, str) else col
-    return F.lower(col)
-
-
-def micros(ts: str | Column) -> Column:
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_micros(ts)
-
-
 def ts_literal(value) -> Column:
     """A UTC timestamp literal from a string, datetime or Column."""
     if isinstance(value, Column):

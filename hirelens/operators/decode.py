@@ -12,22 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions import abi
-from hirelens.functions.columns import ord_col
 from hirelens.functions.events import DYNAMIC_TYPES, EVENTS, ID_PARAMS, head_words, indexed_count
 from hirelens.sources.logs import LOG_COLUMNS, canonical, topic_list, watched
 
 DECODED_COLUMNS = ["block_number", "log_index", "block_hash", "tx_hash", "block_timestamp",
                    "contract", "event_name", "fields"]
-_REASONS = ("no_topics", "too_few_topics", "bad_data", "bad_address", "id_out_of_range")
-
-
-def _case(event: Column, branches: dict[str, Column], default: Column | None = None) -> Column:
-    expr = None
-    for name, value in branches.items():
-        expr = F.when(event == name, value) if expr is None else expr.when(event == name, value)
-    if default is not None:
-        expr = expr.otherwise(default)
-    return expr
 
 
 def _spec_rows():
@@ -202,6 +191,3 @@ def field_seconds_ts(name: str) -> Column:
     secs = field(name).try_cast("bigint")
     return F.when(secs <= F.lit(MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(secs))
 
-
-def with_ord(events: DataFrame) -> DataFrame:
-    return events.withColumn("ord", ord_col())

@@ -71,10 +71,6 @@ def log_family_and_key(n: int) -> list[Column]:
     return [family.alias(FAMILY), bucket_of(word, n).alias(BUCKET)]
 
 
-def with_bucket(df: DataFrame, word: Column, n: int) -> DataFrame:
-    return df.withColumn(BUCKET, bucket_of(word, n))
-
-
 def write_buckets(df: DataFrame, path: str, buckets: list[int]) -> None:
     """Append ``df``'s rows as the newest version of the given buckets of an output table."""
     spark = df.sparkSession
