@@ -184,7 +184,7 @@ def supply_chain_deep(agents: DataFrame, jobs: DataFrame, ids=None, depth: int =
 
 
 def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
-                  limit: int | None = 100) -> DataFrame:
+                  limit: int | None = 100, max_paths: int | None = None) -> DataFrame:
     """Closed directed trails of funded edges, one row per (root, length, agents, value).
 
     Paths are grown only from a cycle's smallest vertex (every later vertex
@@ -192,6 +192,9 @@ def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
     visit of its minimum instead of once per vertex; the other rotations
     are rebuilt at the end.  Edges that cannot lie on any cycle (no way in
     to their source or out of their target) are trimmed first.
+
+    ``max_paths`` guards a dense graph: past that many open paths the
+    search stops with an error instead of returning a truncated answer.
     """
     funded = (edges.where(F.col("budget") > 0)
               .select("job_id", "src", "dst", "budget")
@@ -217,6 +220,11 @@ def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
                          F.concat("verts", F.array("nxt")).alias("verts"),
                          F.try_add(F.col("value"), F.col("b")).alias("value")))
         paths = checkpointed(paths)
+        if max_paths is not None:
+            open_paths = paths.count()
+            if open_paths > max_paths:
+                raise RuntimeError(f"hiring cycle search: {open_paths} open paths after "
+                                   f"{length + 1} hops exceeds max_paths={max_paths}")
     cycles = closed[0]
     for c in closed[1:]:
         cycles = cycles.unionByName(c)
