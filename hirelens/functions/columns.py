@@ -21,7 +21,26 @@ def ord_col(block: str = "block_number", index: str = "log_index") -> Column:
 
 
 def ts_literal(value) -> Column:
-    """A UTC timestamp literal from a string, datetime or Column."""
+    """A timestamp from a string, datetime or Column; strings without a zone are read as UTC.
+
+    The result does not depend on the session time zone.
+    """
     if isinstance(value, Column):
         return value
-    return F.to_timestamp(F.lit(str(value)))
+    if hasattr(value, "tzinfo") and value.tzinfo is not None:
+        return F.lit(value)
+    text = str(value).strip().replace(" ", "T", 1)
+    if not (text.endswith("Z") or "+" in text[10:] or "-" in text[10:]):
+        text += "Z"
+    return F.lit(text).cast("timestamp")
+
+
+def utc_text(ts: Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> Column:
+    """A timestamp rendered as UTC wall time, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The start of the UTC hour holding ``ts``."""
+    hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(hour)).cast("bigint") * F.lit(hour))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.columns import score, ts_literal
+from hirelens.functions.columns import score, ts_literal, utc_text
 from hirelens.functions.ranking import ranked_within, top_ranked
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -137,7 +137,7 @@ def circular_hiring_alerts(cycles: DataFrame, limit: int | None = 100) -> DataFr
 
 
 def _iso(ts_col) -> F.Column:
-    return F.date_format(ts_col, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return utc_text(ts_col)
 
 
 def risk_scan(circular: DataFrame, stalled: DataFrame, drops: DataFrame,
