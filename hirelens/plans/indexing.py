@@ -152,6 +152,21 @@ def index_logs(spark: SparkSession, root: str, out: str | None = None) -> str:
     return folder
 
 
+def index_logs_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the full batch index and report the rows of every table it wrote.
+
+    One decode feeds all nine folds; the result lists (table_name, rows) for
+    the events, the quarantine, the nine tables and reputation.
+    """
+    from functools import reduce
+
+    folder = index_logs(spark, root, out)
+    names = ["events", "rejected_logs", *FOLDS, "agent_reputation"]
+    parts = [spark.read.parquet(table_path(folder, n)).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(n).alias("table_name"), "rows") for n in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- reports ---------------------------------------------------------------------
 
 def orphan_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

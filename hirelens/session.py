@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,7 +20,8 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
-                  app_name: str = "hirelens", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "hirelens", driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     On a cluster, pass the cluster's master and a shuffle partition count
@@ -31,7 +31,7 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf["spark.driver.memory"] = os.environ.get("HIRELENS_DRIVER_MEMORY", "8g")
+    conf["spark.driver.memory"] = driver_memory
     if extra:
         conf.update(extra)
     for key, value in conf.items():
