@@ -151,36 +151,34 @@ SELECT c.root_agent_id, i.agents, c.links, c.jobs FROM
 def supply_chain_deep(agents: DataFrame, jobs: DataFrame, ids=None, depth: int = 3) -> DataFrame:
     """Every job reachable from each root through shared party addresses, at its lowest hop.
 
-    Breadth-first over the address-job graph: hop k+1 expands only the
-    addresses first reached at hop k, so each (root, address) and each
-    (root, job) pair is produced once.
+    A job's hop is one more than the lowest breadth-first level among its
+    party addresses, the root's owner being level 0.  So the search runs
+    over addresses: a frontier of (root, address) joined to the address
+    adjacency (addresses sharing a job, a table bounded by the job count),
+    each level checkpointed.  One join of the levels to the job parties and
+    a ``min`` per (root, job), combined map-side, give the hops.
     """
     parties = job_parties(jobs)
-    frontier = id_filter(agents, ids, "agent_id").select(
+    adjacency = (parties.join(parties.withColumnRenamed("addr", "next_addr"), "job_id")
+                 .select("addr", "next_addr").distinct())
+    level0 = id_filter(agents, ids, "agent_id").select(
         F.col("agent_id").alias("root_agent_id"), F.lower("owner_address").alias("addr")).distinct()
-    visited_addr = frontier
-    seen = None
-    hops = []
-    for hop in range(1, depth + 1):
-        found = frontier.join(parties, "addr").select("root_agent_id", "job_id").distinct()
-        if seen is not None:
-            found = found.join(seen, ["root_agent_id", "job_id"], "left_anti")
-        found = found.withColumn("hop", F.lit(hop))
-        if hop < depth:
-            found = checkpointed(found)
-        hops.append(found)
-        seen = found.select("root_agent_id", "job_id") if seen is None else \
-            seen.unionByName(found.select("root_agent_id", "job_id"))
-        if hop == depth:
-            break
-        reached = (found.join(parties, "job_id").select("root_agent_id", "addr").distinct()
-                   .join(visited_addr, ["root_agent_id", "addr"], "left_anti"))
+    levels = [level0.withColumn("level", F.lit(0))]
+    visited = level0
+    frontier = level0
+    for level in range(1, depth):
+        reached = (frontier.join(adjacency, "addr")
+                   .select("root_agent_id", F.col("next_addr").alias("addr")).distinct()
+                   .join(visited, ["root_agent_id", "addr"], "left_anti"))
         frontier = checkpointed(reached)
-        visited_addr = visited_addr.unionByName(frontier)
-    out = hops[0]
-    for h in hops[1:]:
-        out = out.unionByName(h)
-    return out.select("root_agent_id", "job_id", F.col("hop").cast("int").alias("hop"))
+        levels.append(frontier.withColumn("level", F.lit(level)))
+        visited = visited.unionByName(frontier)
+    all_levels = levels[0]
+    for lv in levels[1:]:
+        all_levels = all_levels.unionByName(lv)
+    hops = (all_levels.join(parties, "addr")
+            .groupBy("root_agent_id", "job_id").agg((F.min("level") + 1).alias("hop")))
+    return hops.select("root_agent_id", "job_id", F.col("hop").cast("int").alias("hop"))
 
 
 def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,

@@ -81,3 +81,33 @@ def test_degree_and_value_flow(spark):
     assert deg == {1: 2, 2: 2, 3: 2, 4: 0}
     flow = [(r.src, r.dst, int(r.total_budget), r.jobs) for r in graph.value_flow(edges, None).collect()]
     assert flow == [(1, 2, 5, 2), (3, 3, 4, 1), (2, 1, 3, 1)]
+
+
+def brute_deep(agents, jobs, depth):
+    """Hop-by-hop breadth-first search over jobs, literally as defined."""
+    out = {}
+    for agent_id, owner in agents:
+        hops = {}
+        current = {j for j, c, p in jobs if owner in (c, p)}
+        for hop in range(1, depth + 1):
+            for j in current:
+                hops.setdefault(j, hop)
+            addrs = {x for j, c, p in jobs if j in current for x in (c, p) if x is not None}
+            current = {j for j, c, p in jobs if (c in addrs or p in addrs) and j not in hops}
+        for j, h in hops.items():
+            out[(agent_id, j)] = h
+    return out
+
+
+def test_deep_supply_chain_matches_hop_by_hop_search(spark):
+    # Addresses are made up for the test.
+    a, b, c, d, e, f = ("0x" + ch * 40 for ch in "abcdef")
+    agents = [(1, a), (2, b), (3, f)]
+    jobs = [(10, a, b), (11, b, c), (12, c, None), (13, c, d), (14, d, e), (15, e, a), (16, f, f)]
+    agents_df = spark.createDataFrame(agents, "agent_id bigint, owner_address string")
+    jobs_df = spark.createDataFrame([(j, cl, pr, T0) for j, cl, pr in jobs],
+                                    "job_id bigint, client string, provider string, created_at timestamp")
+    for depth in (1, 2, 3, 4):
+        got = {(r.root_agent_id, r.job_id): r.hop
+               for r in graph.supply_chain_deep(agents_df, jobs_df, depth=depth).collect()}
+        assert got == brute_deep(agents, jobs, depth), depth
