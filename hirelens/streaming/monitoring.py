@@ -34,9 +34,14 @@ class BreachRefold(KeyedRefold):
         super().__init__(spark, state, self._compute, keys=sample_keys)
         self._bounds = None
 
+    @property
+    def bounds_path(self) -> str:
+        return f"{self.state}/bounds"
+
     def bounds(self) -> DataFrame:
-        hist = self.spark.read.option("basePath", self.history_path).parquet(self.history_path)
-        return metrics.grid_bounds(hist)
+        """Grid bounds of everything seen so far, from one small row per batch."""
+        seen = self.spark.read.parquet(self.bounds_path)
+        return seen.agg(F.min("g_min").alias("g_min"), F.max("g_max").alias("g_max"))
 
     def _compute(self, family: str, history: DataFrame, buckets: list[int]) -> dict[str, DataFrame]:
         rows = metrics.all_breaches(history, bounds=F.broadcast(self._bounds))
@@ -46,7 +51,9 @@ class BreachRefold(KeyedRefold):
         before = self._bounds.collect()[0] if self._bounds is not None else None
         tagged = batch.select("*", *self.keys(self.n))
         tagged.write.mode("append").partitionBy(FAMILY, BUCKET).parquet(self.history_path)
-        # One row of two numbers; kept as a tiny table for the refolds.
+        # The batch's own bounds go to a side table of one row per batch, so the
+        # global bounds never need a scan of the sample history.
+        metrics.grid_bounds(batch).write.mode("append").parquet(self.bounds_path)
         now = self.bounds().collect()[0]
         self._bounds = self.spark.createDataFrame([tuple(now)], "g_min bigint, g_max bigint")
         if before is None or tuple(before) != tuple(now):
