@@ -111,3 +111,27 @@ def test_retried_batch_changes_nothing(spark, sf0001):
                                         read_table(spark, sf0001, "jobs"), events)
     assert_rows_match(spark_rows(index.table("job_submissions").select(*subs.columns)),
                       spark_rows(subs))
+
+
+def test_continuous_risk_scan_appends_only_unseen_keys(spark, sf0001):
+    from hirelens.operators import graph, risk
+
+    out = indexer.continuous_risk_scan(spark, sf0001)
+    stored = read_table(spark, sf0001, "risk_alerts")
+    rows = out.collect()
+    keys = [r.dedup_key for r in rows]
+    assert len(keys) == len(set(keys))
+    assert_rows_match(spark_rows(out.join(stored.select("id"), "id", "left_semi").select(*stored.columns)),
+                      spark_rows(stored))
+    logs = read_table(spark, sf0001, "chain_logs")
+    events = decode.events_of(logs)
+    agents = folds.merge_agents(read_table(spark, sf0001, "agents"), events)
+    jobs = folds.merge_jobs(read_table(spark, sf0001, "jobs"), events)
+    feedback = folds.merge_feedback(read_table(spark, sf0001, "feedback"),
+                                    read_table(spark, sf0001, "agents"), events).drop("value_double")
+    as_of = logs.agg(F.max("block_timestamp")).collect()[0][0]
+    cycles = graph.hiring_cycles(graph.hire_edges(jobs, agents), limit=None)
+    candidates = risk.risk_scan(risk.circular_hiring_alerts(cycles), risk.stalled_job_alerts(jobs, as_of),
+                                risk.reputation_drop_alerts(feedback), as_of)
+    expected = {r.dedup_key for r in risk.new_alerts(candidates, stored).collect()}
+    assert set(keys) == {r.dedup_key for r in stored.collect()} | expected
