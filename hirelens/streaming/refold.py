@@ -159,6 +159,14 @@ class KeyedRefold:
         tagged = batch.select("*", *self.keys(self.n))
         if self.families is not None:
             tagged = tagged.where(F.col(FAMILY).isin(list(self.families)))
+        # The batch is read by the history write, the bucket listing and the hooks: once.
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._handle(tagged)
+        finally:
+            tagged.unpersist()
+
+    def _handle(self, tagged: DataFrame) -> None:
         # A retried batch appends the same rows again; every consumer dedupes on
         # the row's identity (log or sample key), so the copy changes nothing.
         tagged.write.mode("append").partitionBy(FAMILY, BUCKET).parquet(self.history_path)
