@@ -54,3 +54,15 @@ def test_alert_filters(spark, sf001, duck001):
         SELECT CAST(row_number() OVER (ORDER BY detected_at DESC, id DESC) AS INTEGER) AS rank, *
         FROM risk_alerts WHERE lower(kind) = 'stalled_job' AND lower(severity) = 'high')"""
     assert_df_matches_sql(df, duck001, sql)
+
+
+def test_keyset_page_after_a_cursor(spark, sf001, duck001):
+    first_page = snapshot.paginate_jobs(spark, sf001, first=20).collect()
+    cursor = first_page[-1].cursor
+    page = snapshot.paginate_jobs(spark, sf001, first=20, after=cursor)
+    total = duck001.sql("SELECT count(*) FROM jobs").fetchall()[0][0]
+    sql = f"""SELECT epoch_us(created_at) || ':' || job_id AS cursor,
+                     {total} > 40 AS has_next, true AS has_previous, {total} AS total_count, {JOB_COLS}
+              FROM jobs ORDER BY created_at DESC, job_id DESC LIMIT 20 OFFSET 20"""
+    assert_df_matches_sql(page, duck001, sql)
+    assert all(r.has_next for r in first_page) and not any(r.has_previous for r in first_page)
