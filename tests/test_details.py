@@ -34,3 +34,27 @@ def test_job_details_match_python_assembly(spark, sf001):
             assert tuple(r.last_settlement) == (best[3], best[4], best[5], best[1])
         else:
             assert r.last_settlement is None
+
+
+def test_agent_activity_and_feedback_threads_match_python(spark, sf001):
+    agents = read_table(spark, sf001, "agents").collect()
+    vals = read_table(spark, sf001, "validations").collect()
+    jobs = read_table(spark, sf001, "jobs").collect()
+    owner = {a.agent_id: a.owner_address for a in agents}
+    for r in snapshot.agent_activity(spark, sf001).collect():
+        mine = sorted(((v.requested_at, v.request_hash, v.validator_address, v.response, v.responded_at)
+                       for v in vals if v.agent_id == r.agent_id), key=lambda v: (v[0], v[1]))
+        assert [(v.requested_at, v.request_hash, v.validator_address, v.response, v.responded_at)
+                for v in r.validations] == mine
+        assert r.jobs_as_client == sorted({j.job_id for j in jobs if j.client == owner[r.agent_id]})
+        assert r.jobs_as_provider == sorted({j.job_id for j in jobs if j.provider == owner[r.agent_id]})
+    replies = defaultdict(set)
+    for x in read_table(spark, sf001, "feedback_responses").collect():
+        replies[(x.agent_id, x.client_address, x.feedback_index)].add(
+            (x.created_at, x.responder, x.response_uri, x.response_hash))
+    for r in snapshot.feedback_threads(spark, sf001).collect():
+        want = sorted(replies[(r.agent_id, r.client_address, r.feedback_index)],
+                      key=lambda t: tuple((v is None, v) for v in t))
+        got = [(x.created_at, x.responder, x.response_uri, x.response_hash) for x in r.responses]
+        assert got == want
+        assert r.owner_address == owner.get(r.agent_id)
