@@ -50,11 +50,6 @@ def fits_int64(word: Column) -> Column:
             & (F.substr(word, F.lit(49), F.lit(1)) < F.lit("8")))
 
 
-def int64_of(word: Column) -> Column:
-    return F.when(fits_int64(word), F.conv(F.substr(word, F.lit(49), F.lit(16)), 16, 10)
-                  .cast("bigint"))
-
-
 _G = 10 ** 18  # decimal digit group for values of two 64-bit limbs
 _TWO64_LOW = 2 ** 64 % _G  # 2^64 = 18 * 10^18 + 446744073709551616
 _TWO64_HIGH = 2 ** 64 // _G

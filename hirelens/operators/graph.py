@@ -182,7 +182,7 @@ def supply_chain_deep(agents: DataFrame, jobs: DataFrame, ids=None, depth: int =
 
 
 def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
-                  limit: int | None = 100, max_paths: int | None = None) -> DataFrame:
+                  limit: int | None = 100) -> DataFrame:
     """Closed directed trails of funded edges, one row per (root, length, agents, value).
 
     Paths are grown only from a cycle's smallest vertex (every later vertex
@@ -191,8 +191,7 @@ def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
     are rebuilt at the end.  Edges that cannot lie on any cycle (no way in
     to their source or out of their target) are trimmed first.
 
-    ``max_paths`` guards a dense graph: past that many open paths the
-    search stops with an error instead of returning a truncated answer.
+    A value beyond 38 digits is null and ranks above all others.
     """
     funded = (edges.where(F.col("budget") > 0)
               .select("job_id", "src", "dst", "budget")
@@ -218,11 +217,6 @@ def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
                          F.concat("verts", F.array("nxt")).alias("verts"),
                          F.try_add(F.col("value"), F.col("b")).alias("value")))
         paths = checkpointed(paths)
-        if max_paths is not None:
-            open_paths = paths.count()
-            if open_paths > max_paths:
-                raise RuntimeError(f"hiring cycle search: {open_paths} open paths after "
-                                   f"{length + 1} hops exceeds max_paths={max_paths}")
     cycles = closed[0]
     for c in closed[1:]:
         cycles = cycles.unionByName(c)
@@ -238,7 +232,7 @@ def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
         F.transform(F.sequence(F.lit(0), n),
                     lambda j: F.element_at(F.col("loop"), F.pmod(F.col("i") + j, n) + 1)).alias("agents"),
         "value").distinct()
-    order = [F.col("value").desc(), F.col("root").asc(), F.col("length").asc(), F.col("agents").asc()]
+    order = [F.col("value").desc_nulls_first(), F.col("root").asc(), F.col("length").asc(), F.col("agents").asc()]
     return top_ranked(rotated, order, limit).select(
         "rank", "root", F.col("length").cast("int").alias("length"), "agents", "value")
 
@@ -258,17 +252,27 @@ def _trim_acyclic(funded: DataFrame, rounds: int) -> DataFrame:
     return current
 
 
+def _largest_first() -> list:
+    """Totals in descending order; those too large for a decimal come first, by their rounded size."""
+    overflow = F.when(F.col("total_budget").isNull(), F.col("magnitude"))
+    return [F.col("total_budget").desc_nulls_first(), overflow.desc()]
+
+
 def trusted_network(edges: DataFrame, feedback: DataFrame, ids=None,
                     limit: int | None = 20) -> DataFrame:
-    """Per root, the providers it hired most, with budgets and their mean feedback."""
+    """Per root, the providers it hired most, with budgets and their mean feedback.
+
+    A total beyond 38 digits is null and ranks above all others.
+    """
     mine = id_filter(edges.withColumnRenamed("src", "agent_id"), ids, "agent_id")
     pairs = (mine.groupBy(F.col("agent_id").alias("root_agent_id"), F.col("dst").alias("provider_agent_id"))
-             .agg(F.count(F.lit(1)).alias("hires"), F.try_sum("budget").alias("total_budget")))
+             .agg(F.count(F.lit(1)).alias("hires"), F.try_sum("budget").alias("total_budget"),
+                  F.sum(F.col("budget").cast("double")).alias("magnitude")))
     rep = agent_reputation(feedback).select(F.col("agent_id").alias("provider_agent_id"),
                                             F.col("avg_value").alias("provider_avg_value"))
     pairs = pairs.join(rep, "provider_agent_id", "left").withColumn(
-        "avg_budget", F.col("total_budget").cast("double") / F.col("hires").cast("double"))
-    order = [F.col("hires").desc(), F.col("total_budget").desc(), F.col("provider_agent_id").asc()]
+        "avg_budget", F.coalesce(F.col("total_budget").cast("double"), "magnitude") / F.col("hires").cast("double"))
+    order = [F.col("hires").desc(), *_largest_first(), F.col("provider_agent_id").asc()]
     return ranked_within(pairs, ["root_agent_id"], order, limit).select(
         "root_agent_id", "rank", "provider_agent_id", "hires",
         F.col("total_budget").cast("decimal(38,0)").alias("total_budget"), "avg_budget",
@@ -316,11 +320,15 @@ WHERE rank <= 50
 
 
 def value_flow(edges: DataFrame, limit: int | None = 100) -> DataFrame:
-    """Total budget and job count per directed agent pair, largest first."""
+    """Total budget and job count per directed agent pair, largest first.
+
+    A total beyond 38 digits is null and ranks above all others.
+    """
     flows = (edges.groupBy("src", "dst")
-             .agg(F.try_sum("budget").alias("total_budget"), F.count(F.lit(1)).alias("jobs"))
-             .where(F.col("total_budget") > 0))
-    order = [F.col("total_budget").desc(), F.col("src").asc(), F.col("dst").asc()]
+             .agg(F.try_sum("budget").alias("total_budget"), F.count(F.lit(1)).alias("jobs"),
+                  F.sum(F.col("budget").cast("double")).alias("magnitude"))
+             .where(F.col("total_budget").isNull() | (F.col("total_budget") > 0)))
+    order = [*_largest_first(), F.col("src").asc(), F.col("dst").asc()]
     return top_ranked(flows, order, limit).select(
         "rank", "src", "dst", F.col("total_budget").cast("decimal(38,0)").alias("total_budget"), "jobs")
 

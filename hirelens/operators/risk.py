@@ -127,12 +127,12 @@ def circular_hiring_alerts(cycles: DataFrame, limit: int | None = 100) -> DataFr
         "dedup_key", F.lit("circular_hiring").alias("kind"),
         F.col("c.root").alias("agent_id"), F.lit(None).cast("bigint").alias("job_id"),
         "related_agent_ids",
-        F.when(F.col("c.value") > F.lit(ONE_TOKEN).cast("decimal(38,0)"), "high")
+        F.when(F.col("c.value").isNull() | (F.col("c.value") > F.lit(ONE_TOKEN).cast("decimal(38,0)")), "high")
         .otherwise("medium").alias("severity"),
         F.col("c.length").cast("int").alias("cycle_length"),
         F.col("c.value").alias("cycle_value"),
         F.col("c.agents").alias("cycle_agents"))
-    order = [F.col("cycle_value").desc(), F.col("dedup_key").asc()]
+    order = [F.col("cycle_value").desc_nulls_first(), F.col("dedup_key").asc()]
     return top_ranked(alerts, order, limit).drop("rank")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hirelens.operators import decode, folds, orphans, reputation
 from hirelens.session import scratch_path
 from hirelens.sources import logs as log_source
-from hirelens.sources.tables import Tables, read_table, table_path
+from hirelens.sources.tables import Tables, read_table, store_table, stored_table, table_path
 
 
 def _out(spark: SparkSession, out: str | None) -> str:
@@ -24,12 +24,7 @@ def _out(spark: SparkSession, out: str | None) -> str:
 
 
 def _store(df: DataFrame, folder: str, name: str, partition_by=None) -> DataFrame:
-    path = table_path(folder, name)
-    writer = df.write  # a new table: an existing path is never replaced
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return store_table(df, table_path(folder, name), partition_by)
 
 
 def decode_logs(spark: SparkSession, logs: DataFrame, folder: str) -> DataFrame:
@@ -68,7 +63,7 @@ def decode_chain_logs(spark: SparkSession, root: str, out: str | None = None) ->
 def rejected_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = _out(spark, out)
     _events(spark, root, folder)
-    return spark.read.parquet(table_path(folder, "rejected_logs"))
+    return stored_table(spark, table_path(folder, "rejected_logs"))
 
 
 # --- folds -----------------------------------------------------------------------
@@ -147,7 +142,7 @@ def index_logs(spark: SparkSession, root: str, out: str | None = None) -> str:
     t = Tables(spark, root)
     for name, build in FOLDS.items():
         _store(build(t, events), folder, name)
-    merged_feedback = spark.read.parquet(table_path(folder, "feedback"))
+    merged_feedback = stored_table(spark, table_path(folder, "feedback"))
     _store(reputation.agent_reputation_of_values(merged_feedback), folder, "agent_reputation")
     return folder
 
@@ -162,7 +157,8 @@ def index_logs_report(spark: SparkSession, root: str, out: str | None = None) ->
 
     folder = index_logs(spark, root, out)
     names = ["events", "rejected_logs", *FOLDS, "agent_reputation"]
-    parts = [spark.read.parquet(table_path(folder, n)).agg(F.count(F.lit(1)).alias("rows"))
+    partitioned = {"events": "event_name string"}
+    parts = [stored_table(spark, table_path(folder, n), partitioned.get(n)).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias("table_name"), "rows") for n in names]
     return reduce(DataFrame.unionByName, parts)
 

@@ -8,17 +8,16 @@ defaults, and returns the result DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelens.operators import checks, graph, lookups, metrics, reputation, risk
+from hirelens.operators import checks, escrow, graph, lookups, metrics, reputation, risk
 from hirelens.session import path_exists, scratch_path
-from hirelens.sources.tables import Tables, table_path
+from hirelens.sources.tables import Tables, store_table, table_path
 
 
 def _persisted(spark: SparkSession, df: DataFrame, name: str, out: str | None) -> DataFrame:
-    """Write ``df`` as a new table (``out`` must not exist yet) and return the stored rows."""
-    path = out or table_path(scratch_path(spark, "tables"), name)
-    df.write.parquet(path)  # a new table: an existing path is never replaced
-    return spark.read.parquet(path)
+    """Write ``df`` as the newest version of a table, by default a new one, and return the stored rows."""
+    return store_table(df, out or table_path(scratch_path(spark, "tables"), name))
 
 
 # --- reputation and rankings -------------------------------------------------
@@ -275,3 +274,23 @@ def ratio_breaches(spark: SparkSession, root: str) -> DataFrame:
 
 def error_rate_breaches(spark: SparkSession, root: str) -> DataFrame:
     return metrics.error_rate_breaches(Tables(spark, root).metric_samples)
+
+
+# --- the earlier escrow protocol, and payments -----------------------------------
+
+def _escrow_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    return [spark.read.parquet(table_path(root, name)) for name in names]
+
+
+def escrow_job_stats(spark: SparkSession, root: str) -> DataFrame:
+    return escrow.escrow_job_stats(*_escrow_tables(spark, root, "quotes", "escrows", "milestones"))
+
+
+def composite_reputation(spark: SparkSession, root: str, as_of: str = "2026-07-01T00:00:00Z") -> DataFrame:
+    agents, = _escrow_tables(spark, root, "escrow_agents")
+    return escrow.composite_reputation(agents, escrow_job_stats(spark, root), F.lit(as_of).cast("timestamp"))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return escrow.payment_reconciliation(t.jobs, t.job_payments)

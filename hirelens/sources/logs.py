@@ -22,11 +22,14 @@ def log_range_scan(spark: SparkSession, path: str, from_block: int = SNAPSHOT_BL
     """Logs with ``from_block <= block_number <= head - confirmations``, unchanged.
 
     Read with the declared schema; the block predicate is pushed into the
-    Parquet scan, so row groups outside the range are skipped.  Without a
-    head the range is open-ended (the head is one past the newest block).
+    Parquet scan, so row groups outside the range are skipped.  The head
+    is one past the newest block unless it is given.
     """
     logs = spark.read.schema(CHAIN_LOGS).parquet(path)
     cond = F.col("block_number") >= F.lit(int(from_block))
+    if head is None and int(confirmations) > 1:  # otherwise nothing lies beyond the range
+        newest = logs.agg(F.max("block_number")).first()[0]
+        head = None if newest is None else newest + 1
     if head is not None:
         cond = cond & (F.col("block_number") <= F.lit(int(head) - int(confirmations)))
     return logs.where(cond)

@@ -64,11 +64,11 @@ class BreachRefold(KeyedRefold):
 
 
 def metric_breach_stream(spark: SparkSession, root: str, state: str | None = None,
-                         max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """The six monitoring alerts over the sample stream; returns the final alert table."""
     handler = BreachRefold(spark, state or scratch_path(spark, "metric-stream"))
     source = stream_source(spark, table_path(root, "metric_samples"), METRIC_SAMPLES, max_files)
-    run_to_end(source, handler, f"{handler.state}/checkpoint", trigger)
+    run_to_end(source, handler, f"{handler.state}/checkpoint")
     out = handler.output_path(OUT)
     if not path_exists(spark, out):
         return metrics.all_breaches(read_table(spark, root, "metric_samples").limit(0))

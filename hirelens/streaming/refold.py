@@ -183,18 +183,10 @@ class KeyedRefold:
         return path_exists(self.spark, self.history_path)
 
 
-def run_to_end(source: DataFrame, handler, checkpoint: str, trigger: dict | None = None):
-    """Run a streaming query with ``handler`` per micro-batch until the input is drained.
-
-    ``trigger`` defaults to available-now (process everything present, then
-    stop); a service passes e.g. ``{"processingTime": "5 minutes"}``.
-    """
-    writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
-    if trigger is None or "availableNow" in trigger:
-        query.awaitTermination()
-    return query
+def run_to_end(source: DataFrame, handler, checkpoint: str) -> None:
+    """Run a streaming query with ``handler`` per micro-batch until everything present is processed."""
+    (source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:

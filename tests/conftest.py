@@ -17,7 +17,7 @@ if REPO not in sys.path:
 
 TABLES = ["agents", "agent_metadata", "feedback", "feedback_responses", "validations", "jobs",
           "job_submissions", "job_settlements", "job_payments", "risk_alerts", "chain_logs",
-          "metric_samples"]
+          "metric_samples", "escrow_agents", "quotes", "escrows", "milestones"]
 
 
 def data_dir() -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hirelens.operators import checks, graph, lookups, reputation, risk
+from hirelens.operators import checks, escrow, graph, lookups, reputation, risk
 from hirelens.plans import indexing, snapshot
 from hirelens.sources import logs
 from tests.frames import assert_df_matches_sql
@@ -39,6 +39,9 @@ CASES = [
     ("filter_alerts", snapshot.filter_alerts, lookups.FILTER_ALERTS_SQL),
     ("circular_hiring_report", snapshot.circular_hiring_report, lookups.CIRCULAR_HIRING_REPORT_SQL),
     ("replayed_history_rows", snapshot.replayed_history_rows, checks.REPLAYED_HISTORY_ROWS_SQL),
+    ("payment_reconciliation", snapshot.payment_reconciliation, escrow.PAYMENT_RECONCILIATION_SQL),
+    ("escrow_job_stats", snapshot.escrow_job_stats, escrow.ESCROW_JOB_STATS_SQL),
+    ("composite_reputation", snapshot.composite_reputation, escrow.COMPOSITE_REPUTATION_SQL),
     ("log_range_scan", indexing.log_range_scan, logs.LOG_RANGE_SCAN_SQL),
     ("filter_logs", indexing.filter_logs, logs.FILTER_LOGS_SQL),
 ]

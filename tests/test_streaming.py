@@ -135,3 +135,31 @@ def test_continuous_risk_scan_appends_only_unseen_keys(spark, sf0001):
                                 risk.reputation_drop_alerts(feedback), as_of)
     expected = {r.dedup_key for r in risk.new_alerts(candidates, stored).collect()}
     assert set(keys) == {r.dedup_key for r in stored.collect()} | expected
+
+
+def test_continuous_index_and_scans_on_the_clock(spark, sf0001, tmp_path):
+    """New logs show up while the query runs, and a scan needs no new logs."""
+    import shutil
+
+    folder = tmp_path / "tables"
+    shutil.copytree(sf0001, folder, ignore=shutil.ignore_patterns("chain_logs*"))
+    logs = read_table(spark, sf0001, "chain_logs").coalesce(1)
+    logs.limit(0).write.parquet(f"{folder}/chain_logs.parquet")
+    query, index = indexer.start_index(spark, str(folder), str(tmp_path / "state"), every="1 second")
+    try:
+        before = index.table("jobs").count()
+        logs.write.mode("append").parquet(f"{folder}/chain_logs.parquet")
+        scans = []
+
+        def look():
+            scans.append(index.table("jobs").count())
+            if scans[-1] > before and scans[-1] == scans[-2] or len(scans) > 60:
+                query.stop()
+
+        indexer.run_on_clock(query, look, every_seconds=2)
+        assert scans[-1] > before
+        indexer.keep_alerts_current(query, index, str(folder), every_seconds=1)  # ended: one scan
+        stored = spark.read.parquet(f"{index.handler.state}/risk_alerts")
+        assert stored.count() > read_table(spark, sf0001, "risk_alerts").count()
+    finally:
+        query.stop()
