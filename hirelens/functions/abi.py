@@ -3,19 +3,12 @@
 A log's data is ``0x`` followed by 32-byte words (64 hex digits each).
 Word ``i`` is ``substr(data, 3 + 64*i, 64)``; a string or bytes parameter
 holds a byte offset to a length word followed by the content.
-
-256-bit integers do not fit Spark's 38-digit decimals.  Below 2^128 in
-magnitude, conversion to decimal text is exact native arithmetic on two
-64-bit limbs.  Words beyond that are pathological (no valid int128, no
-realistic amount); the decoder routes only those rows to a small Arrow
-UDF, so the common path never leaves the JVM.
 """
 
 from __future__ import annotations
 
 import decimal
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,111 +43,52 @@ def fits_int64(word: Column) -> Column:
             & (F.substr(word, F.lit(49), F.lit(1)) < F.lit("8")))
 
 
-_G = 10 ** 18  # decimal digit group for values of two 64-bit limbs
-_TWO64_LOW = 2 ** 64 % _G  # 2^64 = 18 * 10^18 + 446744073709551616
-_TWO64_HIGH = 2 ** 64 // _G
+def number_text(word: Column, signed: Column) -> Column:
+    """Exact decimal text of a 64-hex-digit word, unsigned or two's complement signed."""
+    negative = signed & (F.substr(word, F.lit(1), F.lit(1)) >= F.lit("8"))
+    # For a negative x, |x| is the complement of its word plus 1.
+    size = F.when(negative, F.translate(word, "0123456789abcdef", "fedcba9876543210")).otherwise(word)
+    plus = negative.cast("int")
+    low = F.conv(F.substr(size, F.lit(49), F.lit(16)), 16, 10)
+    # Nearly all words fit 64 bits.
+    text = (F.when(F.substr(size, F.lit(1), F.lit(48)) != F.lit(zeros(48)), _wide_text(size, plus))
+            .when(negative, (low.cast("decimal(20,0)") + plus).cast("string"))
+            .otherwise(low))
+    return F.when(F.length(word) == WORD, F.concat(F.when(negative, "-").otherwise(""), text))
 
 
-def number_text(word: Column, signed: Column | bool = False) -> Column:
-    """Decimal text of a 64-hex-digit word, unsigned or two's complement signed.
+_DIGITS = 26  # three groups of 26 digits hold any 256-bit number
+_GROUP = decimal.Decimal(10 ** _DIGITS)
 
-    Exact native arithmetic while |value| < 2^128 (every valid int128 and
-    any realistic amount): value = hi * 2^64 + lo, taken in two base-10^18
-    groups so no intermediate passes 10^37.  Larger magnitudes give NULL;
-    ``big_number_text`` handles those rare words.
-    """
-    signed = F.lit(signed) if isinstance(signed, bool) else signed
-    negative = signed & (F.substr(word, F.lit(1), F.lit(1)) >= F.lit("8"))
-    w = F.when(negative, _complement(word)).otherwise(word)  # for negative x, |x| = ~x + 1
-    plus = F.when(negative, F.lit(1)).otherwise(F.lit(0)).cast("decimal(1,0)")
-    lo = F.conv(F.substr(w, F.lit(49), F.lit(16)), 16, 10).cast("decimal(20,0)")
-    hi = F.conv(F.substr(w, F.lit(33), F.lit(16)), 16, 10).cast("decimal(20,0)")
-    group = F.lit(decimal.Decimal(_G))
-    low_sum = hi * F.lit(decimal.Decimal(_TWO64_LOW)) + lo + plus
-    d0 = low_sum % group
-    high = hi * F.lit(decimal.Decimal(_TWO64_HIGH)) + ((low_sum - d0) / group).cast("decimal(38,0)")
-    two_groups = F.concat(high.cast("decimal(38,0)").cast("string"),
-                          F.lpad(d0.cast("decimal(18,0)").cast("string"), 18, "0"))
-    small = F.substr(w, F.lit(1), F.lit(48)) == F.lit(zeros(48))
-    under_128 = F.substr(w, F.lit(1), F.lit(32)) == F.lit(zeros(32))
-    magnitude = (F.when(small, (lo + plus).cast("decimal(21,0)").cast("string"))
-                 .when(under_128, two_groups))
-    return F.when(negative, F.concat(F.lit("-"), magnitude)).otherwise(magnitude)
-
-
-def with_number_text(df, word: str, signed: Column, out: str, when_col: Column | None = None):
-    """``number_text`` in staged projections: each intermediate is its own column.
-
-    Written as one expression, the limbs and sums are repeated inside each
-    other and the generated code grows past the JVM method limit; as
-    columns, each is computed once and the stage compiles.
-    """
-    w = F.col(word)
-    active = F.lit(True) if when_col is None else when_col
-    df = df.withColumn("_n_neg", active & signed & (F.substr(w, F.lit(1), F.lit(1)) >= F.lit("8")))
-    df = df.withColumn("_n_w", F.when(~active, F.lit(None).cast("string"))
-                       .when(F.col("_n_neg"), _complement(w)).otherwise(w))
-    nw = F.col("_n_w")
-    df = df.select("*",
-                   F.conv(F.substr(nw, F.lit(49), F.lit(16)), 16, 10).cast("decimal(20,0)").alias("_n_lo"),
-                   F.conv(F.substr(nw, F.lit(33), F.lit(16)), 16, 10).cast("decimal(20,0)").alias("_n_hi"),
-                   F.when(F.col("_n_neg"), F.lit(1)).otherwise(F.lit(0)).cast("decimal(1,0)").alias("_n_plus"),
-                   (F.substr(nw, F.lit(1), F.lit(48)) == F.lit(zeros(48))).alias("_n_small"),
-                   (F.substr(nw, F.lit(1), F.lit(32)) == F.lit(zeros(32))).alias("_n_128"))
-    group = F.lit(decimal.Decimal(_G))
-    df = df.withColumn("_n_ls", F.col("_n_hi") * F.lit(decimal.Decimal(_TWO64_LOW)) + F.col("_n_lo")
-                       + F.col("_n_plus"))
-    df = df.withColumn("_n_d0", F.col("_n_ls") % group)
-    df = df.withColumn("_n_high", F.col("_n_hi") * F.lit(decimal.Decimal(_TWO64_HIGH))
-                       + ((F.col("_n_ls") - F.col("_n_d0")) / group).cast("decimal(38,0)"))
-    two_groups = F.concat(F.col("_n_high").cast("decimal(38,0)").cast("string"),
-                          F.lpad(F.col("_n_d0").cast("decimal(18,0)").cast("string"), 18, "0"))
-    magnitude = (F.when(F.col("_n_small"), (F.col("_n_lo") + F.col("_n_plus")).cast("decimal(21,0)")
-                        .cast("string"))
-                 .when(F.col("_n_128"), two_groups))
-    df = df.withColumn(out, F.when(F.col("_n_neg"), F.concat(F.lit("-"), magnitude)).otherwise(magnitude))
-    return df.drop("_n_neg", "_n_w", "_n_lo", "_n_hi", "_n_plus", "_n_small", "_n_128", "_n_ls",
-                   "_n_d0", "_n_high")
-
-
-def beyond_128_bits(word: Column, kind: Column) -> Column:
-    """True for a full numeric word whose magnitude is 2^128 or more (``number_text`` gives NULL)."""
-    top = F.substr(word, F.lit(1), F.lit(32))
-    negative = (kind == "int") & (F.substr(word, F.lit(1), F.lit(1)) >= F.lit("8"))
-    big = F.when(negative, top != F.lit("f" * 32)).otherwise(top != F.lit(zeros(32)))
-    return F.coalesce(kind.isin("uint", "int") & (F.length(word) == WORD) & big, F.lit(False))
-
-
-def uint_text(word: Column) -> Column:
-    """Unsigned decimal text of a word below 2^128, else NULL."""
-    return number_text(word, False)
-
-
-def int_text(word: Column) -> Column:
-    """Signed decimal text of a word with |value| < 2^128, else NULL."""
-    return number_text(word, True)
-
-
-def _complement(word: Column) -> Column:
-    return F.translate(word, "0123456789abcdef", "fedcba9876543210")
-
-
-def big_number_text(word: Column, signed: Column) -> Column:
-    """Decimal text of any 256-bit word (Arrow UDF).
-
-    Only words at or above 2^128 in magnitude need it; callers route just
-    those rows here, so the common path stays native.  The function is
-    built here so it ships to executors by value, with no package import.
+
+def _wide_text(word: Column, plus: Column) -> Column:
+    """Text of any unsigned word plus ``plus``, worked out in decimal digit groups.
+
+    The word is read 32 bits at a time.  Each step multiplies the groups by 2^32, adds the next bits and
+    carries, which stays below 38 digits.
     """
-    def convert(words: pd.Series, signs: pd.Series) -> pd.Series:
-        def one(w, s):
-            if w is None:
-                return None
-            v = int(w, 16)
-            return str(v - (1 << 256) if s and v >= 1 << 255 else v)
-        return pd.Series([one(w, s) for w, s in zip(words, signs)], dtype=object)
-
-    return F.pandas_udf(convert, "string")(word, signed)
+    def wide(value) -> Column:
+        return value.cast("decimal(38,0)")
+
+    def shifted(group: Column, added: Column) -> Column:
+        return wide(group * F.lit(decimal.Decimal(2 ** 32)) + added.cast("decimal(11,0)"))
+
+    def step(groups: Column, i: Column) -> Column:
+        bits = F.conv(F.substr(word, i * 8 + 1, F.lit(8)), 16, 10).cast("bigint")
+        low = shifted(groups["low"], bits + F.when(i == 7, plus).otherwise(0))
+        mid = shifted(groups["mid"], F.call_function("div", low, F.lit(_GROUP)))
+        high = shifted(groups["high"], F.call_function("div", mid, F.lit(_GROUP)))
+        return F.struct(wide(high).alias("high"), wide(mid % F.lit(_GROUP)).alias("mid"),
+                        wide(low % F.lit(_GROUP)).alias("low"))
+
+    def text(groups: Column) -> Column:
+        digits = F.concat(groups["high"].cast("string"), F.lpad(groups["mid"].cast("string"), _DIGITS, "0"),
+                          F.lpad(groups["low"].cast("string"), _DIGITS, "0"))
+        return F.regexp_replace(digits, "^0+(?=.)", "")
+
+    zero = wide(F.lit(0))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(7)),
+                       F.struct(zero.alias("high"), zero.alias("mid"), zero.alias("low")), step, text)
 
 
 def address_of(word: Column) -> Column:

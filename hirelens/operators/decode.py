@@ -19,57 +19,82 @@ DECODED_COLUMNS = ["block_number", "log_index", "block_hash", "tx_hash", "block_
                    "contract", "event_name", "fields"]
 
 
-def _spec_rows():
-    """One row per (event, parameter): where the parameter lives and how to read it."""
+def _event_rows() -> list[tuple]:
+    """One row per event: its name, what a log of it must hold, and where each parameter lies."""
     rows = []
     for name, topic0, params in EVENTS:
-        topic_pos, head_pos = 0, 0
-        for order, (pname, ptype, indexed) in enumerate(params):
+        topic_pos, head_pos, places = 0, 0, []
+        for pname, ptype, indexed in params:
             if indexed:
                 topic_pos += 1
-                pos = topic_pos
-            else:
-                pos = head_pos
+            kind = ("hash" if ptype == "bytes32" or indexed and ptype in DYNAMIC_TYPES
+                    else "int" if ptype == "int128"
+                    else "uint" if ptype.startswith("uint") else ptype)
+            places.append((pname, kind, indexed, topic_pos if indexed else head_pos, pname in ID_PARAMS))
+            if not indexed:
                 head_pos += 1
-            kind = ("topic_hash" if indexed and ptype in DYNAMIC_TYPES
-                    else ptype if ptype in DYNAMIC_TYPES else
-                    "int" if ptype == "int128" else
-                    "uint" if ptype.startswith("uint") else ptype)
-            rows.append((name, order, pname, kind, bool(indexed), pos, pname in ID_PARAMS))
+        rows.append((topic0, name, indexed_count(name), head_words(name), places))
     return rows
 
 
-def _event_rows():
-    return [(topic0, name, indexed_count(name), head_words(name)) for name, topic0, _ in EVENTS]
+EVENT_SCHEMA = ("topic0 string, event_name string, n_indexed int, n_head int, "
+                "places array<struct<name:string,kind:string,indexed:boolean,pos:int,is_id:boolean>>")
 
 
-def _param_text(word: Column, content: Column, kind: Column, number: Column) -> Column:
-    """Text of one parameter, by its kind; a single generic expression for all events."""
-    return (F.when(kind == "address", abi.address_of(word))
-            .when(kind.isin("uint", "int"), number)
-            .when(kind.isin("bytes32", "topic_hash"), abi.hex32_of(word))
-            .when(kind == "string", abi.utf8_text(content))
-            .when(kind == "bytes", F.concat(F.lit("0x"), content)))
+def _read_word(place: Column) -> Column:
+    topic = F.lower(F.substr(F.get(F.col("_topics"), place["pos"]), F.lit(3), F.lit(abi.WORD)))
+    word = F.when(place["indexed"], topic).otherwise(abi.data_word_at(F.col("_data"), place["pos"]))
+    return F.struct(place["name"].alias("name"), place["kind"].alias("kind"), place["is_id"].alias("is_id"),
+                    word.alias("word"))
+
+
+def _find_content(p: Column) -> Column:
+    """Add the byte offset and length of a string or bytes parameter; a null length if it lies outside the data."""
+    offset = F.when(p["kind"].isin(*DYNAMIC_TYPES), abi.small_uint(p["word"]))
+    length = F.when(offset + 32 <= F.col("_nbytes"), abi.small_uint(abi.word_at_byte(F.col("_data"), offset)))
+    return F.struct(p["name"].alias("name"), p["kind"].alias("kind"), p["is_id"].alias("is_id"),
+                    p["word"].alias("word"), offset.alias("offset"), length.alias("length"))
+
+
+def _read_value(p: Column) -> Column:
+    """A parameter's name and text, and what is wrong with it, if anything."""
+    kind, word = p["kind"], p["word"]
+    inside = F.coalesce(p["offset"] + 32 + p["length"] <= F.col("_nbytes"), F.lit(False))
+    content = F.substr(F.col("_data"), F.lit(3) + (p["offset"] + 32) * 2, p["length"] * 2)
+    fault = (F.when(kind.isin(*DYNAMIC_TYPES) & ~inside, "bad_data")
+             .when((kind == "address") & ~abi.address_ok(word), "bad_address")
+             .when(p["is_id"] & ~abi.fits_int64(word), "id_out_of_range"))
+    text = (F.when(kind == "address", abi.address_of(word))
+            .when(kind.isin("uint", "int"), abi.number_text(word, kind == "int"))
+            .when(kind == "hash", abi.hex32_of(word))
+            .when(inside & (kind == "string"), abi.utf8_text(content))
+            .when(inside & (kind == "bytes"), F.concat(F.lit("0x"), content)))
+    return F.struct(p["name"].alias("name"), text.alias("text"), fault.alias("fault"))
+
+
+def _judge(params: Column) -> Column:
+    """The first reason to reject a log, or its fields."""
+    reason = (F.when(F.col("_ntopics") == 0, "no_topics")
+              .when(F.col("event_name").isNull(), F.lit(None).cast("string"))
+              .when(F.col("_ntopics") <= F.col("n_indexed"), "too_few_topics")
+              .when(params.isNull(), "bad_data"))
+    for fault in ("bad_data", "bad_address", "id_out_of_range"):
+        reason = reason.when(F.array_contains(params["fault"], fault), fault)
+    sound = ~F.exists(params, lambda p: p["fault"].isNotNull())
+    return F.struct(reason.alias("reason"),
+                    F.when(sound, F.map_from_arrays(params["name"], params["text"])).alias("fields"))
 
 
 def classify(logs: DataFrame) -> DataFrame:
     """Canonical watched logs with ``event_name``, ``reason`` and (when valid) ``fields``.
 
-    Each log is joined to the small fixed parameter table (one row per event
-    parameter, broadcast: its size is set by the event list, not the data),
-    every parameter row is decoded by one generic expression, and the rows
-    regroup on the log key.  The canonical dedupe already partitioned the
-    logs by that key, so the regrouping needs no second shuffle.
+    Each log meets its event's description (one row per event, broadcast: its
+    size is set by the event list, not the data) and is decoded inside its
+    row, so the dedupe's shuffle is the only one.
     """
-    spark = logs.sparkSession
-    events = spark.createDataFrame(_event_rows(), "topic0 string, event_name string, "
-                                                  "n_indexed int, n_head int")
-    spec = spark.createDataFrame(_spec_rows(), "event_name string, p_order int, p_name string, "
-                                               "p_kind string, p_indexed boolean, p_pos int, "
-                                               "p_is_id boolean")
-    base = canonical(watched(logs))
+    events = logs.sparkSession.createDataFrame(_event_rows(), EVENT_SCHEMA)
     topics = topic_list()
-    prepared = base.select(
+    prepared = canonical(watched(logs)).select(
         "*",
         topics.alias("_topics"),
         F.size(topics).alias("_ntopics"),
@@ -78,61 +103,12 @@ def classify(logs: DataFrame) -> DataFrame:
         F.col("data").rlike("^0x([0-9a-fA-F]{64})*$").alias("_data_shape"),
         ((F.length("data") - 2) / 2).cast("bigint").alias("_nbytes"))
     typed = prepared.join(F.broadcast(events), "topic0", "left")
-    per_param = typed.join(F.broadcast(spec), "event_name", "left")
-    indexed = F.col("p_indexed")
-    word = F.when(indexed, F.lower(F.substr(F.get(F.col("_topics"), F.col("p_pos")), F.lit(3),
-                                            F.lit(abi.WORD)))
-                  ).otherwise(abi.data_word_at(F.col("_data"), F.col("p_pos")))
-    per_param = per_param.withColumn("_word", word)
-    per_param = abi.with_number_text(per_param, "_word", F.col("p_kind") == "int", "_num",
-                                     F.col("p_kind").isin("uint", "int"))
-    dynamic = F.col("p_kind").isin(*DYNAMIC_TYPES)
-    # Offset and length as their own columns, so each is computed once per row.
-    per_param = per_param.withColumn("_off", F.when(dynamic, abi.small_uint(F.col("_word"))))
-    off_ok = F.col("_off").isNotNull() & (F.col("_off") + 32 <= F.col("_nbytes"))
-    per_param = per_param.withColumn(
-        "_len", F.when(off_ok, abi.small_uint(abi.word_at_byte(F.col("_data"), F.col("_off")))))
-    ok = off_ok & F.col("_len").isNotNull() & (F.col("_off") + 32 + F.col("_len") <= F.col("_nbytes"))
-    content = F.when(ok, F.substr(F.col("_data"), F.lit(3) + (F.col("_off") + 32) * 2, F.col("_len") * 2))
-    per_param = per_param.select(
-        "*",
-        (dynamic & ~F.coalesce(ok, F.lit(False))).alias("_dyn_bad"),
-        ((F.col("p_kind") == "address") & ~abi.address_ok(F.col("_word"))).alias("_addr_bad"),
-        (F.col("p_is_id") & ~abi.fits_int64(F.col("_word"))).alias("_id_bad"),
-        _param_text(F.col("_word"), content, F.col("p_kind"), F.col("_num")).alias("_text"))
-    # Numbers of 2^128 and beyond: only those parameter rows take the UDF path.
-    huge = abi.beyond_128_bits(F.col("_word"), F.col("p_kind"))
-    common = per_param.where(~F.coalesce(huge, F.lit(False)))
-    rare = per_param.where(F.coalesce(huge, F.lit(False))).withColumn(
-        "_text", abi.big_number_text(F.col("_word"), F.col("p_kind") == "int"))
-    per_param = common.unionByName(rare).drop("_num", "_off", "_len")
-    keep = [c for c in LOG_COLUMNS if c not in ("block_hash", "log_index")] + [
-        "event_name", "n_indexed", "n_head", "_ntopics", "_data_shape", "_nbytes"]
-    grouped = per_param.groupBy("block_hash", "log_index").agg(
-        F.any_value(F.struct(*keep)).alias("_log"),
-        F.bool_or(F.coalesce("_dyn_bad", F.lit(False))).alias("_dyn_bad"),
-        F.bool_or(F.coalesce("_addr_bad", F.lit(False))).alias("_addr_bad"),
-        F.bool_or(F.coalesce("_id_bad", F.lit(False))).alias("_id_bad"),
-        F.collect_list(F.when(F.col("p_name").isNotNull(),
-                              F.struct("p_order", "p_name", "_text")))
-        .alias("_params"))
-    flat = grouped.select("block_hash", "log_index", "_log.*", "_dyn_bad", "_addr_bad", "_id_bad",
-                          "_params")
-    ev = F.col("event_name")
-    reason = (F.when(F.col("_ntopics") == 0, "no_topics")
-              .when(ev.isNull(), F.lit(None).cast("string"))
-              .when(F.col("_ntopics") < F.col("n_indexed") + 1, "too_few_topics")
-              .when(~F.col("_data_shape") | (F.col("_nbytes") < F.col("n_head") * 32)
-                    | F.col("_dyn_bad"), "bad_data")
-              .when(F.col("_addr_bad"), "bad_address")
-              .when(F.col("_id_bad"), "id_out_of_range"))
-    flat = flat.withColumn("reason", reason)
-    # At most one entry per event parameter, so the per-log list is small.
-    ordered = F.array_sort(F.col("_params"))
-    flat = flat.withColumn("fields", F.when(F.col("reason").isNull() & ev.isNotNull(),
-                                            F.map_from_arrays(ordered["p_name"], ordered["_text"])))
-    return flat.drop("_dyn_bad", "_addr_bad", "_id_bad", "_params", "_data_shape", "_nbytes",
-                     "n_indexed", "n_head")
+    complete = (F.col("_ntopics") > F.col("n_indexed")) & F.col("_data_shape") & (
+        F.col("_nbytes") >= F.col("n_head") * 32)
+    params = F.transform(F.transform(F.transform("places", _read_word), _find_content), _read_value)
+    # Unpacked by a generator, so that later filters on the outcome don't decode the log again.
+    outcome = F.inline(F.transform(F.array(F.when(complete, params)), _judge))
+    return typed.select(*LOG_COLUMNS, "event_name", "_ntopics", outcome)
 
 
 def decoded_events(classified: DataFrame) -> DataFrame:

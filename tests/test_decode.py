@@ -62,11 +62,11 @@ def encode(name: str, values: dict) -> tuple[str, str]:
 def test_number_text_matches_python_ints(spark):
     random.seed(7)
     values = [0, 1, 2 ** 64 - 1, 2 ** 64, 10 ** 38 - 1, 10 ** 38, 2 ** 127 - 1, 2 ** 128,
-              2 ** 255, 2 ** 256 - 1, 2 ** 256 - 2 ** 127, 2 ** 256 - 10 ** 38 - 1]
+              2 ** 255, 2 ** 256 - 1, 2 ** 256 - 2 ** 64, 2 ** 256 - 2 ** 128, 10 ** 52, 10 ** 78 // 9,
+              2 ** 256 - 2 ** 127, 2 ** 256 - 10 ** 38 - 1]
     values += [random.getrandbits(random.choice([8, 64, 65, 127, 128, 129, 256])) for _ in range(200)]
     df = spark.createDataFrame([(_word(v),) for v in values], "w string")
-    text_u = F.coalesce(abi.uint_text(F.col("w")), abi.big_number_text(F.col("w"), F.lit(False)))
-    text_s = F.coalesce(abi.int_text(F.col("w")), abi.big_number_text(F.col("w"), F.lit(True)))
+    text_u, text_s = abi.number_text(F.col("w"), F.lit(False)), abi.number_text(F.col("w"), F.lit(True))
     for row in df.select("w", text_u.alias("u"), text_s.alias("s")).collect():
         u = int(row.w, 16)
         s = u - (1 << 256) if u >= 1 << 255 else u

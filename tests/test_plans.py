@@ -29,9 +29,15 @@ def test_graph_joins_are_equi_joins(spark, sf001):
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_decoding_runs_no_row_python(spark, sf001):
+def test_decoding_runs_no_python(spark, sf001):
     plan = plan_of(decode.decode_chain_logs(read_table(spark, sf001, "chain_logs")))
-    assert "BatchEvalPython" not in plan
+    assert "EvalPython" not in plan
+
+
+def test_decoding_scans_and_shuffles_once(spark, sf001):
+    plan = plan_of(decode.decode_chain_logs(read_table(spark, sf001, "chain_logs")))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_newest_k_per_agent_limits_before_the_shuffle(spark, sf001):
