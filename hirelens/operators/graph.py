@@ -4,14 +4,15 @@ Jobs name addresses, not agents.  An edge joins a job's client address to
 every agent owned by it and its provider address to every agent owned by
 that, so shared owners multiply edges and unowned parties give none.
 
-Path queries (cycles, multi-hop supply chains) are frontier expansions: a
-DataFrame of partial paths is joined to the edge list once per hop, and
-every hop is checkpointed so lineage stays short and a lost executor only
-recomputes one hop.
+Path queries (cycles, multi-hop supply chains) grow a DataFrame of partial
+paths by one join per hop, and every hop is checkpointed so lineage stays
+short and a lost executor only recomputes one hop.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +70,10 @@ FROM agents a LEFT JOIN (
 """
 
 
-def job_parties(jobs: DataFrame) -> DataFrame:
-    """(job_id, addr) for each distinct non-NULL lower-cased party of a job."""
+def job_parties(jobs: DataFrame, *columns: str) -> DataFrame:
+    """(job_id, addr) and other job columns for each distinct non-NULL lower-cased party of a job."""
     parties = F.array_distinct(F.array(F.lower("client"), F.lower("provider")))
-    return (jobs.select("job_id", F.explode(parties).alias("addr"))
+    return (jobs.select("job_id", *columns, F.explode(parties).alias("addr"))
             .where(F.col("addr").isNotNull()))
 
 
@@ -80,9 +81,7 @@ def supply_chain(agents: DataFrame, jobs: DataFrame, ids=None, limit: int | None
     """Per root agent, the newest jobs where its owner is client or provider."""
     roots = id_filter(agents, ids, "agent_id").select(
         F.col("agent_id").alias("root_agent_id"), F.lower("owner_address").alias("addr"))
-    touched = roots.join(job_parties(jobs), "addr").select("root_agent_id", "job_id")
-    rows = touched.join(jobs.select("job_id", "client", "provider", "budget", "status",
-                                    "created_at"), "job_id")
+    rows = roots.join(job_parties(jobs, "client", "provider", "budget", "status", "created_at"), "addr").drop("addr")
     if limit is not None:
         # Every job yields at least one row, so the first ``limit`` rows of a
         # root come from its first ``limit`` jobs: cut before the agent joins.
@@ -153,80 +152,78 @@ def supply_chain_deep(agents: DataFrame, jobs: DataFrame, ids=None, depth: int =
 
     A job's hop is one more than the lowest breadth-first level among its
     party addresses, the root's owner being level 0.  So the search runs
-    over addresses: a frontier of (root, address) joined to the address
-    adjacency (addresses sharing a job, a table bounded by the job count),
-    each level checkpointed.  One join of the levels to the job parties and
-    a ``min`` per (root, job), combined map-side, give the hops.
+    over addresses, once for each owner however many agents it has.  Two
+    addresses are neighbours if they share a job.  A neighbour of one level
+    lies on that level, the one before or the one after, so a new level is
+    compared with two levels and not with all that was visited.
     """
     parties = job_parties(jobs)
-    adjacency = (parties.join(parties.withColumnRenamed("addr", "next_addr"), "job_id")
-                 .select("addr", "next_addr").distinct())
-    level0 = id_filter(agents, ids, "agent_id").select(
-        F.col("agent_id").alias("root_agent_id"), F.lower("owner_address").alias("addr")).distinct()
-    levels = [level0.withColumn("level", F.lit(0))]
-    visited = level0
-    frontier = level0
-    for level in range(1, depth):
-        reached = (frontier.join(adjacency, "addr")
-                   .select("root_agent_id", F.col("next_addr").alias("addr")).distinct()
-                   .join(visited, ["root_agent_id", "addr"], "left_anti"))
-        frontier = checkpointed(reached)
-        levels.append(frontier.withColumn("level", F.lit(level)))
-        visited = visited.unionByName(frontier)
-    all_levels = levels[0]
-    for lv in levels[1:]:
-        all_levels = all_levels.unionByName(lv)
-    hops = (all_levels.join(parties, "addr")
-            .groupBy("root_agent_id", "job_id").agg((F.min("level") + 1).alias("hop")))
-    return hops.select("root_agent_id", "job_id", F.col("hop").cast("int").alias("hop"))
+    neighbours = checkpointed(parties.join(parties.withColumnRenamed("addr", "next"), "job_id")
+                              .where(F.col("addr") != F.col("next")).select("addr", "next").distinct())
+    roots = id_filter(agents, ids, "agent_id").select(
+        F.col("agent_id").alias("root_agent_id"), F.lower("owner_address").alias("owner"))
+    levels = [roots.select("owner", F.col("owner").alias("addr")).distinct()]
+    for _ in range(1, depth):
+        seen = levels[-1] if len(levels) == 1 else levels[-1].unionByName(levels[-2])
+        levels.append(checkpointed(levels[-1].join(neighbours, "addr").select("owner", F.col("next").alias("addr"))
+                                   .distinct().join(seen, ["owner", "addr"], "left_anti")))
+    reached = reduce(DataFrame.unionByName, [df.withColumn("hop", F.lit(i + 1)) for i, df in enumerate(levels)])
+    hops = reached.join(parties, "addr").groupBy("owner", "job_id").agg(F.min("hop").alias("hop"))
+    return roots.join(hops, "owner").select("root_agent_id", "job_id", "hop")
+
+
+def closed_trails(edges: DataFrame, min_len: int = 2, max_len: int = 8) -> DataFrame:
+    """Closed directed trails of funded edges from their smallest agent: (root, length, agents, value).
+
+    Two halves of at most half the length meet in the middle: one grows
+    forwards from the smallest agent, one backwards, and they must share no
+    edge.  Edges that cannot lie on any cycle (no way in to their source or
+    out of their target) are trimmed first.  A value beyond 38 digits is null.
+    """
+    funded = edges.where(F.col("budget") > 0).select("job_id", "src", "dst", "budget")
+    funded = _trim_acyclic(funded, rounds=max_len).withColumn("edge", F.struct("job_id", "src", "dst"))
+    heads = _trails(funded, "src", "dst", (max_len + 1) // 2)
+    tails = _trails(funded, "dst", "src", max_len // 2).select(
+        "root", "last", F.col("edges").alias("tail_edges"), F.reverse("agents").alias("tail_agents"),
+        F.col("value").alias("tail_value"),
+        # A trail's first half is as long as its second, or one edge longer.
+        F.explode(F.array(F.size("edges"), F.size("edges") + 1)).alias("hops"))
+    joined = (heads.withColumn("hops", F.size("edges")).join(tails, ["root", "last", "hops"])
+              .where(~F.arrays_overlap("edges", "tail_edges"))
+              .select("root", (F.size("edges") + F.size("tail_edges")).alias("length"),
+                      F.concat("agents", F.slice("tail_agents", 2, F.size("tail_edges"))).alias("agents"),
+                      F.try_add("value", "tail_value").alias("value")))
+    loops = heads.where((F.size("edges") == 1) & (F.col("last") == F.col("root"))).select(
+        "root", F.lit(1).alias("length"), "agents", "value")
+    return joined.unionByName(loops).where(F.col("length").between(min_len, max_len)).distinct()
+
+
+def _trails(funded: DataFrame, start: str, end: str, hops: int) -> DataFrame:
+    """Trails of 1 to ``hops`` edges that lead from ``start`` to ``end`` columns and pass no agent below their first."""
+    step = funded.select(F.col(start).alias("last"), F.col(end).alias("next"), "edge", "budget")
+    trails = [step.where(F.col("next") >= F.col("last")).select(
+        F.col("last").alias("root"), F.col("next").alias("last"), F.array("edge").alias("edges"),
+        F.array("last", "next").alias("agents"), F.col("budget").alias("value"))]
+    for _ in range(1, hops):
+        trails.append(checkpointed(
+            trails[-1].join(step, "last")
+            .where((F.col("next") >= F.col("root")) & ~F.array_contains("edges", F.col("edge")))
+            .select("root", F.col("next").alias("last"), F.array_append("edges", F.col("edge")).alias("edges"),
+                    F.array_append("agents", F.col("next")).alias("agents"),
+                    F.try_add("value", "budget").alias("value"))))
+    return reduce(DataFrame.unionByName, trails)
 
 
 def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
                   limit: int | None = 100) -> DataFrame:
-    """Closed directed trails of funded edges, one row per (root, length, agents, value).
-
-    Paths are grown only from a cycle's smallest vertex (every later vertex
-    must be >= the root), which enumerates each closed trail once per
-    visit of its minimum instead of once per vertex; the other rotations
-    are rebuilt at the end.  Edges that cannot lie on any cycle (no way in
-    to their source or out of their target) are trimmed first.
+    """Closed directed trails of funded edges from each of their agents, largest value first.
 
     A value beyond 38 digits is null and ranks above all others.
     """
-    funded = (edges.where(F.col("budget") > 0)
-              .select("job_id", "src", "dst", "budget")
-              .withColumn("eid", F.struct("job_id", "src", "dst")))
-    funded = checkpointed(_trim_acyclic(funded, rounds=max_len))
-    paths = funded.where(F.col("dst") >= F.col("src")).select(
-        F.col("src").alias("root"), F.col("dst").alias("cur"),
-        F.array("eid").alias("eids"), F.array("src", "dst").alias("verts"),
-        F.col("budget").alias("value"))
-    closed = []
-    for length in range(1, max_len + 1):
-        if length >= min_len:
-            closed.append(paths.where(F.col("cur") == F.col("root"))
-                          .select("root", "verts", "value", F.lit(length).alias("length")))
-        if length == max_len:
-            break
-        step = funded.select(F.col("src").alias("cur"), F.col("dst").alias("nxt"),
-                             F.col("eid").alias("e"), F.col("budget").alias("b"))
-        paths = (paths.join(step, "cur")
-                 .where((F.col("nxt") >= F.col("root")) & ~F.array_contains("eids", F.col("e")))
-                 .select("root", F.col("nxt").alias("cur"),
-                         F.concat("eids", F.array("e")).alias("eids"),
-                         F.concat("verts", F.array("nxt")).alias("verts"),
-                         F.try_add(F.col("value"), F.col("b")).alias("value")))
-        paths = checkpointed(paths)
-    cycles = closed[0]
-    for c in closed[1:]:
-        cycles = cycles.unionByName(c)
-    cycles = cycles.distinct()
-    # Rebuild every rotation: rotation i starts at the i-th vertex of the loop.
+    # Rotation i starts at the i-th agent of the loop; the closing agent repeats the first.
     n = F.col("length")
-    loop = F.slice("verts", 1, n)  # the closing vertex repeats the first
-    rotated = cycles.select(
-        "length", "value",
-        F.explode(F.sequence(F.lit(0), n - 1)).alias("i"), loop.alias("loop"))
+    rotated = closed_trails(edges, min_len, max_len).select(
+        "length", "value", F.slice("agents", 1, n).alias("loop"), F.explode(F.sequence(F.lit(0), n - 1)).alias("i"))
     rotated = rotated.select(
         F.element_at("loop", F.col("i") + 1).alias("root"), "length",
         F.transform(F.sequence(F.lit(0), n),
@@ -239,16 +236,16 @@ def hiring_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 8,
 
 def _trim_acyclic(funded: DataFrame, rounds: int) -> DataFrame:
     """Drop edges whose source has no incoming or whose target has no outgoing edge."""
-    current = funded
+    current = checkpointed(funded)
+    left = current.count()
     for _ in range(rounds):
-        has_in = current.select(F.col("dst").alias("v")).distinct()
-        has_out = current.select(F.col("src").alias("v")).distinct()
-        trimmed = (current.join(has_in.withColumnRenamed("v", "src"), "src", "left_semi")
-                   .join(has_out.withColumnRenamed("v", "dst"), "dst", "left_semi"))
-        trimmed = checkpointed(trimmed)
-        if trimmed.count() == current.count():
-            return trimmed
-        current = trimmed
+        before = left
+        has_in = current.select(F.col("dst").alias("src")).distinct()
+        has_out = current.select(F.col("src").alias("dst")).distinct()
+        current = checkpointed(current.join(has_in, "src", "left_semi").join(has_out, "dst", "left_semi"))
+        left = current.count()
+        if left == before:
+            break
     return current
 
 

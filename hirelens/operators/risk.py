@@ -107,8 +107,8 @@ FROM (SELECT *, CAST(floor((epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epo
 def circular_hiring_alerts(cycles: DataFrame, limit: int | None = 100) -> DataFrame:
     """One alert per distinct agent set of the given cycles, keeping its best cycle.
 
-    ``cycles`` holds (root, length, agents, value) rows, every rotation
-    included, with no limit applied.
+    ``cycles`` holds (root, length, agents, value) rows.  Each cycle is needed
+    from its smallest agent only; other rotations change nothing.
     """
     distinct_ids = F.array_distinct(F.col("agents"))
     keyed = cycles.select(

@@ -142,7 +142,7 @@ def value_flow(spark: SparkSession, root: str, limit: int | None = 100) -> DataF
 
 def circular_hiring_alerts(spark: SparkSession, root: str, limit: int | None = 100) -> DataFrame:
     t = Tables(spark, root)
-    cycles = graph.hiring_cycles(graph.hire_edges(t.jobs, t.agents), limit=None)
+    cycles = graph.closed_trails(graph.hire_edges(t.jobs, t.agents))
     return risk.circular_hiring_alerts(cycles, limit).drop("cycle_agents")
 
 
@@ -159,7 +159,7 @@ def risk_scan(spark: SparkSession, root: str, as_of=risk.DEFAULT_AS_OF,
               cycle_limit: int | None = 100) -> DataFrame:
     """All three detectors at ``as_of`` in the stored alert shape."""
     t = Tables(spark, root)
-    cycles = graph.hiring_cycles(graph.hire_edges(t.jobs, t.agents), limit=None)
+    cycles = graph.closed_trails(graph.hire_edges(t.jobs, t.agents))
     return risk.risk_scan(risk.circular_hiring_alerts(cycles, cycle_limit),
                           risk.stalled_job_alerts(t.jobs, as_of),
                           risk.reputation_drop_alerts(t.feedback), as_of)

@@ -62,9 +62,17 @@ def test_cycles_match_brute_force_on_random_multigraphs(spark):
     assert _spark_cycles(spark, rows) == brute_cycles(rows)
 
 
+def test_cycles_of_a_dense_core_are_all_found(spark):
+    # Each of 6 agents hires each other one, so trails may pass an agent repeatedly.
+    rows = [(s, d, 10 * s + d, 1) for s in range(6) for d in range(6) if s != d]
+    found = graph.closed_trails(_edges(spark, rows), max_len=5)
+    expected = {c for c in brute_cycles(rows, max_len=5) if c[0] == min(c[2])}
+    assert {(r.root, r.length, tuple(r.agents), int(r.value)) for r in found.collect()} == expected
+
+
 def test_circular_alert_keeps_best_cycle_per_agent_set(spark):
     rows = [(1, 2, 10, 6 * 10 ** 17), (2, 1, 11, 6 * 10 ** 17), (2, 1, 12, 1)]
-    cycles = graph.hiring_cycles(_edges(spark, rows), limit=None)
+    cycles = graph.closed_trails(_edges(spark, rows))
     alerts = risk.circular_hiring_alerts(cycles).collect()
     assert len(alerts) == 1
     a = alerts[0]

@@ -130,7 +130,7 @@ def test_continuous_risk_scan_appends_only_unseen_keys(spark, sf0001):
     feedback = folds.merge_feedback(read_table(spark, sf0001, "feedback"),
                                     read_table(spark, sf0001, "agents"), events).drop("value_double")
     as_of = logs.agg(F.max("block_timestamp")).collect()[0][0]
-    cycles = graph.hiring_cycles(graph.hire_edges(jobs, agents), limit=None)
+    cycles = graph.closed_trails(graph.hire_edges(jobs, agents))
     candidates = risk.risk_scan(risk.circular_hiring_alerts(cycles), risk.stalled_job_alerts(jobs, as_of),
                                 risk.reputation_drop_alerts(feedback), as_of)
     expected = {r.dedup_key for r in risk.new_alerts(candidates, stored).collect()}
