@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
-APPROVED, COMPLETED, DISPUTED = 2, 2, 4
+from hirelens.functions.columns import utc_text
+from hirelens.session import checkpointed
+
+APPROVED, ACTIVE, COMPLETED, DISPUTED = 2, 1, 2, 4
+DISPUTE_STATES = (3, 4)
 AMOUNT = "decimal(38,0)"
 
 ESCROW_JOB_STATS_SQL = """
@@ -99,3 +104,134 @@ def payment_reconciliation(jobs: DataFrame, job_payments: DataFrame) -> DataFram
     for name in kinds:
         left = F.try_subtract(left, F.col(name))
     return rows.withColumn("difference", left.cast(AMOUNT)).where(F.coalesce(F.col("difference") != 0, F.lit(True)))
+
+
+AGENT_DASHBOARD_SQL = """
+WITH active AS (SELECT provider_agent_id, count(*) AS n FROM escrows JOIN quotes USING (quote_id)
+                WHERE escrows.status = 1 GROUP BY provider_agent_id)
+SELECT a.agent_id, a.role, a.bond_staked, a.bond_available, a.is_active, a.first_seen_at, a.last_heartbeat_at,
+       c.reputation_score, c.completed_jobs, c.disputed_jobs,
+       coalesce(len(list_distinct(list_transform(a.services, lambda x: x.service_id))), 0) AS service_count,
+       coalesce(n, 0) AS active_escrows
+FROM escrow_agents a JOIN (""" + COMPOSITE_REPUTATION_SQL + """) c ON c.agent_id = a.agent_id
+LEFT JOIN active ON provider_agent_id = a.agent_id
+"""
+
+
+def agent_dashboard(escrow_agents: DataFrame, reputation: DataFrame, quotes: DataFrame, escrows: DataFrame) -> DataFrame:
+    """Each agent's bond, reputation, number of services and escrows in progress."""
+    active = (escrows.where(F.col("status") == ACTIVE).join(quotes.select("quote_id", "provider_agent_id"), "quote_id")
+              .groupBy(F.col("provider_agent_id").alias("agent_id")).agg(F.count("*").alias("active_escrows")))
+    services = F.size(F.array_distinct(F.array_compact(F.col("services")["service_id"])))
+    return (escrow_agents.withColumn("service_count", F.coalesce(F.when(F.col("services").isNotNull(), services), F.lit(0)))
+            .join(reputation.select("agent_id", "reputation_score", "completed_jobs", "disputed_jobs"), "agent_id")
+            .join(active, "agent_id", "left")
+            .select("agent_id", "role", "bond_staked", "bond_available", "is_active", "first_seen_at",
+                    "last_heartbeat_at", "reputation_score", "completed_jobs", "disputed_jobs",
+                    F.col("service_count").cast("bigint").alias("service_count"),
+                    F.coalesce("active_escrows", F.lit(0)).cast("bigint").alias("active_escrows")))
+
+
+ESCROW_VALUE_CHAIN_SQL = """
+WITH RECURSIVE tree AS (
+  SELECT quote_id, quote_id AS root_quote_id, 0 AS depth, [quote_id] AS path FROM quotes
+  WHERE parent_quote_id IS NULL OR parent_quote_id NOT IN (SELECT quote_id FROM quotes)
+  UNION ALL
+  SELECT q.quote_id, t.root_quote_id, t.depth + 1, list_append(t.path, q.quote_id)
+  FROM tree t JOIN quotes q ON q.parent_quote_id = t.quote_id),
+below AS (SELECT quote_id, count(*) - 1 AS subcontracts FROM (SELECT unnest(path) AS quote_id FROM tree) GROUP BY quote_id),
+r AS (SELECT quote_id, count(*) AS escrows, sum(total_released) AS paid,
+             sum(coalesce(list_sum(list_transform(payment_streams, lambda x: x.amount)), 0)) AS metered,
+             min(opened_at) AS started_at, CASE WHEN count(*) = count(closed_at) THEN max(closed_at) END AS finished_at,
+             bool_or(status IN (3, 4)) AS disputed
+      FROM escrows GROUP BY quote_id)
+SELECT q.quote_id, root_quote_id, depth, parent_quote_id, client_agent_id, provider_agent_id, currency, subcontracts,
+       coalesce(escrows, 0) AS escrows, coalesce(paid, 0)::DECIMAL(38,0) AS paid,
+       coalesce(metered, 0)::DECIMAL(38,0) AS metered, started_at, finished_at, coalesce(disputed, false) AS disputed
+FROM quotes q JOIN tree USING (quote_id) JOIN below USING (quote_id) LEFT JOIN r USING (quote_id)
+"""
+
+
+def subcontract_trees(quotes: DataFrame) -> DataFrame:
+    """(quote_id, root_quote_id, depth, subcontracts) per quote; a null root for those on or below a parent loop.
+
+    Each round doubles the distance looked upwards, so a chain of a million
+    levels takes 20 rounds.  ``up`` is the quote that far above, null past
+    the root; ``size`` counts the quotes less than that far below, itself
+    included.
+    """
+    known = quotes.select(F.col("quote_id").alias("up"), F.lit(True).alias("known"))
+    trees = (quotes.select("quote_id", F.col("parent_quote_id").alias("up")).join(known, "up", "left")
+             .select("quote_id", F.when(F.col("known"), F.col("up")).alias("up"),
+                     F.when(F.col("known").isNull(), F.col("quote_id")).alias("root"),
+                     F.when(F.col("known").isNull(), 0).cast("bigint").alias("depth"),
+                     F.lit(1).cast("bigint").alias("size")))
+    trees, distance, rooted = checkpointed(trees), 1, None
+    # Chains have no gaps: if a round reaches no further root, only loops are left.
+    while rooted != (rooted := trees.where(F.col("root").isNotNull()).count()):
+        above = trees.select(F.col("quote_id").alias("up"), F.col("up").alias("next"), F.col("root").alias("up_root"),
+                             F.col("depth").alias("up_depth"))
+        below = (trees.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("quote_id"))
+                 .agg(F.sum("size").alias("more")))
+        trees = checkpointed(trees.join(above, "up", "left").join(below, "quote_id", "left").select(
+            "quote_id", F.col("next").alias("up"), F.coalesce("root", "up_root").alias("root"),
+            F.coalesce("depth", F.col("up_depth") + distance).alias("depth"),
+            (F.col("size") + F.coalesce("more", F.lit(0))).alias("size")))
+        distance *= 2
+    return trees.select("quote_id", F.col("root").alias("root_quote_id"), F.col("depth").cast("int").alias("depth"),
+                        (F.col("size") - 1).alias("subcontracts"))
+
+
+def escrow_value_chain(quotes: DataFrame, escrows: DataFrame, trees: DataFrame) -> DataFrame:
+    """Each quote's place in its order's tree of subcontracts, with its payments, times and disputes."""
+    zero = F.lit(0).cast(AMOUNT)
+    metered = F.aggregate(F.coalesce(F.col("payment_streams")["amount"], F.array().cast(f"array<{AMOUNT}>")), zero,
+                          lambda total, x: F.try_add(total, F.coalesce(x, zero)).cast(AMOUNT))
+    results = escrows.withColumn("metered", metered).groupBy("quote_id").agg(
+        F.count("*").alias("escrows"), F.try_sum(F.coalesce("total_released", zero)).cast(AMOUNT).alias("paid"),
+        F.try_sum("metered").cast(AMOUNT).alias("metered"), F.min("opened_at").alias("started_at"),
+        F.when(F.count("*") == F.count("closed_at"), F.max("closed_at")).alias("finished_at"),
+        F.bool_or(F.coalesce(F.col("status").isin(*DISPUTE_STATES), F.lit(False))).alias("disputed"))
+    none = F.col("escrows").isNull()
+    return (quotes.join(trees.where(F.col("root_quote_id").isNotNull()), "quote_id").join(results, "quote_id", "left")
+            .select("quote_id", "root_quote_id", "depth", "parent_quote_id", "client_agent_id", "provider_agent_id",
+                    "currency", "subcontracts", F.coalesce("escrows", F.lit(0)).cast("bigint").alias("escrows"),
+                    F.when(none, zero).otherwise(F.col("paid")).alias("paid"),
+                    F.when(none, zero).otherwise(F.col("metered")).alias("metered"), "started_at", "finished_at",
+                    F.coalesce("disputed", F.lit(False)).alias("disputed")))
+
+
+REVENUE_HISTORY_SQL = """
+WITH r AS (SELECT lower(recipient) AS earner, date_trunc('month', created_at)::DATE AS period_start,
+                  sum(amount)::DECIMAL(38,0) AS revenue, count(DISTINCT job_id) AS jobs
+           FROM (SELECT DISTINCT * FROM job_payments) WHERE kind IN ('payment_released', 'evaluator_fee') GROUP BY 1, 2),
+o AS (SELECT lower(owner_address) AS earner, min(agent_id) AS agent_id FROM agents GROUP BY 1)
+SELECT r.earner, r.period_start, o.agent_id, r.revenue, r.jobs, coalesce(p.revenue, 0)::DECIMAL(38,0) AS previous_revenue,
+       (sum(r.revenue) OVER (PARTITION BY r.earner ORDER BY r.period_start))::DECIMAL(38,0) AS lifetime_revenue
+FROM r LEFT JOIN o ON o.earner = r.earner
+LEFT JOIN r p ON p.earner = r.earner AND p.period_start = r.period_start - INTERVAL 1 MONTH
+"""
+
+
+def revenue_history(job_payments: DataFrame, agents: DataFrame, period: str = "month") -> DataFrame:
+    """Revenue per earner and UTC month or day, with the period before and all periods so far.
+
+    Replayed payments count once and refunds don't.  A total beyond 38 digits is null.
+    """
+    if period not in ("month", "day"):
+        raise ValueError("period is 'month' or 'day'")
+    day = utc_text(F.col("created_at"), "yyyy-MM-dd").cast("date")
+    start = day if period == "day" else F.trunc(day, "month")
+    totals = (job_payments.where(F.col("kind").isin("payment_released", "evaluator_fee")).distinct()
+              .groupBy(F.lower("recipient").alias("earner"), start.alias("period_start"))
+              .agg(F.try_sum(F.coalesce("amount", F.lit(0).cast(AMOUNT))).cast(AMOUNT).alias("revenue"),
+                   F.count_distinct("job_id").alias("jobs")))
+    owners = agents.groupBy(F.lower("owner_address").alias("earner")).agg(F.min("agent_id").alias("agent_id"))
+    in_time = Window.partitionBy("earner").orderBy("period_start")  # one row per period, however busy the earner
+    before = F.date_sub("period_start", 1) if period == "day" else F.add_months("period_start", -1)
+    lost = F.count_if(F.col("revenue").isNull()).over(in_time) > 0
+    return totals.join(owners, "earner", "left").select(
+        "earner", "period_start", "agent_id", "revenue", "jobs",
+        F.when(F.lag("period_start").over(in_time) == before, F.lag("revenue").over(in_time))
+        .otherwise(F.lit(0).cast(AMOUNT)).alias("previous_revenue"),
+        F.when(~lost, F.try_sum("revenue").over(in_time)).cast(AMOUNT).alias("lifetime_revenue"))

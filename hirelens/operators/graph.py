@@ -147,31 +147,136 @@ SELECT c.root_agent_id, i.agents, c.links, c.jobs FROM
 """
 
 
-def supply_chain_deep(agents: DataFrame, jobs: DataFrame, ids=None, depth: int = 3) -> DataFrame:
-    """Every job reachable from each root through shared party addresses, at its lowest hop.
+def _address_levels(owners: DataFrame, jobs: DataFrame, depth: int) -> list[DataFrame]:
+    """(owner, addr) for each distance 0 to ``depth`` from an owner's address; addresses sharing a job are neighbours.
 
-    A job's hop is one more than the lowest breadth-first level among its
-    party addresses, the root's owner being level 0.  So the search runs
-    over addresses, once for each owner however many agents it has.  Two
-    addresses are neighbours if they share a job.  A neighbour of one level
-    lies on that level, the one before or the one after, so a new level is
-    compared with two levels and not with all that was visited.
+    A neighbour of one level lies on that level, the one before or the one
+    after, so a new level is compared with two levels and not with all that
+    was visited.
     """
     parties = job_parties(jobs)
     neighbours = checkpointed(parties.join(parties.withColumnRenamed("addr", "next"), "job_id")
                               .where(F.col("addr") != F.col("next")).select("addr", "next").distinct())
-    roots = id_filter(agents, ids, "agent_id").select(
-        F.col("agent_id").alias("root_agent_id"), F.lower("owner_address").alias("owner"))
-    levels = [roots.select("owner", F.col("owner").alias("addr")).distinct()]
-    for _ in range(1, depth):
+    levels = [owners.select("owner", F.col("owner").alias("addr")).distinct()]
+    for _ in range(depth):
         seen = levels[-1] if len(levels) == 1 else levels[-1].unionByName(levels[-2])
         levels.append(checkpointed(levels[-1].join(neighbours, "addr").select("owner", F.col("next").alias("addr"))
                                    .distinct().join(seen, ["owner", "addr"], "left_anti")))
+    return levels
+
+
+def _roots(agents: DataFrame, ids) -> DataFrame:
+    return id_filter(agents, ids, "agent_id").select(
+        F.col("agent_id").alias("root_agent_id"), F.lower("owner_address").alias("owner"))
+
+
+def supply_chain_deep(agents: DataFrame, jobs: DataFrame, ids=None, depth: int = 3) -> DataFrame:
+    """Every job reachable from each root through shared party addresses, at its lowest hop.
+
+    A job's hop is one more than the lowest level among its party addresses.
+    The search runs once for each owner, however many agents it has.
+    """
+    roots = _roots(agents, ids)
+    levels = _address_levels(roots, jobs, depth - 1)
     reached = reduce(DataFrame.unionByName, [df.withColumn("hop", F.lit(i + 1)) for i, df in enumerate(levels)])
-    hops = reached.join(parties, "addr").groupBy("owner", "job_id").agg(F.min("hop").alias("hop"))
+    hops = reached.join(job_parties(jobs), "addr").groupBy("owner", "job_id").agg(F.min("hop").alias("hop"))
     return roots.join(hops, "owner").select("root_agent_id", "job_id", "hop")
 
 
+def supply_chain_summary_deep(agents: DataFrame, jobs: DataFrame, ids=None, depth: int = 3) -> DataFrame:
+    """Distinct agents, client-provider agent pairs and jobs in each root's multi-hop supply chain.
+
+    Jobs between the same two addresses are counted together before the
+    chains are followed, so the chains' single jobs are never listed.
+    """
+    roots = _roots(agents, ids)
+    levels = _address_levels(roots, jobs, depth)
+    owned = owner_index(agents).groupBy("addr").agg(F.count("*").alias("owned"))
+    pairs = jobs.groupBy(F.lower("client").alias("client"), F.lower("provider").alias("provider")).agg(
+        F.count("*").alias("jobs"))
+    for side in ("client", "provider"):
+        pairs = pairs.join(owned.select(F.col("addr").alias(side), F.col("owned").alias(f"{side}_agents")), side, "left")
+    pairs = pairs.select("client", "provider", "jobs", (F.col("jobs") * F.coalesce("client_agents", F.lit(0))
+                                                        * F.coalesce("provider_agents", F.lit(0))).alias("links"))
+    ends = pairs.withColumn("addr", F.explode(F.array_distinct(F.array("client", "provider"))))
+    hired = (reduce(DataFrame.unionByName, levels[:-1]).join(ends, "addr")
+             .select("owner", "client", "provider", "jobs", "links").distinct()
+             .groupBy("owner").agg(F.sum("links").alias("links"), F.sum("jobs").alias("jobs")))
+    met = (reduce(DataFrame.unionByName, levels).join(owned, "addr")
+           .groupBy("owner").agg(F.sum("owned").alias("agents")))
+    return roots.join(hired, "owner").join(met, "owner").select("root_agent_id", "agents", "links", "jobs")
+
+
+def _smallest_connected(links: DataFrame) -> DataFrame:
+    """(node, cluster_id): the smallest node that each node of the (a, b) links is connected to.
+
+    Every round takes the smallest label around a node, then that label's own
+    label, so the distance covered about doubles.
+    """
+    both = checkpointed(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("cluster_id"))
+    labels, total = checkpointed(labels), None
+    while total != (total := labels.agg(F.sum(F.col("cluster_id").cast("decimal(38,0)"))).first()[0]):
+        around = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
+                  .agg(F.min("cluster_id").alias("cluster_id")))
+        nearest = labels.unionByName(around).groupBy("node").agg(F.min("cluster_id").alias("via"))
+        labels = checkpointed(nearest.join(labels.withColumnRenamed("node", "via"), "via").select("node", "cluster_id"))
+    return labels
+
+
+AGENT_CLUSTERS_SQL = """
+WITH RECURSIVE funded AS (
+  SELECT j.job_id, j.budget, c.agent_id AS c, p.agent_id AS p
+  FROM jobs j JOIN agents p ON lower(p.owner_address) = lower(j.provider)
+  LEFT JOIN agents c ON lower(c.owner_address) = lower(j.client) WHERE j.budget > 0),
+linked AS (SELECT c AS a, p AS b FROM funded WHERE c IS NOT NULL UNION SELECT p, c FROM funded WHERE c IS NOT NULL),
+met AS (SELECT agent_id AS a, agent_id AS b FROM agents
+        UNION SELECT met.a, linked.b FROM met JOIN linked ON linked.a = met.b),
+cluster AS (SELECT a AS agent_id, min(b) AS cluster_id, count(*) AS cluster_agents FROM met GROUP BY a),
+inside AS (SELECT cluster_id, count(*) AS n, sum(budget) AS total
+           FROM (SELECT DISTINCT job_id, budget, cluster_id FROM funded JOIN cluster ON agent_id = p WHERE c IS NOT NULL)
+           GROUP BY cluster_id),
+outside AS (SELECT cluster_id, count(DISTINCT job_id) AS n FROM funded JOIN cluster ON agent_id = p WHERE c IS NULL
+            GROUP BY cluster_id)
+SELECT agent_id, cluster_id, cluster_agents, coalesce(inside.n, 0) AS inside_jobs,
+       coalesce(total, 0)::DECIMAL(38,0) AS inside_budget, coalesce(outside.n, 0) AS outside_jobs
+FROM cluster LEFT JOIN inside USING (cluster_id) LEFT JOIN outside USING (cluster_id)
+"""
+
+
+def agent_clusters(agents: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Agents connected by funded jobs, with each cluster's jobs among its agents and for unregistered clients.
+
+    The search runs over owners, each standing for its smallest agent.
+    Agents of one owner without such jobs stay apart.  A budget sum beyond
+    38 digits is null.
+    """
+    mine = agents.select("agent_id", F.lower("owner_address").alias("addr"))
+    owners = mine.where(F.col("addr").isNotNull()).groupBy("addr").agg(F.min("agent_id").alias("node"))
+    funded = jobs.where(F.col("budget") > 0).select(
+        "budget", F.lower("client").alias("client"), F.lower("provider").alias("provider"))
+    funded = (funded.join(owners.select(F.col("addr").alias("client"), F.col("node").alias("a")), "client", "left")
+              .join(owners.select(F.col("addr").alias("provider"), F.col("node").alias("b")), "provider"))
+    traded = funded.where(F.col("a").isNotNull())
+    clusters = _smallest_connected(traded.select("a", "b"))
+    inside = (traded.join(clusters, F.col("b") == F.col("node")).groupBy("cluster_id")
+              .agg(F.count("*").alias("inside_jobs"), F.try_sum("budget").cast("decimal(38,0)").alias("inside_budget")))
+    outside = funded.where(F.col("a").isNull()).groupBy(F.col("b").alias("node")).agg(F.count("*").alias("own"))
+    totals = (clusters.join(outside, "node", "left").groupBy("cluster_id")
+              .agg(F.coalesce(F.sum("own"), F.lit(0)).alias("outside_jobs")).join(inside, "cluster_id"))
+    sizes = (mine.join(owners, "addr").join(clusters, "node").groupBy("cluster_id")
+             .agg(F.count_distinct("agent_id").alias("cluster_agents")))
+    rows = (mine.join(owners, "addr", "left").join(clusters, "node", "left").join(outside, "node", "left")
+            .join(totals.join(sizes, "cluster_id"), "cluster_id", "left"))
+    alone = F.col("cluster_id").isNull()
+    return rows.select(
+        "agent_id", F.coalesce("cluster_id", "agent_id").alias("cluster_id"),
+        F.coalesce("cluster_agents", F.lit(1)).cast("bigint").alias("cluster_agents"),
+        F.coalesce("inside_jobs", F.lit(0)).cast("bigint").alias("inside_jobs"),
+        F.when(alone, F.lit(0).cast("decimal(38,0)")).otherwise(F.col("inside_budget")).alias("inside_budget"),
+        F.when(alone, F.coalesce("own", F.lit(0))).otherwise(F.col("outside_jobs")).cast("bigint").alias("outside_jobs"))
+
+
 def closed_trails(edges: DataFrame, min_len: int = 2, max_len: int = 8) -> DataFrame:
     """Closed directed trails of funded edges from their smallest agent: (root, length, agents, value).
 

@@ -7,11 +7,12 @@ arrays are built by map-side-combinable ``collect_list`` aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.columns import score
 from hirelens.functions.ranking import top_ranked
-from hirelens.operators.reputation import id_filter
+from hirelens.operators.reputation import AGENT_PROFILES_SQL, id_filter
 
 JOB_COLUMNS = ["job_id", "client", "provider", "evaluator", "hook", "budget", "expired_at",
                "status", "created_at", "updated_at"]
@@ -81,38 +82,68 @@ FROM jobs ORDER BY created_at DESC, job_id DESC LIMIT 20
 """
 
 
-def paginate_jobs(jobs: DataFrame, status=None, client=None, provider=None, first: int = 20,
-                  after: str | None = None) -> DataFrame:
-    """One keyset page: rows strictly after the cursor in newest-first order.
+def _page(rows: DataFrame, order: dict[str, bool], first: int, after: str | None, columns: list[str]) -> DataFrame:
+    """One page of rows strictly after a cursor, with cursors, page flags and the total.
 
-    A cursor is '<created_at epoch microseconds>:<job_id>'.  The page is a
-    distributed top-(first+1), so only the page and one look-ahead row are
-    ever ordered; the counts are plain aggregates.
+    ``order`` names the columns that order the rows, true for descending; together they are unique.  A cursor
+    joins a row's values in them by colons, times as microseconds.  The page is a distributed
+    top-(first+1): the look-ahead row tells whether more follow.
     """
-    chosen = _job_filters(jobs, status, client, provider).withColumn(
-        "_us", F.unix_micros(F.col("created_at")))
+    types = dict(rows.dtypes)
+    keys = [(F.unix_micros(name) if types[name] == "timestamp" else F.col(name)).cast("string") for name in order]
+    past = F.lit(True)
     if after is not None:
-        us_text, job_text = after.split(":", 1)
-        cur_us, cur_job = int(us_text), int(job_text)
-        past = ((F.col("_us") < F.lit(cur_us))
-                | ((F.col("_us") == F.lit(cur_us)) & (F.col("job_id") < F.lit(cur_job))))
-        before_count = chosen.where(~past).agg(F.count(F.lit(1)).alias("_before"))
-        chosen_after = chosen.where(past)
-    else:
-        before_count = chosen.limit(0).agg(F.count(F.lit(1)).alias("_before"))
-        chosen_after = chosen
-    total = chosen.agg(F.count(F.lit(1)).alias("total_count"))
-    order = [F.col("_us").desc(), F.col("job_id").desc()]
-    page = top_ranked(chosen_after, order, int(first) + 1, "_pos")
-    more = page.agg(F.max("_pos").alias("_n"))
-    # Three single-row aggregates joined to at most first+1 rows.
-    out = page.crossJoin(total).crossJoin(before_count).crossJoin(more)
-    out = out.where(F.col("_pos") <= int(first))
-    return out.select(
-        F.concat(F.col("_us").cast("string"), F.lit(":"), F.col("job_id").cast("string")).alias("cursor"),
-        (F.col("_n") > int(first)).alias("has_next"),
-        (F.lit(after is not None) & (F.col("_before") > 0)).alias("has_previous"),
-        "total_count", *JOB_COLUMNS)
+        past = F.lit(False)
+        for (name, descending), value in reversed(list(zip(order.items(), after.split(":")))):
+            bound = F.timestamp_micros(F.lit(int(value))) if types[name] == "timestamp" else F.lit(value).cast(types[name])
+            beyond = F.col(name) < bound if descending else F.col(name) > bound
+            past = beyond | ((F.col(name) == bound) & past)
+    counts = rows.agg(F.count("*").alias("total_count"), F.count_if(~past).alias("_before"))
+    page = top_ranked(rows.where(past), [F.desc(name) if down else F.asc(name) for name, down in order.items()],
+                      int(first) + 1, "_place")
+    page = page.withColumn("has_next", F.max("_place").over(Window.partitionBy()) > int(first))  # first + 1 rows
+    return page.where(F.col("_place") <= int(first)).crossJoin(counts).select(  # the counts are one row
+        F.concat_ws(":", *keys).alias("cursor"), "has_next",
+        (F.col("_before") > 0).alias("has_previous"), "total_count", *columns)
+
+
+def paginate_jobs(jobs: DataFrame, status=None, client=None, provider=None, first: int = 20,
+                  after: str | None = None) -> DataFrame:
+    """One page of the jobs passing optional filters, newest first."""
+    return _page(_job_filters(jobs, status, client, provider), {"created_at": True, "job_id": True}, first, after,
+                 JOB_COLUMNS)
+
+
+PAGINATE_AGENTS_SQL = """
+SELECT feedback_count || ':' || agent_id AS cursor, count(*) OVER () > 20 AS has_next,
+       false AS has_previous, count(*) OVER () AS total_count, agent_id, owner_address, feedback_count, avg_value
+FROM (""" + AGENT_PROFILES_SQL + """) ORDER BY feedback_count DESC, agent_id LIMIT 20
+"""
+
+
+def paginate_agents(rated: DataFrame, first: int = 20, after: str | None = None) -> DataFrame:
+    """One page of agents with their feedback counts and means, most-rated first."""
+    return _page(rated, {"feedback_count": True, "agent_id": False}, first, after,
+                 ["agent_id", "owner_address", "feedback_count", "avg_value"])
+
+
+PAGINATE_FEEDBACK_SQL = """
+SELECT concat_ws(':', epoch_us(created_at), block_number, agent_id, client_address, feedback_index) AS cursor,
+       count(*) OVER () > 20 AS has_next, false AS has_previous, count(*) OVER () AS total_count, agent_id,
+       client_address, feedback_index, value::DOUBLE / power(10, value_decimals) AS score, tag1, tag2, is_revoked,
+       created_at
+FROM feedback ORDER BY created_at DESC, block_number DESC, agent_id, client_address, feedback_index LIMIT 20
+"""
+
+
+def paginate_feedback(feedback: DataFrame, agent_id: int | None = None, first: int = 20,
+                      after: str | None = None) -> DataFrame:
+    """One page of feedback, revoked entries included, newest first, of one agent or all."""
+    rows = feedback if agent_id is None else feedback.where(F.col("agent_id") == int(agent_id))
+    order = {"created_at": True, "block_number": True, "agent_id": False, "client_address": False,
+             "feedback_index": False}
+    return _page(rows.withColumn("score", score()), order, first, after,
+                 ["agent_id", "client_address", "feedback_index", "score", "tag1", "tag2", "is_revoked", "created_at"])
 
 
 def _lowest_owner(agents: DataFrame, alias: str) -> DataFrame:
@@ -125,14 +156,14 @@ def job_details(jobs: DataFrame, agents: DataFrame, job_submissions: DataFrame,
                 job_settlements: DataFrame, job_payments: DataFrame, ids=None) -> DataFrame:
     """Each job with its party agents, submissions, last settlement and payments."""
     chosen = id_filter(jobs, ids, "job_id").select(*JOB_COLUMNS)
-    subs = (job_submissions.distinct()
+    subs = (id_filter(job_submissions, ids, "job_id").distinct()
             .groupBy("job_id")
             .agg(F.array_sort(F.collect_list(F.struct(
                 F.col("submitted_at").alias("submitted_at_"), F.col("deliverable").alias("deliverable_"))))
                  .alias("_subs")))
     subs = subs.select("job_id", F.transform("_subs", lambda s: F.struct(
         s["deliverable_"].alias("deliverable"), s["submitted_at_"].alias("submitted_at"))).alias("submissions"))
-    last = (job_settlements.distinct()
+    last = (id_filter(job_settlements, ids, "job_id").distinct()
             .groupBy("job_id")
             .agg(F.min(F.struct((-F.col("block_number")).alias("nb"),
                                 (-F.unix_micros("created_at")).alias("nc"),
@@ -141,7 +172,7 @@ def job_details(jobs: DataFrame, agents: DataFrame, job_submissions: DataFrame,
                  .alias("_best"))
             .select("job_id", F.col("_best.s").alias("last_settlement")))
     # Greatest (block_number, created_at), then smallest tx_hash and kind: one min aggregate.
-    pays = (job_payments.distinct()
+    pays = (id_filter(job_payments, ids, "job_id").distinct()
             .groupBy("job_id")
             .agg(F.array_sort(F.collect_list(F.struct("block_number", "kind", "recipient", "amount")))
                  .alias("_pays")))
@@ -165,7 +196,7 @@ def job_details(jobs: DataFrame, agents: DataFrame, job_submissions: DataFrame,
 def agent_activity(agents: DataFrame, validations: DataFrame, jobs: DataFrame, ids=None) -> DataFrame:
     """Each agent with its validation requests and the jobs its owner is party to."""
     chosen = id_filter(agents, ids, "agent_id").select("agent_id", "owner_address")
-    vals = (validations.groupBy("agent_id")
+    vals = (id_filter(validations, ids, "agent_id").groupBy("agent_id")
             .agg(F.array_sort(F.collect_list(F.struct(
                 "requested_at", "request_hash", "validator_address", "response", "responded_at")))
                  .alias("_v")))
@@ -173,9 +204,14 @@ def agent_activity(agents: DataFrame, validations: DataFrame, jobs: DataFrame, i
         v["request_hash"].alias("request_hash"), v["validator_address"].alias("validator_address"),
         v["response"].alias("response"), v["requested_at"].alias("requested_at"),
         v["responded_at"].alias("responded_at"))).alias("validations"))
-    as_client = (jobs.groupBy(F.col("client").alias("owner_address"))
+    hired, hiring = jobs, jobs
+    if ids is not None:  # a busy owner's list of jobs is built only if wanted
+        owners = chosen.select("owner_address").distinct()
+        hiring = jobs.join(owners, F.col("client") == F.col("owner_address"), "left_semi")
+        hired = jobs.join(owners, F.col("provider") == F.col("owner_address"), "left_semi")
+    as_client = (hiring.groupBy(F.col("client").alias("owner_address"))
                  .agg(F.array_sort(F.collect_set("job_id")).alias("jobs_as_client")))
-    as_provider = (jobs.where(F.col("provider").isNotNull())
+    as_provider = (hired.where(F.col("provider").isNotNull())
                    .groupBy(F.col("provider").alias("owner_address"))
                    .agg(F.array_sort(F.collect_set("job_id")).alias("jobs_as_provider")))
     out = (chosen.join(vals, "agent_id", "left").join(as_client, "owner_address", "left")

@@ -132,10 +132,9 @@ SELECT * FROM (
 """
 
 
-def filter_agents(agents: DataFrame, feedback: DataFrame, tags: Iterable[str] | None = None,
-                  min_avg: float | None = None, min_count: int | None = None,
-                  first: int | None = 20) -> DataFrame:
-    """Agents passing optional tag / mean / count filters, most-rated first."""
+def matching_agents(agents: DataFrame, feedback: DataFrame, tags: Iterable[str] | None = None,
+                    min_avg: float | None = None, min_count: int | None = None) -> DataFrame:
+    """Agents passing optional tag / mean / count filters, with their feedback count and mean."""
     cands = with_reputation(agents.select("agent_id", "owner_address"), feedback)
     if tags is not None:
         tag_list = list(tags)
@@ -145,8 +144,15 @@ def filter_agents(agents: DataFrame, feedback: DataFrame, tags: Iterable[str] |
         cands = cands.where(F.col("avg_value") >= F.lit(float(min_avg)))
     if min_count is not None:
         cands = cands.where(F.col("feedback_count") >= F.lit(int(min_count)))
+    return cands
+
+
+def filter_agents(agents: DataFrame, feedback: DataFrame, tags: Iterable[str] | None = None,
+                  min_avg: float | None = None, min_count: int | None = None,
+                  first: int | None = 20) -> DataFrame:
+    """The agents of ``matching_agents``, most-rated first."""
     order = [F.col("feedback_count").desc(), F.col("agent_id").asc()]
-    return top_ranked(cands, order, first).select(
+    return top_ranked(matching_agents(agents, feedback, tags, min_avg, min_count), order, first).select(
         "rank", "agent_id", "owner_address", "feedback_count", "avg_value")
 
 

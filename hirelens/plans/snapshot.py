@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators import checks, escrow, graph, lookups, metrics, reputation, risk
-from hirelens.session import path_exists, scratch_path
+from hirelens.operators import checks, escrow, graph, lookups, metrics, reputation, risk, services
+from hirelens.session import checkpointed, path_exists, scratch_path
 from hirelens.sources.tables import Tables, store_table, table_path
 
 
@@ -118,6 +118,16 @@ def supply_chain_deep(spark: SparkSession, root: str, ids=None, depth: int = 3)
     return graph.supply_chain_deep(t.agents, t.jobs, ids, depth)
 
 
+def supply_chain_summary_deep(spark: SparkSession, root: str, ids=None, depth: int = 3) -> DataFrame:
+    t = Tables(spark, root)
+    return graph.supply_chain_summary_deep(t.agents, t.jobs, ids, depth)
+
+
+def agent_clusters(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return graph.agent_clusters(t.agents, t.jobs)
+
+
 def hiring_cycles(spark: SparkSession, root: str, limit: int | None = 100) -> DataFrame:
     t = Tables(spark, root)
     return graph.hiring_cycles(graph.hire_edges(t.jobs, t.agents), limit=limit)
@@ -215,6 +225,26 @@ def paginate_jobs(spark: SparkSession, root: str, status=None, client=None, prov
     return lookups.paginate_jobs(Tables(spark, root).jobs, status, client, provider, first, after)
 
 
+def paginate_agents(spark: SparkSession, root: str, tags=None, min_avg=None, min_count=None,
+                    first: int = 20, after: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return lookups.paginate_agents(reputation.matching_agents(t.agents, t.feedback, tags, min_avg, min_count),
+                                   first, after)
+
+
+def paginate_feedback(spark: SparkSession, root: str, agent_id: int | None = None, first: int = 20,
+                      after: str | None = None) -> DataFrame:
+    return lookups.paginate_feedback(Tables(spark, root).feedback, agent_id, first, after)
+
+
+def registered_services(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the services of agents' on-chain files, and the unreadable files beside them; return the services."""
+    out = out or scratch_path(spark, "services")
+    files = checkpointed(services.registration_files(Tables(spark, root).agents))
+    store_table(services.unreadable_files(files), table_path(out, "unreadable_files"))
+    return store_table(services.registered_services(files), table_path(out, "registered_services"))
+
+
 def job_details(spark: SparkSession, root: str, ids=None) -> DataFrame:
     t = Tables(spark, root)
     return lookups.job_details(t.jobs, t.agents, t.job_submissions, t.job_settlements,
@@ -294,3 +324,22 @@ def composite_reputation(spark: SparkSession, root: str, as_of: str = "2026-07-0
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return escrow.payment_reconciliation(t.jobs, t.job_payments)
+
+
+def agent_dashboard(spark: SparkSession, root: str, as_of: str = "2026-07-01T00:00:00Z") -> DataFrame:
+    return escrow.agent_dashboard(*_escrow_tables(spark, root, "escrow_agents"), composite_reputation(spark, root, as_of),
+                                  *_escrow_tables(spark, root, "quotes", "escrows"))
+
+
+def escrow_value_chain(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store every order's subcontracts, and the quotes of parent loops beside them; return the subcontracts."""
+    out = out or scratch_path(spark, "value-chain")
+    quotes, escrows = _escrow_tables(spark, root, "quotes", "escrows")
+    trees = escrow.subcontract_trees(quotes)
+    store_table(trees.where(F.col("root_quote_id").isNull()).select("quote_id"), table_path(out, "looped_quotes"))
+    return store_table(escrow.escrow_value_chain(quotes, escrows, trees), table_path(out, "escrow_value_chain"))
+
+
+def revenue_history(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
+    t = Tables(spark, root)
+    return escrow.revenue_history(t.job_payments, t.agents, period)

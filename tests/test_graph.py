@@ -110,7 +110,7 @@ def brute_deep(agents, jobs, depth):
 def test_deep_supply_chain_matches_hop_by_hop_search(spark):
     # Addresses are made up for the test.
     a, b, c, d, e, f = ("0x" + ch * 40 for ch in "abcdef")
-    agents = [(1, a), (2, b), (3, f)]
+    agents = [(1, a), (2, b), (3, f), (4, b)]
     jobs = [(10, a, b), (11, b, c), (12, c, None), (13, c, d), (14, d, e), (15, e, a), (16, f, f)]
     agents_df = spark.createDataFrame(agents, "agent_id bigint, owner_address string")
     jobs_df = spark.createDataFrame([(j, cl, pr, T0) for j, cl, pr in jobs],
@@ -119,3 +119,23 @@ def test_deep_supply_chain_matches_hop_by_hop_search(spark):
         got = {(r.root_agent_id, r.job_id): r.hop
                for r in graph.supply_chain_deep(agents_df, jobs_df, depth=depth).collect()}
         assert got == brute_deep(agents, jobs, depth), depth
+        sums = {r.root_agent_id: (r.agents, r.links, r.jobs)
+                for r in graph.supply_chain_summary_deep(agents_df, jobs_df, depth=depth).collect()}
+        owned = {owner: [i for i, o in agents if o == owner] for j, c, p in jobs for owner in (c, p)}
+        for root, _ in agents:
+            mine = [(cl, pr) for j, cl, pr in jobs if (root, j) in got]
+            met = {root, *(i for pair in mine for addr in pair for i in owned[addr])}
+            links = sum(len(owned[cl]) * len(owned[pr]) for cl, pr in mine)
+            assert sums[root] == (len(met), links, len(mine)), (depth, root)
+
+
+def test_clusters_of_a_long_chain_and_of_shared_owners(spark):
+    # Addresses are made up for the test.  Agents 50 and 51 share an owner without funded jobs among agents.
+    agents = [(i, f"0xA{i}") for i in range(1, 40)] + [(50, "0xB"), (51, "0xb")]
+    jobs = [(i, f"0xa{i}", f"0xa{i + 1}", Decimal(2)) for i in range(1, 39)]
+    jobs += [(90, None, "0xB", Decimal(1)), (91, "0xB", "0xA1", Decimal(0)), (92, "0xnobody", "0xa7", Decimal(1))]
+    rows = graph.agent_clusters(spark.createDataFrame(agents, "agent_id bigint, owner_address string"),
+                                spark.createDataFrame(jobs, "job_id bigint, client string, provider string, "
+                                                            "budget decimal(38,0)")).collect()
+    assert {tuple(r) for r in rows} == {(i, 1, 39, 38, Decimal(76), 1) for i in range(1, 40)} | {
+        (50, 50, 1, 0, Decimal(0), 1), (51, 51, 1, 0, Decimal(0), 1)}

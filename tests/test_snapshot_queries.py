@@ -35,6 +35,12 @@ CASES = [
     ("job_lookup", snapshot.job_lookup, lookups.JOB_LOOKUP_SQL),
     ("jobs_by_budget", snapshot.jobs_by_budget, lookups.JOBS_BY_BUDGET_SQL),
     ("paginate_jobs", snapshot.paginate_jobs, lookups.PAGINATE_JOBS_SQL),
+    ("paginate_agents", snapshot.paginate_agents, lookups.PAGINATE_AGENTS_SQL),
+    ("paginate_feedback", snapshot.paginate_feedback, lookups.PAGINATE_FEEDBACK_SQL),
+    ("agent_clusters", snapshot.agent_clusters, graph.AGENT_CLUSTERS_SQL),
+    ("agent_dashboard", snapshot.agent_dashboard, escrow.AGENT_DASHBOARD_SQL),
+    ("escrow_value_chain", snapshot.escrow_value_chain, escrow.ESCROW_VALUE_CHAIN_SQL),
+    ("revenue_history", snapshot.revenue_history, escrow.REVENUE_HISTORY_SQL),
     ("alert_details", snapshot.alert_details, lookups.ALERT_DETAILS_SQL),
     ("filter_alerts", snapshot.filter_alerts, lookups.FILTER_ALERTS_SQL),
     ("circular_hiring_report", snapshot.circular_hiring_report, lookups.CIRCULAR_HIRING_REPORT_SQL),
