@@ -9,7 +9,8 @@ It only saves work: the join decides.
 
 Edge cases: words are compared in lower case without outer punctuation.  Null and empty texts have no seeds.
 An item with fewer words than the shortest mask is not searched for: so few words recur by chance.  An item
-shorter than the stretch must agree over its whole length.  Rows that share an id share its findings.
+shorter than the stretch must agree over its whole length.  Findings name documents by id, but rows are
+dropped by their text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.llm.copies import text_digest
 from hirelens.session import checkpointed
 
 # Six words of each window count (1), the others are ignored (0).
@@ -93,10 +95,10 @@ def _bitmap(found: DataFrame) -> np.ndarray:
 
 
 def _passages(documents: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
-    """The parts of documents around seeds that pass the bitmap: hashed words, and the seeds with their places."""
+    """The parts of (name, text) around seeds that pass the bitmap: hashed words, and the seeds with their places."""
     shared = documents.sparkSession.sparkContext.broadcast(bitmap)
 
-    def passages(ids: list, texts: list[np.ndarray]) -> Iterator[tuple]:
+    def passages(names: list, texts: list[np.ndarray]) -> Iterator[tuple]:
         bits = shared.value
         words = np.concatenate(texts)
         ends = np.cumsum([len(x) for x in texts])
@@ -115,26 +117,26 @@ def _passages(documents: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame
             number = owner[group[0]]
             start = max(at[group[0]] - reach, ends[number] - len(texts[number]))
             stop = min(at[group[-1]] + 2 * reach, ends[number])
-            yield (ids[number], words[start:stop].view(np.int64),
+            yield (names[number], words[start:stop].view(np.int64),
                    [{"at": int(a - start), "seed": int(s)} for a, s in zip(at[group], seed[group], strict=True)])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            ids, texts, size = [], [], 0
-            for number, (doc_id, text) in enumerate(zip(*batch.columns, strict=True), 1):
-                ids.append(doc_id.as_py())
+            names, texts, size = [], [], 0
+            for number, (name, text) in enumerate(zip(*batch.columns, strict=True), 1):
+                names.append(name.as_py())
                 texts.append(hashes.of(text.as_py()))
                 size += len(texts[-1])
                 if size >= WORDS_AT_ONCE or number == batch.num_rows:
-                    if found := list(passages(ids, texts)):
+                    if found := list(passages(names, texts)):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(x, kind) for x, kind in zip(zip(*found, strict=True), kinds, strict=True)],
-                            ["doc_id", "words", "hits"])
-                    ids, texts, size = [], [], 0
+                            ["name", "words", "hits"])
+                    names, texts, size = [], [], 0
 
-    kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.struct([("at", pa.int32()), ("seed", pa.int64())])))
-    return documents.mapInArrow(search, "doc_id long, words array<long>, hits array<struct<at: int, seed: long>>")
+    kinds = (pa.string(), pa.list_(pa.int64()), pa.list_(pa.struct([("at", pa.int32()), ("seed", pa.int64())])))
+    return documents.mapInArrow(search, "name string, words array<long>, hits array<struct<at: int, seed: long>>")
 
 
 def agreement(document: np.ndarray, item: np.ndarray, shift: int, stretch: int) -> tuple[int, int, int]:
@@ -150,19 +152,18 @@ def agreement(document: np.ndarray, item: np.ndarray, shift: int, stretch: int)
     return best, length, int(sums[-1])
 
 
-def contaminated_documents(documents: DataFrame, benchmark: DataFrame, stretch: int = 12,
-                           min_agreement: float = 0.8) -> DataFrame:
-    """(doc_id, item_id, agreeing_words, item_words) for each document of (doc_id, text) with part of an item."""
+def _findings(documents: DataFrame, benchmark: DataFrame, stretch: int, min_agreement: float) -> DataFrame:
+    """(name, item_id, agreeing_words, item_words) for each name in (name, text) whose text has part of an item."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     found = checkpointed(benchmark_seeds(items))
     longest = items.select(F.max(F.size(F.split("text", r"\s+")))).first()[0] or 0
     passages = checkpointed(
-        _passages(documents.select(F.col("doc_id").cast("long"), "text"), _bitmap(found), longest)
+        _passages(documents, _bitmap(found), longest)
         .withColumn("passage", F.monotonically_increasing_id()))
     hits = (passages.select("passage", F.explode("hits").alias("hit")).select("passage", "hit.*")
             .join(found.select("item_id", F.col("at").alias("item_at"), "seed"), "seed")
             .select("passage", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-    sides = hits.join(passages.select("passage", "doc_id", "words"), "passage").join(items, "item_id")
+    sides = hits.join(passages.select("passage", "name", "words"), "passage").join(items, "item_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -173,20 +174,31 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, stretch:
                 best, length, total = agreement(np.array(row["words"], np.int64).view(np.uint64), item, row["shift"],
                                                 stretch)
                 if best >= math.ceil(min_agreement * length - 1e-9):
-                    kept.append((row["doc_id"], row["item_id"], total, len(item)))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], pa.int64()) for i in range(4)],
-                                             ["doc_id", "item_id", "agreeing_words", "item_words"])
+                    kept.append((row["name"], row["item_id"], total, len(item)))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], kind)
+                                              for i, kind in enumerate([pa.string()] + [pa.int64()] * 3)],
+                                             ["name", "item_id", "agreeing_words", "item_words"])
+
+    return (sides.select("name", "item_id", "words", "text", "shift")
+            .mapInArrow(compare, "name string, item_id long, agreeing_words long, item_words long")
+            .groupBy("name", "item_id", "item_words").agg(F.max("agreeing_words").alias("agreeing_words"))
+            .select("name", "item_id", "agreeing_words", "item_words"))
 
-    return (sides.select("doc_id", "item_id", "words", "text", "shift")
-            .mapInArrow(compare, "doc_id long, item_id long, agreeing_words long, item_words long")
-            .groupBy("doc_id", "item_id", "item_words").agg(F.max("agreeing_words").alias("agreeing_words"))
-            .select("doc_id", "item_id", "agreeing_words", "item_words"))
+
+def contaminated_documents(documents: DataFrame, benchmark: DataFrame, stretch: int = 12,
+                           min_agreement: float = 0.8) -> DataFrame:
+    """(doc_id, item_id, agreeing_words, item_words) for each document of (doc_id, text) with part of an item."""
+    named = documents.select(F.col("doc_id").cast("long").cast("string").alias("name"), "text")
+    return _findings(named, benchmark, stretch, min_agreement).select(
+        F.col("name").cast("long").alias("doc_id"), "item_id", "agreeing_words", "item_words")
 
 
-def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without the contaminated ones.  A row without an id stays: no finding can name it."""
-    found = contaminated_documents(documents, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return documents.join(found, documents["doc_id"] == found["found_id"], "left_anti")
+def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, stretch: int = 12,
+                               min_agreement: float = 0.8) -> DataFrame:
+    """``documents`` without the contaminated ones, which are named by their texts: ids can repeat or be null."""
+    named = documents.select(text_digest(F.col("text")).alias("name"), "text")
+    found = _findings(named, benchmark, stretch, min_agreement).select("name").distinct()
+    return documents.join(found, text_digest(documents["text"]) == found["name"], "left_anti")
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ block with a bitmap of those that other blocks sent too.  Only the texts of such
 shuffled and compared byte for byte.
 
 Edge cases: a null text counts as empty, and empty texts equal each other.  A null id never stays
-if an equal text has an id.  Rows that repeat both id and text share one verdict.  Many copies of
-one text cost one fingerprint a block, and are counted before they are shuffled.
+if an equal text has an id.  Of rows that repeat both id and text, one stays at most.  Many copies
+of one text cost one fingerprint a block, and are counted before they are shuffled.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.llm.copies import drop_copies
 from hirelens.session import checkpointed
 
 FINGERPRINT_BITS = 60
@@ -124,31 +125,38 @@ def suspects(digests: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
-    """Per row of (doc_id, text): the id that stays, how many rows share the text, and its SHA-256."""
+    """Per row of (doc_id, text): the id that stays, how many rows share the text, and its SHA-256.
+
+    Exactly one row of each group is ``kept``, even if several have the id that stays.
+    """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                              F.coalesce("text", F.lit("")).alias("text"))
     digest = F.sha2("text", 256)
     digests = checkpointed(texts.select(
         "doc_id", digest.alias("text_sha256"),
         F.conv(F.substring(digest, 1, FINGERPRINT_BITS // 4), 16, 10).cast("long").alias("fingerprint"),
-        F.shiftright(F.monotonically_increasing_id(), BLOCK_ROWS_BITS).alias("block")))
-    again = suspects(digests).distinct().withColumnRenamed("doc_id", "suspect")
-    groups = (texts.join(again, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
-              .groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1")
-              .select(digest.alias("text_sha256"), "keep_id", "group_size"))
-    return (digests.join(groups, "text_sha256", "left")
-            .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    F.coalesce("keep_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256"))
+        F.monotonically_increasing_id().alias("row"))
+        .withColumn("block", F.shiftright("row", BLOCK_ROWS_BITS)))
+    again = suspects(digests.drop("row")).distinct().withColumnRenamed("doc_id", "suspect")
+    groups = checkpointed(
+        texts.join(again, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
+        .groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .where("group_size > 1")
+        .select(digest.alias("text_sha256"), "keep_id", "group_size"))
+    keepers = (digests.join(groups, "text_sha256").where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+               .groupBy("text_sha256", "keep_id", "group_size").agg(F.min("row").alias("keep_row")))
+    return (digests.join(keepers, "text_sha256", "left")
+            .select("doc_id", F.when(F.col("keep_row").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+                    .alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+                    F.coalesce(F.col("keep_row") == F.col("row"), F.lit(True)).alias("kept"), "text_sha256"))
 
 
 def without_exact_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row left of each group of equal texts: that with the largest id."""
-    dropped = exact_duplicates(documents).where("not kept").select(F.col("doc_id").alias("dropped_id"),
-                                                                   F.col("text_sha256").alias("dropped_text"))
-    same_text = F.sha2(F.coalesce(documents["text"], F.lit("")), 256) == dropped["dropped_text"]
-    return documents.join(dropped, documents["doc_id"].eqNullSafe(dropped["dropped_id"]) & same_text, "left_anti")
+    """``documents`` with one row left of each group of equal texts: one with the largest id."""
+    copies = (exact_duplicates(documents).where("not kept")
+              .select("doc_id", "text_sha256", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("one_stays"))
+              .distinct())
+    return drop_copies(documents, copies)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

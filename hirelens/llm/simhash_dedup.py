@@ -11,7 +11,7 @@ joined apart from each other.  A subtree that grew too large is dealt out again
 
 Edge cases: a null or empty text and one of white space only has the fingerprint zero and is linked like
 any other.  A text with fewer words than a shingle is one shingle.  Equal fingerprints are joined once,
-however many rows share them.
+however many rows share them.  A row without an id stays only if no linked row has one.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.components import smallest_reachable
+from hirelens.llm.copies import drop_copies, text_digest
 from hirelens.session import checkpointed
 
 HASH_SEED = 42
@@ -54,14 +55,15 @@ def simhash(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fingerprint) of every row of (doc_id, text)."""
+    """(doc_id, text_sha256, fingerprint) of every row of (doc_id, text)."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array([simhash(text.as_py(), shingle_words) for text in batch.column(1)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), values], ["doc_id", "fingerprint"])
+            values = pa.array([simhash(text.as_py(), shingle_words) for text in batch.column(2)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], values], ["doc_id", "text_sha256", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return documents.select(F.col("doc_id").cast("long"), text_digest(F.col("text")), "text").mapInArrow(
+        compute, "doc_id long, text_sha256 string, fingerprint long")
 
 
 def _paths(distinct: DataFrame, max_bits: int) -> DataFrame:
@@ -190,13 +192,18 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(_join_nodes(max_bits), "node long, root long"))
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Per row of (doc_id, text): its fingerprint and the smallest id that links of fingerprints lead to."""
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of all rows, and (fingerprint, first_id, root): linked fingerprints share a root."""
     rows = checkpointed(fingerprints(documents, shingle_words))
     distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = smallest_reachable(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    return rows, distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """Per row of (doc_id, text): its fingerprint and the smallest id that links of fingerprints lead to."""
+    rows, rooted = _grouped(documents, shingle_words, max_bits)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return rows.join(named, "fingerprint").select(
@@ -204,10 +211,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def without_near_copies(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``documents`` with one row left of each group of near-duplicates: that with the smallest id."""
-    dropped = (near_duplicates(documents, shingle_words, max_bits).where("doc_id <> component_id")
-               .select(F.col("doc_id").alias("dropped_id")))
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``documents`` with one row left of each group of near-duplicates: one with the smallest id."""
+    rows, rooted = _grouped(documents, shingle_words, max_bits)
+    texts = rows.groupBy("fingerprint", "doc_id", "text_sha256").agg(F.count("*").alias("rows"))
+    texts = checkpointed(texts.join(rooted.select("fingerprint", "root"), "fingerprint").select(
+        "root", F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_sha256").alias("text"), "rows"))
+    kept = (texts.groupBy("root").agg(F.min("text").alias("kept"), F.sum("rows").alias("group_size"))
+            .where("group_size > 1").drop("group_size"))
+    stays = F.col("text") == F.col("kept")
+    copies = texts.join(kept, "root").where(~stays | (F.col("rows") > 1)).select(
+        "text.doc_id", "text.text_sha256", stays.alias("one_stays"))
+    return drop_copies(documents, copies)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,3 +42,10 @@ def test_odd_rows_and_columns(spark):
     assert kept.columns == rows.columns and kept.count() == rows.count() - 3
     assert without_benchmark_passages(rows, items.limit(0)).count() == rows.count()
     assert without_benchmark_passages(rows.limit(0), items).count() == 0
+
+
+def test_leaks_are_dropped_by_text(spark):
+    item = words(1, 20)
+    rows = documents(spark, [(None, "so: " + item), (None, "clean"), (3, item), (3, "clean too")])
+    kept = without_benchmark_passages(rows, benchmark(spark, [item])).collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {(None, "clean"), (3, "clean too")}

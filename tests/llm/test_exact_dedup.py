@@ -35,7 +35,7 @@ def test_odd_rows_and_columns(spark):
     assert exact_dedup.exact_duplicates(rows).count() == rows.count()
     kept = exact_dedup.without_exact_copies(rows)
     assert kept.columns == rows.columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(map(str, [2, 3, 4, 6, 6, 7, 8, None, 9, 10]))
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(map(str, [2, 3, 4, 6, 7, 8, None, 9, 10]))
     assert exact_dedup.exact_duplicates(rows.limit(0)).count() == 0
     assert exact_dedup.without_exact_copies(rows.limit(0)).count() == 0
 
@@ -43,3 +43,11 @@ def test_odd_rows_and_columns(spark):
 def test_an_id_with_two_texts_loses_only_the_copy(spark):
     kept = exact_dedup.without_exact_copies(documents(spark, [(1, "a"), (1, "b"), (2, "a")])).collect()
     assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, "b"), (2, "a")]
+
+
+def test_repeated_rows_and_null_ids_leave_one_row(spark):
+    rows = documents(spark, [(6, "x"), (6, "x"), (6, "y"), (5, "x"), (None, "z"), (None, "z"), (None, "x"), (None, "w")])
+    kept = [(r["doc_id"], r["text"]) for r in exact_dedup.without_exact_copies(rows).collect()]
+    assert sorted(kept, key=str) == [(6, "x"), (6, "y"), (None, "w"), (None, "z")]
+    found = exact_dedup.exact_duplicates(rows).where("kept").collect()
+    assert sorted(((r["doc_id"], r["group_size"]) for r in found), key=str) == [(6, 1), (6, 4), (None, 1), (None, 2)]

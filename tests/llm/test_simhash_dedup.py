@@ -71,6 +71,14 @@ def test_odd_rows(spark):
     assert simhash_dedup.without_near_copies(rows.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_null_ids_leave_one_row(spark):
+    one, other, third = (words(i, 900) for i in range(3))
+    rows = documents(spark, [(6, one), (6, one), (6, one + " more"), (None, one), (6, other), (None, third),
+                             (None, third), (None, third + " more")])
+    kept = [(r["doc_id"], r["text"][:50]) for r in simhash_dedup.without_near_copies(rows, 3, 6).collect()]
+    assert sorted(kept, key=str) == sorted([(6, one[:50]), (6, other[:50]), (None, third[:50])], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).selectExpr("id as node", "id - 1 as root")
     assert {r["root"] for r in smallest_reachable(links).collect()} == {0}
