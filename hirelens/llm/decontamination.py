@@ -1,22 +1,26 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
-A seed is a hash of some words in a short window; a fixed mask says which, so changes to the other words
-don't matter.  Seeds of benchmark items and documents are joined, and around every hit the two texts are
-laid side by side.  A document is contaminated if, in some stretch of a given length, most words agree.
+A document is contaminated if, in some stretch of a given length, most words agree with a benchmark item.
+A seed is a hash of some words in such a stretch; a mask says which, so changes to the other words don't
+matter.  There are enough masks that, wherever the allowed changes fall, one of them ignores them all.
+Seeds of benchmark items and documents are joined, and around every hit the two texts are laid side by side.
 
 A bitmap of fixed size, made from the benchmark's seeds, first drops the documents' seeds that can't match.
 It only saves work: the join decides.
 
-Edge cases: words are compared in lower case without outer punctuation.  Null and empty texts have no seeds.
-An item with fewer words than the shortest mask is not searched for: so few words recur by chance.  An item
-shorter than the stretch must agree over its whole length.  Findings name documents by id, but rows are
+Edge cases: words are compared in lower case without outer punctuation.  In scripts that put no spaces between
+words, each letter with its marks counts as a word.  Null and empty texts have no seeds.  An item shorter than
+the stretch must agree over its whole length, so one of a single word is found wherever that word occurs.  Findings name documents by id, but rows are
 dropped by their text.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,32 +31,62 @@ from pyspark.sql import functions as F
 from hirelens.llm.copies import text_digest
 from hirelens.session import checkpointed
 
-# Six words of each window count (1), the others are ignored (0).
-MASKS = ("11011011", "111001011", "1011001101", "1100101011")
+MASK_GROUPS = 4  # a mask ignores whole groups of words
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 BITMAP_BITS = 25  # 4 MB, whatever the benchmark's size
 WORDS_AT_ONCE = 1 << 20
 
+# Thai, Lao, Tibetan, Burmese, Khmer and Japanese letters, one by one, and the ranges of Chinese characters.
+_CODES = [*range(0x0E00, 0x10A0), *range(0x1780, 0x1800), *range(0x3005, 0x3008), *range(0x3040, 0x3100)]
+_LETTERS, _MARKS = ("".join(chr(x) for x in _CODES if unicodedata.category(chr(x))[0] == kind) for kind in "LM")
+SPACELESS = re.compile(f"[{_LETTERS}\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff][{_MARKS}]*")
+UNSPLIT = 2  # hashes of words are odd
+
 
 class WordHashes(dict):
     """Hashes of words as they occur; 0 for those without letters and digits.  Forgets all when full."""
 
     def __missing__(self, word: str) -> int:
+        letter = SPACELESS.search(word)
+        if letter and letter[0] != word:
+            return UNSPLIT
         if len(self) > 400_000:
             self.clear()
-        core = word if word.isalnum() else "".join(x if x.isalnum() else " " for x in word).strip()
+        core = word if letter or word.isalnum() else "".join(x if x.isalnum() else " " for x in word).strip()
         value = self[word] = xxhash.xxh64_intdigest(core) | 1 if core else 0
         return value
 
     def of(self, text: str | None) -> np.ndarray:
-        words = (text or "").lower().split()
-        found = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        lower = (text or "").lower()
+        found = self._of_words(lower.split())
+        if np.any(found == UNSPLIT):
+            found = self._of_words(SPACELESS.sub(r" \g<0> ", lower).split())
         return found[found != 0]
 
+    def _of_words(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def needed_agreement(length: int, min_agreement: float) -> int:
+    """How many words of a stretch must agree."""
+    return math.ceil(min_agreement * length - 1e-9)
+
+
+def masks(length: int, min_agreement: float) -> list[str]:
+    """Masks for a stretch: words that count (1) or are ignored (0).
+
+    Words are dealt into more groups than may change.  Each choice of as many groups is ignored by one mask.
+    """
+    changes = length - needed_agreement(length, min_agreement)
+    groups = min(length, max(MASK_GROUPS, changes + 1))
+    return ["".join("0" if at % groups in ignored else "1" for at in range(length))
+            for ignored in combinations(range(groups), changes)]
+
 
-def seeds(words: np.ndarray) -> Iterator[np.ndarray]:
+def seeds(words: np.ndarray, patterns: list[str]) -> Iterator[np.ndarray]:
     """For each mask, the seed of the window that starts at each word."""
-    for number, mask in enumerate(MASKS, 1):
+    for mask in patterns:
+        number = int("1" + mask, 2)
         count = max(0, len(words) - len(mask) + 1)
         seed = np.full(count, number, np.uint64)
         for at in (i for i, kept in enumerate(mask) if kept == "1"):
@@ -66,21 +100,23 @@ def _slots(seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seed & np.uint64((1 << BITMAP_BITS) - 1), seed >> np.uint64(64 - BITMAP_BITS)
 
 
-def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """(item_id, at, seed, slots) of every window of every item of (item_id, text)."""
+def benchmark_seeds(benchmark: DataFrame, stretch: int, min_agreement: float) -> DataFrame:
+    """(item_id, words, at, seed, slots) of every stretch of every item of (item_id, text)."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for item, text in zip(*batch.columns, strict=True):
-                for seed in seeds(hashes.of(text.as_py())):
+                words = hashes.of(text.as_py())
+                for seed in seeds(words, masks(min(stretch, len(words)), min_agreement) if len(words) else []):
                     slots = np.stack(_slots(seed), axis=1).astype(np.int64).tolist()
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([item.as_py()] * len(seed), pa.int64()), pa.array(np.arange(len(seed)), pa.int32()),
+                        [pa.array([item.as_py()] * len(seed), pa.int64()),
+                         pa.array([len(words)] * len(seed), pa.int32()), pa.array(np.arange(len(seed)), pa.int32()),
                          pa.array(seed.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
-                        ["item_id", "at", "seed", "slots"])
+                        ["item_id", "words", "at", "seed", "slots"])
 
-    return benchmark.mapInArrow(compute, "item_id long, at int, seed long, slots array<long>")
+    return benchmark.mapInArrow(compute, "item_id long, words int, at int, seed long, slots array<long>")
 
 
 def _bitmap(found: DataFrame) -> np.ndarray:
@@ -94,7 +130,7 @@ def _bitmap(found: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def _passages(documents: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
+def _passages(documents: DataFrame, bitmap: np.ndarray, patterns: list[str], reach: int) -> DataFrame:
     """The parts of (name, text) around seeds that pass the bitmap: hashed words, and the seeds with their places."""
     shared = documents.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -103,7 +139,7 @@ def _passages(documents: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame
         words = np.concatenate(texts)
         ends = np.cumsum([len(x) for x in texts])
         hits = []
-        for mask, seed in zip(MASKS, seeds(words), strict=True):
+        for mask, seed in zip(patterns, seeds(words, patterns), strict=True):
             first, second = _slots(seed)
             at = np.flatnonzero(bits[first >> np.uint64(3)] >> (first & np.uint64(7)).astype(np.uint8) & 1)
             second = second[at]
@@ -155,10 +191,12 @@ def agreement(document: np.ndarray, item: np.ndarray, shift: int, stretch: int)
 def _findings(documents: DataFrame, benchmark: DataFrame, stretch: int, min_agreement: float) -> DataFrame:
     """(name, item_id, agreeing_words, item_words) for each name in (name, text) whose text has part of an item."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
-    found = checkpointed(benchmark_seeds(items))
-    longest = items.select(F.max(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    found = checkpointed(benchmark_seeds(items, stretch, min_agreement))
+    longest = found.agg(F.max("words")).first()[0] or 0
+    lengths = [row[0] for row in found.select(F.least("words", F.lit(stretch))).distinct().collect()] or [stretch]
+    patterns = [mask for length in sorted(lengths) for mask in masks(length, min_agreement)]
     passages = checkpointed(
-        _passages(documents, _bitmap(found), longest)
+        _passages(documents, _bitmap(found), patterns, longest)
         .withColumn("passage", F.monotonically_increasing_id()))
     hits = (passages.select("passage", F.explode("hits").alias("hit")).select("passage", "hit.*")
             .join(found.select("item_id", F.col("at").alias("item_at"), "seed"), "seed")
@@ -173,7 +211,7 @@ def _findings(documents: DataFrame, benchmark: DataFrame, stretch: int, min_agre
                 item = hashes.of(row["text"])
                 best, length, total = agreement(np.array(row["words"], np.int64).view(np.uint64), item, row["shift"],
                                                 stretch)
-                if best >= math.ceil(min_agreement * length - 1e-9):
+                if best >= needed_agreement(length, min_agreement):
                     kept.append((row["name"], row["item_id"], total, len(item)))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], kind)
                                               for i, kind in enumerate([pa.string()] + [pa.int64()] * 3)],

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
-from hirelens.llm.decontamination import contaminated_documents, without_benchmark_passages
+import pytest
+
+from hirelens.llm.decontamination import contaminated_documents, masks, without_benchmark_passages
 from tests.llm.rows import documents, odd_documents, words
 
 
@@ -49,3 +52,24 @@ def test_leaks_are_dropped_by_text(spark):
     rows = documents(spark, [(None, "so: " + item), (None, "clean"), (3, item), (3, "clean too")])
     kept = without_benchmark_passages(rows, benchmark(spark, [item])).collect()
     assert {(r["doc_id"], r["text"]) for r in kept} == {(None, "clean"), (3, "clean too")}
+
+
+@pytest.mark.parametrize("length", range(1, 13))
+def test_some_mask_ignores_all_allowed_changes(length):
+    for changed in combinations(range(length), length // 5):
+        assert any(all(mask[at] == "0" for at in changed) for mask in masks(length, 0.8))
+    assert all("1" in mask and len(mask) == length for mask in masks(length, 0.8))
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [words(i, i) for i in range(1, 12)] + ["水は百度で沸騰しますか", "น้ำเดือดที่กี่องศา"]
+    texts, expected = {}, set()
+    for number, item in enumerate(items[:11]):
+        parts = item.split()
+        for at in range(len(parts)):  # one changed word, or the whole item
+            changed = parts[:at] + ["changed"] + parts[at + 1:] if len(parts) > 4 else parts
+            texts[100 * number + at] = f"{words(500 + number, 20)} {' '.join(changed)} {words(600 + at, 20)}"
+            expected.add((100 * number + at, number))
+    texts |= {2000: "問題：水は百度で沸騰しますか。はい", 2001: "ถามว่าน้ำเดือดที่กี่องศาครับ", 2002: "水です"}
+    found = contaminated_documents(documents(spark, texts), benchmark(spark, items)).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected | {(2000, 11), (2001, 12)}
