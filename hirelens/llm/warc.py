@@ -121,20 +121,20 @@ def parse_record(data: bytes, start: int) -> Found:
     return Found(start, stop + 4, None, headers, payload)
 
 
-def parse_member(data: bytes, start: int) -> Iterator[Found]:
-    """The records of the gzip member that starts here, or what is wrong with it."""
+def parse_member(data: bytes, start: int) -> tuple[int, list[Found]]:
+    """Where the gzip member that starts here stops, and its records: none if it is empty.
+
+    If something is wrong with it, it stops where it starts, and a problem takes the records' place.
+    """
     unpacker = zlib.decompressobj(31)
     try:
         content = unpacker.decompress(memoryview(data)[start:])
     except zlib.error as error:
-        yield Found(start, start, f"damaged member: {str(error)[:80]}")
-        return
+        return start, [Found(start, start, f"damaged member: {str(error)[:80]}")]
     if not unpacker.eof:
-        yield Found(start, start, "damaged member: cut off")
-        return
+        return start, [Found(start, start, "damaged member: cut off")]
     stop = len(data) - len(unpacker.unused_data)
-    for found in salvage(content):
-        yield found._replace(start=start, stop=stop)
+    return stop, [found._replace(start=start, stop=stop) for found in salvage(content)]
 
 
 def salvage(data: bytes) -> Iterator[Found]:
@@ -142,8 +142,12 @@ def salvage(data: bytes) -> Iterator[Found]:
     at = gap = 0
     problem = None
     while at < len(data):
-        found = list(parse_member(data, at)) if MEMBER.match(data, at) else [parse_record(data, at)]
-        if found and found[0].stop == at:  # a failed check
+        if MEMBER.match(data, at):
+            stop, found = parse_member(data, at)
+        else:
+            found = [parse_record(data, at)]
+            stop = found[0].stop
+        if stop == at:  # a failed check
             problem = problem or found[0].problem
             ahead = EITHER.search(data, at + 1)
             at = ahead.start() if ahead else len(data)
@@ -151,7 +155,7 @@ def salvage(data: bytes) -> Iterator[Found]:
         if at > gap:
             yield Found(gap, at, problem)
         yield from found
-        at = gap = found[-1].stop if found else len(data)
+        at = gap = stop
         problem = None
     if at > gap:
         yield Found(gap, at, problem)

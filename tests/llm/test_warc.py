@@ -39,6 +39,13 @@ def test_gzip_members_are_salvaged():
         (len(members[0]), len(members[0]) + len(damaged)), (len(data) - len(members[3]) + 3, len(data))]
 
 
+def test_records_after_an_empty_member_are_read():
+    first, second = (gzip.compress(record(i, b"page %d" % i)) for i in range(2))
+    empty = gzip.compress(b"")
+    assert summary(empty + first + empty + empty + second + empty) == [b"page 0", b"page 1"]
+    assert summary(first + b"noise" + empty + second) == [b"page 0", (len(first), len(first) + 5), b"page 1"]
+
+
 def test_pages_round_trip(spark, tmp_path):
     pages = [(1, "http://a/ b\n", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (2, None, None), (3, "u", ""), (4, "u", "<p>x</p>"),
              (5, "u", "<p>x</p>"), (0, "u", "<p>x</p>"), (None, "u", "<p>x</p>"), (6, "u", "y" * 3_000_000)]
