@@ -5,13 +5,14 @@ limit is split, on one more bit, until every shard fits.  The splits are decided
 rows are read once for the first 16 bits, and again only where those don't suffice.
 
 Edge cases: a null value counts no bytes.  A row above the limit gets a shard of its own.  Rows that are equal
-in all columns share all bits; if together they exceed the limit, they are dealt out to numbered shards.  An
+in all hashed columns share all bits; if together they exceed the limit, they are dealt out to numbered shards.  An
 empty table has no shards.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from hirelens.session import checkpointed
 FIRST_BITS = 16
 ALL_BITS = 63
 SHARD_BYTES = 32 << 20
+DOCUMENT_KEY = ("doc_id", "text")
 
 
 def _prefix(value: Column, bits: int) -> Column:
@@ -43,14 +45,16 @@ def _directory(sized: DataFrame, bits: int, known_bits: int, max_bytes: int) ->
                  F.max("bytes").alias("bytes")))
 
 
-def assign_shards(rows: DataFrame, size: Column, max_bytes: int = SHARD_BYTES) -> DataFrame:
+def assign_shards(rows: DataFrame, size: Column, max_bytes: int = SHARD_BYTES,
+                  key: Sequence[str] | None = None) -> DataFrame:
     """``rows`` with three more columns: ``shard``, the bits that name it, and ``shard_bytes``.
 
-    ``size`` gives the bytes of a row.  Existing columns of these names are replaced.
+    ``size`` gives the bytes of a row.  Existing columns of these names are replaced.  The columns in ``key`` are
+    hashed, by default all; with a key, a row's shard doesn't depend on which other columns there are.
     """
     columns = [name for name in rows.columns if name not in ("shard", "shard_bits", "shard_bytes")]
     row = F.struct(*[rows[name] for name in columns]).alias("row")
-    hashed = rows.select(row, F.xxhash64(*[rows[name] for name in columns]).alias("hash"),
+    hashed = rows.select(row, F.xxhash64(*[rows[name] for name in key or columns]).alias("hash"),
                          F.coalesce(size, F.lit(0)).cast("long").alias("bytes"))
     waiting, placed = hashed.select("hash", "bytes"), hashed.withColumn("found", F.lit(None).cast(
         "struct<depth: int, shard_bytes: bigint>"))
@@ -58,6 +62,8 @@ def assign_shards(rows: DataFrame, size: Column, max_bytes: int = SHARD_BYTES) -
     while True:
         directory = checkpointed(_directory(waiting, bits, known_bits, max_bytes))
         names = directory.select(F.col("prefix").alias("at"), F.col("shard").alias("deeper"))
+        if bits <= FIRST_BITS:  # so few prefixes that the rows needn't be shuffled to find theirs
+            names = F.broadcast(names)
         placed = (placed.join(names, _prefix(F.col("hash"), bits) == F.col("at"), "left")
                   .withColumn("found", F.coalesce("found", "deeper")).drop("at", "deeper"))
         large = directory.where("shard is null")
@@ -89,13 +95,14 @@ def _deal_out_equal_rows(placed: DataFrame, max_bytes: int) -> tuple[DataFrame,
     return placed.where("found is not null").withColumn("part", F.lit("")).unionByName(dealt), F.col("part")
 
 
-def write_shards(rows: DataFrame, folder: str, size: Column, max_bytes: int = SHARD_BYTES) -> None:
+def write_shards(rows: DataFrame, folder: str, size: Column, max_bytes: int = SHARD_BYTES,
+                 key: Sequence[str] | None = None) -> None:
     """Write each shard into a subfolder of a new folder, by one task: its size is bounded."""
-    (assign_shards(rows, size, max_bytes).drop("shard_bits", "shard_bytes").repartition("shard")
+    (assign_shards(rows, size, max_bytes, key).drop("shard_bits", "shard_bytes").repartition("shard")
      .write.partitionBy("shard").parquet(folder))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, with at most 32 MB of text in each."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.octet_length("text").alias("n_bytes"))
-    return assign_shards(documents, F.col("n_bytes"))
+    """All documents, dealt out by shard, with at most 32 MB of text in each.  A shard's rows lie in one partition."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").withColumn("n_bytes", F.octet_length("text"))
+    return assign_shards(documents, F.col("n_bytes"), key=DOCUMENT_KEY).repartition("shard")

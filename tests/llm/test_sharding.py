@@ -45,3 +45,19 @@ def test_odd_rows_and_columns(spark, tmp_path):
     assert sharding.assign_shards(rows.limit(0), F.octet_length("text")).count() == 0
     sharding.write_shards(rows, str(tmp_path / "shards"), F.octet_length("text"), 300_000)
     assert spark.read.parquet(str(tmp_path / "shards")).count() == rows.count()
+
+
+def test_whole_documents_are_dealt_out(spark, tmp_path, monkeypatch):
+    rows = documents(spark, {i: words(i, i % 50) for i in range(300)})
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(sharding.assign_shards, "__defaults__", (2000, None))  # many small shards
+    found = sharding.document_shards(spark, str(tmp_path)).withColumn("part", F.spark_partition_id())
+    assert {"doc_id", "text", "lang", "source"} <= set(found.columns)
+    assert found.groupBy("shard").agg(F.countDistinct("part").alias("parts")).where("parts > 1").isEmpty()
+    shards = {r["doc_id"]: r["shard"] for r in found.collect()}
+    assert len(shards) == 300 and len(set(shards.values())) > 1
+    few = sharding.assign_shards(rows.select("text", "doc_id"), F.octet_length("text"), 2000, sharding.DOCUMENT_KEY)
+    assert {r["doc_id"]: r["shard"] for r in few.collect()} == shards
+    sharding.write_shards(rows.drop("shard"), str(tmp_path / "shards"), F.octet_length("text"), 2000,
+                          sharding.DOCUMENT_KEY)
+    assert {r["doc_id"]: r["shard"] for r in spark.read.parquet(str(tmp_path / "shards")).collect()} == shards
