@@ -25,6 +25,15 @@ def test_word_ids_are_the_tokenizers():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, text
 
 
+@needs_vocabulary
+def test_every_latin_letter_gets_the_tokenizers_ids():
+    encoder = WordEncoder(word_file())
+    letters = [chr(code) for code in range(0x21, 0x250)]
+    for text in [f"{x} {x}liyev na{x}o a{x}'s 1{x}2" for x in letters]:
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, text
+
+
 def test_sum_of_squares_picks_the_level():
     packer = SequencePacker(length=10, max_open=100)
     for size in (6, 6, 6, 3):
