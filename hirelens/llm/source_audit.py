@@ -29,10 +29,11 @@ MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 SMOOTHING = 5
 UNIT = 1_000_000_000
-SLICE_BYTES = 1 << 25  # of text whose words one task sorts at once
+SLICE_BYTES = 1 << 23  # of text whose words one task sorts at once
 SOURCES_AT_ONCE = 256  # compared with all others by one task
 # Each byte as it counts in a word; zero for those between words.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
+RUNS = pa.schema([("group", pa.int64()), ("term", pa.string()), ("count", pa.int64()), ("docs", pa.int64())])
 COUNTS = "lang string, source string, term string, count long, docs long"
 
 
@@ -45,18 +46,18 @@ def word_pointers(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     borders = offsets[(offsets > 0) & (offsets < len(text))]
     starts[borders] = inside[borders]
     stops[borders - 1] = inside[borders - 1]
-    return np.flatnonzero(starts), np.flatnonzero(stops) + 1
+    return np.flatnonzero(starts).astype(np.int32), np.flatnonzero(stops).astype(np.int32) + 1
 
 
 def equal_words(text: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A number for each pointer, the same for equal words, by a multikey sort of eight bytes at a time."""
     padded = np.append(text, np.zeros(8, np.uint8))
     eight = np.ndarray(len(text) + 1, ">u8", padded, strides=(1,))  # eight bytes from each position on
-    numbers = np.zeros(len(starts), np.int64)
-    alive, depth, used = np.arange(len(starts)), 0, 0
+    numbers = np.zeros(len(starts), np.int32)
+    alive, depth, used = np.arange(len(starts), dtype=np.int32), 0, 0
     while len(alive):
         at = starts[alive] + depth
-        spare = 8 * np.clip(8 - (stops[alive] - at), 0, 7).astype(np.uint64)  # bits beyond the word's end
+        spare = 8 * np.clip(8 - (stops[alive] - at), 0, 7).astype(np.uint8)  # bits beyond the word's end
         keys = eight[at].astype(np.uint64) >> spare << spare
         slices = numbers[alive]
         order = np.lexsort((keys, slices)) if depth else np.argsort(keys)
@@ -69,31 +70,36 @@ def equal_words(text: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return numbers
 
 
-def count_words(text: bytes | pa.Buffer, offsets: np.ndarray, groups: np.ndarray) -> list[tuple[int, bytes, int, int]]:
-    """(group, word, occurrences, documents) for documents that start at ``offsets`` and belong to ``groups``."""
+def count_words(text: bytes | pa.Buffer, offsets: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+    """(group, term, count, docs) for documents that start at ``offsets`` and belong to ``groups``."""
     folded = FOLDED[np.frombuffer(text, np.uint8)]
     starts, stops = word_pointers(folded, offsets)
     if not len(starts):
-        return []
+        return pa.RecordBatch.from_pylist([], RUNS)
     numbers = equal_words(folded, starts, stops)
-    pointer = np.empty(int(numbers.max()) + 1, np.int64)
-    pointer[numbers] = np.arange(len(starts))  # any one of the equal words
+    pointer = np.empty(int(numbers.max()) + 1, np.int32)
+    pointer[numbers] = np.arange(len(starts), dtype=np.int32)  # any one of the equal words
     by_group = np.argsort(groups, kind="stable")
     place = np.empty(len(groups), np.int64)
     place[by_group] = np.arange(len(groups))
-    document = np.searchsorted(offsets, starts, "right") - 1
-    runs = np.sort(numbers * len(groups) + place[document])  # by word, then group, then document
+    runs = numbers * np.int64(len(groups)) + place[np.searchsorted(offsets, starts, "right") - 1]
+    del numbers
+    runs.sort()  # by word, then group, then document
     number, document = np.divmod(runs, len(groups))
     group = groups[by_group[document]]
     firsts = np.flatnonzero(np.append(True, (number[1:] != number[:-1]) | (group[1:] != group[:-1])))
-    counts = np.diff(np.append(firsts, len(runs)))
-    documents = np.add.reduceat(np.append(True, runs[1:] != runs[:-1]).astype(np.int64), firsts)
-    content = folded.tobytes()
-    words = {}
-    for n in np.unique(number[firsts]).tolist():
-        words[n] = content[starts[pointer[n]]:stops[pointer[n]]]
-    return [(g, words[n], count, docs) for g, n, count, docs in
-            zip(group[firsts].tolist(), number[firsts].tolist(), counts.tolist(), documents.tolist(), strict=True)]
+    docs = np.add.reduceat(np.append(True, runs[1:] != runs[:-1]).astype(np.int64), firsts)
+    word = pointer[number[firsts]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(group[firsts]), _texts(folded, starts[word], stops[word]),
+         pa.array(np.diff(np.append(firsts, len(runs)))), pa.array(docs)], schema=RUNS)
+
+
+def _texts(text: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The strings between some pointers."""
+    ends = np.append(0, np.cumsum(stops - starts, dtype=np.int64))
+    data = text[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], stops - starts)]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data)).cast(pa.string())
 
 
 def _slices(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
@@ -108,18 +114,20 @@ def _slices(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
     yield start, len(sizes)
 
 
-def _long_document(text: bytes, most: int) -> list[tuple[int, bytes, int, int]]:
+def _long_document(text: bytes, most: int) -> pa.RecordBatch:
     """The words of one document, counted in pieces that end between words."""
-    totals: Counter[bytes] = Counter()
+    totals: Counter[str] = Counter()
     start = 0
     while start < len(text):
         stop = min(start + most, len(text))
         while stop < len(text) and FOLDED[text[stop]]:
             stop += 1
-        for _, word, count, _ in count_words(text[start:stop], np.zeros(1, np.int64), np.zeros(1, np.int64)):
+        piece = count_words(text[start:stop], np.zeros(1, np.int64), np.zeros(1, np.int64))
+        for word, count in zip(piece["term"].to_pylist(), piece["count"].to_pylist(), strict=True):
             totals[word] += count
         start = stop
-    return [(0, word, count, 1) for word, count in totals.items()]
+    return pa.RecordBatch.from_pylist(
+        [{"group": 0, "term": word, "count": count, "docs": 1} for word, count in totals.items()], RUNS)
 
 
 def term_counts(documents: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -146,12 +154,9 @@ def term_counts(documents: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFra
                 else:
                     found = count_words(content, offsets[:-1] - offsets[0],
                                         np.array([number[key] for key in keys[start:stop]]))
-                if found:
-                    group, words, counts, docs = zip(*found, strict=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([distinct[g][0] for g in group]), pa.array([distinct[g][1] for g in group]),
-                         pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts), pa.array(docs)],
-                        ["lang", "source", "term", "count", "docs"])
+                lang, source = (pa.array(x, pa.string()).take(found["group"]) for x in zip(*distinct, strict=True))
+                yield pa.RecordBatch.from_arrays([lang, source, *found.columns[1:]],
+                                                 ["lang", "source", "term", "count", "docs"])
 
     empty = F.lit("")
     texts = documents.select(*[F.coalesce(documents[name], empty).alias(name) for name in ("lang", "source", "text")])

@@ -30,8 +30,9 @@ def test_sorted_pointers_count_words_like_a_dictionary():
         offsets = np.cumsum([0, *map(len, data)])[:-1]
         expected = Counter((g, w) for t, g in zip(texts, groups, strict=True) for w in WORD.findall(folded(t)))
         files = Counter((g, w) for t, g in zip(texts, groups, strict=True) for w in set(WORD.findall(folded(t))))
-        found = count_words(b"".join(data), offsets, np.array(groups))
-        assert {(g, w.decode()): (n, d) for g, w, n, d in found} == {x: (n, files[x]) for x, n in expected.items()}
+        found = count_words(b"".join(data), offsets, np.array(groups)).to_pylist()
+        assert {(x["group"], x["term"]): (x["count"], x["docs"]) for x in found} == {
+            x: (n, files[x]) for x, n in expected.items()}
         assert len(found) == len(expected)
 
 
