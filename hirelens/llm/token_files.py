@@ -14,6 +14,7 @@ lie next to each other, in the order of their ids' checksums.  An empty table gi
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,9 +80,10 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
                                       schema=schema)
 
 
-def token_ids(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, n_tokens, ids) for each row of (doc_id, text): little-endian 32-bit ids, the end id included."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
+def coded_ids(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """The ids of each row of (doc_id, text), the end id included, coded as if each id were its own rank."""
+    schema = pa.schema([("doc_id", pa.int64()), ("checksum", pa.int64()), ("n_tokens", pa.int64()),
+                        ("control", pa.binary()), ("data", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteEncoder(vocabulary)
@@ -89,30 +91,30 @@ def token_ids(documents: DataFrame, vocabulary: str) -> DataFrame:
         def rows() -> Iterator[tuple]:
             for batch in batches:
                 for doc_id, text in zip(*batch.columns, strict=True):
-                    ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT))
-                    yield doc_id.as_py(), len(ids), ids.astype("<u4").tobytes()
+                    ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                    yield doc_id.as_py(), zlib.crc32(ids), len(ids), *encode_ranks(ids)
 
         yield from _in_batches(rows(), schema)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, n_tokens long, ids binary")
+        encode, "doc_id long, checksum long, n_tokens long, control binary, data binary")
 
 
-def frequency_ranks(ids: DataFrame) -> DataFrame:
-    """(rank, token_id, count), the commonest id first, from a column of 32-bit ids."""
+def frequency_ranks(coded: DataFrame) -> DataFrame:
+    """(rank, token_id, count) of all ids in rows of (n_tokens, control, data), the commonest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(totals))
+            for size, control, data in zip(*batch.columns, strict=True):
+                found = np.bincount(decode_ranks(control.as_py(), data.as_py(), size.as_py()), minlength=len(totals))
                 found[:len(totals)] += totals
                 totals = found
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["token_id", "count"])
 
-    totals = ids.select("ids").mapInArrow(count, "token_id long, count long").groupBy("token_id").agg(
-        F.sum("count").alias("count"))
+    totals = coded.select("n_tokens", "control", "data").mapInArrow(count, "token_id long, count long").groupBy(
+        "token_id").agg(F.sum("count").alias("count"))
     # One row for each id of the vocabulary, so one task can number them.
     by_count = Window.orderBy(F.desc("count"), "token_id")
     return totals.select((F.row_number().over(by_count) - 1).alias("rank"), "token_id", "count")
@@ -122,9 +124,9 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str) -> Non
     """Encode each row of (doc_id, text) and write token files into a new folder."""
     spark = documents.sparkSession
     staged = scratch_path(spark, "token-ids")
-    token_ids(documents, vocabulary).write.option("compression", "zstd").parquet(staged)
-    ids = spark.read.parquet(staged)
-    frequency_ranks(ids).write.parquet(f"{folder}/ranks")
+    coded_ids(documents, vocabulary).write.option("compression", "zstd").parquet(staged)
+    coded = spark.read.parquet(staged)
+    frequency_ranks(coded).write.parquet(f"{folder}/ranks")
     ranked = _ranked_ids(spark, folder)
     ranks = np.zeros(int(ranked.max(initial=0)) + 1, np.uint32)
     ranks[ranked] = np.arange(len(ranked), dtype=np.uint32)
@@ -135,16 +137,15 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str) -> Non
         def rows() -> Iterator[tuple]:
             start = 0
             for batch in batches:
-                for shard, doc_id, count, found in zip(*batch.columns, strict=True):
-                    control, data = encode_ranks(ranks[np.frombuffer(found.as_buffer(), "<u4")])
-                    yield shard.as_py(), doc_id.as_py(), start, count.as_py(), control, data
-                    start += count.as_py()
+                for shard, doc_id, count, control, data in zip(*[x.to_pylist() for x in batch.columns], strict=True):
+                    yield shard, doc_id, start, count, *encode_ranks(ranks[decode_ranks(control, data, count)])
+                    start += count
 
         yield from _in_batches(rows(), schema)
 
     order = ["doc_id", "checksum"]
-    rows = (ids.withColumn("checksum", F.crc32("ids")).repartitionByRange(*order).sortWithinPartitions(*order)
-            .select(F.spark_partition_id().alias("shard"), "doc_id", "n_tokens", "ids"))
+    rows = (coded.repartitionByRange(*order).sortWithinPartitions(*order)
+            .select(F.spark_partition_id().alias("shard"), "doc_id", "n_tokens", "control", "data"))
     (rows.mapInArrow(code, "shard int, doc_id long, start long, n_tokens long, control binary, data binary")
      .write.option("compression", "none").parquet(f"{folder}/ids"))
 
