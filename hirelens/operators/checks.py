@@ -48,6 +48,22 @@ def _row(table: str, rule: str, cols: list[str], n_col) -> list:
             F.lit(",".join(cols)).alias("columns"), n_col.cast("bigint").alias("n")]
 
 
+def _without_parent(tables: dict[str, DataFrame], table: str, cols: list[str], parent: str,
+                    pcols: list[str]) -> DataFrame:
+    """The rows of a table whose reference names no row of the parent table."""
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+    refs = tables[table].where(present).select(*cols)
+    keys = tables[parent].select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)]).distinct()
+    return refs.join(keys, cols, "left_anti")
+
+
+def missing_parents(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, missing_parents) for each given table that refers to another given one."""
+    rules = [rule for rule in PARENTS if rule[0] in tables and rule[2] in tables]
+    return reduce(DataFrame.unionByName, [_without_parent(tables, *rule).agg(F.count("*").alias("missing_parents")).select(
+        F.lit(rule[0]).alias("table_name"), "missing_parents") for rule in rules])
+
+
 def snapshot_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, rule, columns) with a positive violation count."""
     parts = []
@@ -56,11 +72,7 @@ def snapshot_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(df.agg(*_row(table, "duplicate_key", cols,
                                   F.count(F.lit(1)) - F.count_distinct(*[F.col(c) for c in cols]))))
     for table, cols, parent, pcols in PARENTS:
-        child = tables[table]
-        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        refs = child.where(present).select(*cols)
-        keys = tables[parent].select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)]).distinct()
-        missing = refs.join(keys, cols, "left_anti")
+        missing = _without_parent(tables, table, cols, parent, pcols)
         parts.append(missing.agg(*_row(table, "missing_parent", cols, F.count(F.lit(1)))))
     for table, col, allowed in ALLOWED:
         df = tables[table]

@@ -102,8 +102,8 @@ def test_retried_batch_changes_nothing(spark, sf0001):
     state = tempfile.mkdtemp(prefix="hirelens-retry-")
     index = indexer.IndexState(spark, sf0001, state, n_buckets=8)
     logs = read_table(spark, sf0001, "chain_logs")
-    index.handler(logs, 0)
-    index.handler(logs, 0)
+    index(logs, 0)
+    index(logs, 0)
     events = decode.events_of(logs)
     jobs = folds.merge_jobs(read_table(spark, sf0001, "jobs"), events)
     assert_rows_match(spark_rows(index.table("jobs").select(*jobs.columns)), spark_rows(jobs))
@@ -139,10 +139,10 @@ def test_continuous_risk_scan_appends_only_unseen_keys(spark, sf0001):
 
 def test_continuous_index_and_scans_on_the_clock(spark, sf0001, tmp_path):
     """New logs show up while the query runs, and a scan needs no new logs."""
-    import shutil
-
     folder = tmp_path / "tables"
-    shutil.copytree(sf0001, folder, ignore=shutil.ignore_patterns("chain_logs*"))
+    folder.mkdir()  # not copied: the test data may be read-only
+    for name in TABLES:
+        os.symlink(table_path(sf0001, name), table_path(str(folder), name))
     logs = read_table(spark, sf0001, "chain_logs").coalesce(1)
     logs.limit(0).write.parquet(f"{folder}/chain_logs.parquet")
     query, index = indexer.start_index(spark, str(folder), str(tmp_path / "state"), every="1 second")
@@ -158,8 +158,8 @@ def test_continuous_index_and_scans_on_the_clock(spark, sf0001, tmp_path):
 
         indexer.run_on_clock(query, look, every_seconds=2)
         assert scans[-1] > before
-        indexer.keep_alerts_current(query, index, str(folder), every_seconds=1)  # ended: one scan
-        stored = spark.read.parquet(f"{index.handler.state}/risk_alerts")
+        indexer.keep_alerts_current(query, index, every_seconds=1)  # ended: one scan
+        stored = spark.read.parquet(f"{index.state}/risk_alerts")
         assert stored.count() > read_table(spark, sf0001, "risk_alerts").count()
     finally:
         query.stop()
