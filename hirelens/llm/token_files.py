@@ -147,7 +147,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str) -> Non
     rows = (coded.repartitionByRange(*order).sortWithinPartitions(*order)
             .select(F.spark_partition_id().alias("shard"), "doc_id", "n_tokens", "control", "data"))
     (rows.mapInArrow(code, "shard int, doc_id long, start long, n_tokens long, control binary, data binary")
-     .write.option("compression", "none").parquet(f"{folder}/ids"))
+     .write.option("compression", "zstd").parquet(f"{folder}/ids"))
 
 
 def _ranked_ids(spark: SparkSession, folder: str) -> np.ndarray:
