@@ -185,9 +185,7 @@ def subcontract_trees(quotes: DataFrame) -> DataFrame:
 def escrow_value_chain(quotes: DataFrame, escrows: DataFrame, trees: DataFrame) -> DataFrame:
     """Each quote's place in its order's tree of subcontracts, with its payments, times and disputes."""
     zero = F.lit(0).cast(AMOUNT)
-    metered = F.aggregate(F.coalesce(F.col("payment_streams")["amount"], F.array().cast(f"array<{AMOUNT}>")), zero,
-                          lambda total, x: F.try_add(total, F.coalesce(x, zero)).cast(AMOUNT))
-    results = escrows.withColumn("metered", metered).groupBy("quote_id").agg(
+    results = escrows.withColumn("metered", _metered()).groupBy("quote_id").agg(
         F.count("*").alias("escrows"), F.try_sum(F.coalesce("total_released", zero)).cast(AMOUNT).alias("paid"),
         F.try_sum("metered").cast(AMOUNT).alias("metered"), F.min("opened_at").alias("started_at"),
         F.when(F.count("*") == F.count("closed_at"), F.max("closed_at")).alias("finished_at"),
@@ -235,3 +233,88 @@ def revenue_history(job_payments: DataFrame, agents: DataFrame, period: str = "m
         F.when(F.lag("period_start").over(in_time) == before, F.lag("revenue").over(in_time))
         .otherwise(F.lit(0).cast(AMOUNT)).alias("previous_revenue"),
         F.when(~lost, F.try_sum("revenue").over(in_time)).cast(AMOUNT).alias("lifetime_revenue"))
+
+
+ESCROW_SUPPLY_CHAIN_SQL = """
+SELECT e.escrow_id, e.status AS escrow_status, total_locked, total_released, e.currency, opened_at, closed_at,
+       client_agent_id, provider_agent_id, service_id, parent_quote_id, total_amount,
+       milestone_index, m.status AS milestone_status, m.amount AS milestone_amount, submitted_at, approved_at, approved_by
+FROM escrows e JOIN quotes q USING (quote_id) LEFT JOIN milestones m USING (escrow_id)
+"""
+
+
+def escrow_supply_chain(quotes: DataFrame, escrows: DataFrame, milestones: DataFrame) -> DataFrame:
+    """Each milestone of each escrow with both parties and the order that its quote serves.
+
+    An escrow without milestones has one row.
+    """
+    order = quotes.select("quote_id", "client_agent_id", "provider_agent_id", "service_id", "parent_quote_id",
+                          "total_amount")
+    steps = milestones.select("escrow_id", "milestone_index", F.col("status").alias("milestone_status"),
+                              F.col("amount").alias("milestone_amount"), "submitted_at", "approved_at", "approved_by")
+    deals = escrows.select("escrow_id", "quote_id", F.col("status").alias("escrow_status"), "total_locked",
+                           "total_released", "currency", "opened_at", "closed_at")
+    return deals.join(order, "quote_id").drop("quote_id").join(steps, "escrow_id", "left")
+
+
+STREAM_UNIT_PRICE_SQL = """
+SELECT provider_agent_id, avg(p.amount::DOUBLE / nullif(p.unit_count, 0)::DOUBLE) AS avg_unit_price
+FROM (SELECT quote_id, unnest(payment_streams) AS p FROM escrows) JOIN quotes USING (quote_id)
+WHERE p.created_at > TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 30 DAY
+  AND p.created_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+GROUP BY provider_agent_id
+"""
+
+
+def stream_unit_price(quotes: DataFrame, escrows: DataFrame, as_of: Column, days: int = 30) -> DataFrame:
+    """Per provider, the mean price of a metered unit over the payments of the last days.
+
+    Every payment weighs the same, whatever its number of units.  One without units has no price.
+    """
+    payments = escrows.select("quote_id", F.inline("payment_streams")).where(
+        (F.col("created_at") > as_of - F.make_dt_interval(F.lit(days))) & (F.col("created_at") <= as_of))
+    units = F.col("unit_count").cast("double")
+    price = F.col("amount").cast("double") / F.when(units != 0, units)
+    # Escrows have few payments each, so the providers are looked up for the payments, not the other way round.
+    return payments.select("quote_id", price.alias("price")).join(
+        quotes.select("quote_id", "provider_agent_id"), "quote_id").groupBy("provider_agent_id").agg(
+        F.avg("price").alias("avg_unit_price"))
+
+
+
+SERVICE_REVENUE_SQL = """
+WITH listed AS (SELECT agent_id, unnest(services) AS s, generate_subscripts(services, 1) AS place FROM escrow_agents),
+offers AS (SELECT s.service_id AS service_id, arg_min(s, (agent_id, place)) AS s FROM listed GROUP BY 1)
+SELECT s.name AS service_name, s.pricing_model AS pricing_model, e.currency, count(*) AS escrows,
+       count(DISTINCT provider_agent_id) AS providers, coalesce(sum(total_released), 0)::DECIMAL(38,0) AS paid,
+       coalesce(sum(list_sum(list_transform(payment_streams, lambda x: coalesce(x.amount, 0)))), 0)::DECIMAL(38,0) AS metered
+FROM escrows e JOIN quotes q USING (quote_id) LEFT JOIN offers o USING (service_id)
+GROUP BY ALL
+"""
+
+
+def _metered() -> Column:
+    """All metered payments of an escrow; null beyond 38 digits."""
+    zero = F.lit(0).cast(AMOUNT)
+    amounts = F.coalesce(F.col("payment_streams")["amount"], F.array().cast(f"array<{AMOUNT}>"))
+    return F.aggregate(amounts, zero, lambda total, x: F.try_add(total, F.coalesce(x, zero)).cast(AMOUNT))
+
+
+def service_revenue(escrow_agents: DataFrame, quotes: DataFrame, escrows: DataFrame) -> DataFrame:
+    """Revenue by service name, pricing model and currency; escrows of unlisted services form a group without name.
+
+    Of services with the same id, that of the smallest agent counts, and the first in its list.
+    """
+    listed = escrow_agents.select("agent_id", F.posexplode("services").alias("place", "service"))
+    offers = listed.groupBy("service.service_id").agg(F.min_by("service", F.struct("agent_id", "place")).alias("service"))
+    order = quotes.select("quote_id", "service_id", "provider_agent_id").join(offers, "service_id", "left")
+    rows = escrows.select("quote_id", "currency", F.coalesce("total_released", F.lit(0).cast(AMOUNT)).alias("released"),
+                          _metered().alias("metered")).join(order, "quote_id")
+
+    def total(name: str) -> Column:
+        return F.when(F.count(name) == F.count("*"), F.try_sum(name)).cast(AMOUNT)
+
+    return rows.groupBy(F.col("service.name").alias("service_name"), F.col("service.pricing_model").alias("pricing_model"),
+                        "currency").agg(
+        F.count("*").alias("escrows"), F.count_distinct("provider_agent_id").alias("providers"),
+        total("released").alias("paid"), total("metered").alias("metered"))

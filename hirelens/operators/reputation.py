@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.columns import score, ts_literal
+from hirelens.functions.columns import score, ts_literal, utc_text
 from hirelens.functions.ranking import ranked_within, top_ranked
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -32,10 +32,7 @@ def id_filter(df: DataFrame, ids, column: str) -> DataFrame:
         wanted = ids.select(F.col(column)).distinct()
     else:
         values = sorted({int(v) for v in ids})
-        spark = df.sparkSession
-        wanted = spark.createDataFrame([(v,) for v in values], f"{column} bigint")
-        # The id list came from the caller, so its size is known and small.
-        wanted = F.broadcast(wanted)
+        wanted = df.sparkSession.createDataFrame([(v,) for v in values], f"{column} bigint")
     return df.join(wanted, column, "left_semi")
 
 
@@ -250,9 +247,10 @@ def leaderboard(agents: DataFrame, feedback: DataFrame, jobs: DataFrame,
     else:
         per_owner = (job_payments.where(F.col("kind") == "payment_released")
                      .groupBy(F.col("recipient").alias("owner_address"))
-                     .agg(F.sum("amount").alias("total")))
+                     .agg(F.coalesce(F.try_sum("amount").cast("double"), F.sum(F.col("amount").cast("double")))
+                          .alias("total")))  # beyond 38 digits only the second sum exists
         values = base.join(per_owner, "owner_address", "left").select(
-            "agent_id", F.coalesce(F.col("total").cast("double"), F.lit(0.0)).alias("metric_value"))
+            "agent_id", F.coalesce("total", F.lit(0.0)).alias("metric_value"))
     order = [F.col("metric_value").desc(), F.col("agent_id").asc()]
     return (top_ranked(values, order, first)
             .select("rank", "agent_id", "metric_value", F.lit(metric).alias("metric_label")))
@@ -336,7 +334,7 @@ FROM feedback WHERE NOT is_revoked GROUP BY agent_id
 
 def economy_metrics(agents: DataFrame, jobs: DataFrame, job_payments: DataFrame,
                     feedback: DataFrame) -> DataFrame:
-    """One row: agents, jobs by outcome, value settled and mean feedback score."""
+    """One row: agents, jobs by outcome, value settled (null beyond 38 digits) and mean feedback score."""
     status = F.col("status")
     agent_part = agents.agg(F.count(F.lit(1)).alias("total_agents"))
     job_part = jobs.agg(F.count(F.lit(1)).alias("total_jobs"),
@@ -344,8 +342,8 @@ def economy_metrics(agents: DataFrame, jobs: DataFrame, job_payments: DataFrame,
                         F.count_if(status == "Rejected").alias("rejected_jobs"),
                         F.count_if(status == "Expired").alias("expired_jobs"))
     pay_part = (job_payments.where(F.col("kind").isin("payment_released", "evaluator_fee"))
-                .agg(F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(38,0)"))
-                     .cast("decimal(38,0)").alias("value_settled")))
+                .agg(F.when(F.count("amount") == 0, F.lit(0).cast("decimal(38,0)"))
+                     .otherwise(F.try_sum("amount")).cast("decimal(38,0)").alias("value_settled")))
     fb_part = feedback.where(~F.col("is_revoked")).agg(F.avg(score()).alias("avg_feedback"))
     # Each side is a single global aggregate row, so these joins are 1 x 1.
     return (agent_part.crossJoin(job_part).crossJoin(pay_part).crossJoin(fb_part)
@@ -366,3 +364,69 @@ SELECT (SELECT count(*) FROM agents) AS total_agents,
 """
 
 
+VERIFIED_REPUTATION_SQL = """
+WITH f AS (
+    SELECT f.agent_id, value::DOUBLE / power(10, value_decimals) AS score, lower(client_address) = lower(owner_address) AS own,
+           EXISTS (SELECT 1 FROM jobs j WHERE j.budget > 0 AND lower(j.client) = lower(f.client_address)
+                   AND lower(j.provider) = lower(a.owner_address) AND j.created_at <= f.created_at) AS verified
+    FROM feedback f LEFT JOIN agents a USING (agent_id) WHERE NOT is_revoked)
+SELECT agent_id, count(*) AS feedback_count, avg(score) AS avg_value, count(*) FILTER (WHERE verified) AS verified_count,
+       avg(score) FILTER (WHERE verified) AS verified_avg_value, count(*) FILTER (WHERE own) AS own_count
+FROM f GROUP BY agent_id
+"""
+
+
+def verified_reputation(agents: DataFrame, feedback: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per agent, its reputation from all feedback and from clients who had paid its owner for a job before.
+
+    Only the first job of each client and provider matters, so a pair with many jobs is one row of the join.
+    """
+    hired = jobs.where(F.col("budget") > 0).groupBy(
+        F.lower("client").alias("client"), F.lower("provider").alias("owner")).agg(F.min("created_at").alias("hired_at"))
+    owners = agents.select("agent_id", F.lower("owner_address").alias("owner"))
+    rows = (feedback.where(~F.col("is_revoked"))
+            .select("agent_id", F.lower("client_address").alias("client"), "created_at", score().alias("score"))
+            .join(owners, "agent_id", "left").join(hired, ["client", "owner"], "left"))
+    verified = F.coalesce(F.col("hired_at") <= F.col("created_at"), F.lit(False))
+    return rows.groupBy("agent_id").agg(
+        F.count("*").alias("feedback_count"), F.avg("score").alias("avg_value"),
+        F.count_if(verified).alias("verified_count"), F.avg(F.when(verified, F.col("score"))).alias("verified_avg_value"),
+        F.count_if(F.coalesce(F.col("client") == F.col("owner"), F.lit(False))).alias("own_count"))
+
+
+PROVIDER_PERFORMANCE_SQL = """
+WITH s AS (SELECT job_id, min(submitted_at) AS submitted_at FROM job_submissions GROUP BY job_id),
+m AS (
+    SELECT agent_id, date_trunc('month', created_at)::DATE AS month, count(*) AS jobs,
+           count(*) FILTER (WHERE status = 'Completed') AS completed,
+           count(*) FILTER (WHERE status IN ('Rejected', 'Expired')) AS failed,
+           avg((epoch_us(submitted_at) - epoch_us(created_at)) / 1e6) AS avg_response_seconds
+    FROM agents JOIN jobs ON lower(provider) = lower(owner_address) LEFT JOIN s USING (job_id) GROUP BY ALL)
+SELECT agent_id, month, jobs, completed, failed, completed / nullif(completed + failed, 0) AS success_rate,
+       sum(completed) OVER w / nullif(sum(completed + failed) OVER w, 0) AS success_rate_to_date, avg_response_seconds
+FROM m WINDOW w AS (PARTITION BY agent_id ORDER BY month)
+"""
+
+
+def provider_performance(agents: DataFrame, jobs: DataFrame, job_submissions: DataFrame) -> DataFrame:
+    """Per agent and UTC month, the jobs of its owner: how many succeeded, so far too, and how fast they were answered.
+
+    Jobs are summed up per owner first, so agents that share one don't multiply them.
+    """
+    answered = job_submissions.groupBy("job_id").agg(F.min("submitted_at").alias("submitted_at"))
+    seconds = (F.unix_micros("submitted_at") - F.unix_micros("created_at")) / F.lit(1e6)
+    months = jobs.join(answered, "job_id", "left").groupBy(
+        F.lower("provider").alias("owner"), F.trunc(utc_text(F.col("created_at"), "yyyy-MM-dd").cast("date"), "month")
+        .alias("month")).agg(
+        F.count("*").alias("jobs"), F.count_if(F.col("status") == "Completed").alias("completed"),
+        F.count_if(F.col("status").isin("Rejected", "Expired")).alias("failed"), F.avg(seconds).alias("avg_response_seconds"))
+    so_far = Window.partitionBy("owner").orderBy("month")  # one row per month, however busy the owner
+
+    def rate(completed: Column, failed: Column) -> Column:
+        return completed / F.when(completed + failed > 0, completed + failed)
+
+    completed, failed = F.col("completed"), F.col("failed")
+    return (months.withColumn("so_far", rate(F.sum(completed).over(so_far), F.sum(failed).over(so_far)))
+            .join(agents.select("agent_id", F.lower("owner_address").alias("owner")), "owner")
+            .select("agent_id", "month", "jobs", "completed", "failed", rate(completed, failed).alias("success_rate"),
+                    F.col("so_far").alias("success_rate_to_date"), "avg_response_seconds"))

@@ -343,3 +343,25 @@ def escrow_value_chain(spark: SparkSession, root: str, out: str | None = None) -
 def revenue_history(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
     t = Tables(spark, root)
     return escrow.revenue_history(t.job_payments, t.agents, period)
+
+
+def escrow_supply_chain(spark: SparkSession, root: str) -> DataFrame:
+    return escrow.escrow_supply_chain(*_escrow_tables(spark, root, "quotes", "escrows", "milestones"))
+
+
+def stream_unit_price(spark: SparkSession, root: str, as_of: str = "2026-07-01T00:00:00Z") -> DataFrame:
+    return escrow.stream_unit_price(*_escrow_tables(spark, root, "quotes", "escrows"), F.lit(as_of).cast("timestamp"))
+
+
+def service_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return escrow.service_revenue(*_escrow_tables(spark, root, "escrow_agents", "quotes", "escrows"))
+
+
+def verified_reputation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reputation.verified_reputation(t.agents, t.feedback, t.jobs)
+
+
+def provider_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reputation.provider_performance(t.agents, t.jobs, t.job_submissions)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
+from hirelens.operators import reputation
 from hirelens.plans import snapshot
+from hirelens.sources.schemas import AGENTS, FEEDBACK, JOB_PAYMENTS, JOBS
 from tests.frames import assert_df_matches_sql
 
 METRIC_SQL = {
@@ -33,3 +37,17 @@ def test_leaderboard_metric(spark, sf001, duck001, metric):
                  agent_id, metric_value, '{metric}' AS metric_label
           FROM ({METRIC_SQL[metric]})) WHERE rank <= 20"""
     assert_df_matches_sql(snapshot.leaderboard(spark, sf001, metric=metric), duck001, sql)
+
+
+def test_totals_beyond_the_decimal_range(spark):
+    huge = Decimal(10 ** 38 - 1)
+    agents = spark.createDataFrame([(1, "0xa", None, None, None), (2, "0xb", None, None, None)], AGENTS)
+    payments = spark.createDataFrame(
+        [(i, "payment_released", owner, amount, "0x", 1, None) for i, (owner, amount) in enumerate(
+            [("0xa", huge), ("0xa", huge), ("0xb", huge)])], JOB_PAYMENTS)
+    none = spark.createDataFrame([], FEEDBACK), spark.createDataFrame([], JOBS)
+    ranked = reputation.leaderboard(agents, *none, payments, "payments_released").collect()
+    assert [(row["agent_id"], row["metric_value"]) for row in ranked] == [(1, 2e38), (2, 1e38)]
+    row = reputation.economy_metrics(agents, none[1], payments, none[0]).first()
+    assert row["total_agents"] == 2 and row["value_settled"] is None
+    assert reputation.economy_metrics(agents, none[1], payments.limit(0), none[0]).first()["value_settled"] == 0

@@ -47,6 +47,11 @@ CASES = [
     ("replayed_history_rows", snapshot.replayed_history_rows, checks.REPLAYED_HISTORY_ROWS_SQL),
     ("payment_reconciliation", snapshot.payment_reconciliation, escrow.PAYMENT_RECONCILIATION_SQL),
     ("escrow_job_stats", snapshot.escrow_job_stats, escrow.ESCROW_JOB_STATS_SQL),
+    ("escrow_supply_chain", snapshot.escrow_supply_chain, escrow.ESCROW_SUPPLY_CHAIN_SQL),
+    ("stream_unit_price", snapshot.stream_unit_price, escrow.STREAM_UNIT_PRICE_SQL),
+    ("service_revenue", snapshot.service_revenue, escrow.SERVICE_REVENUE_SQL),
+    ("verified_reputation", snapshot.verified_reputation, reputation.VERIFIED_REPUTATION_SQL),
+    ("provider_performance", snapshot.provider_performance, reputation.PROVIDER_PERFORMANCE_SQL),
     ("composite_reputation", snapshot.composite_reputation, escrow.COMPOSITE_REPUTATION_SQL),
     ("log_range_scan", indexing.log_range_scan, logs.LOG_RANGE_SCAN_SQL),
     ("filter_logs", indexing.filter_logs, logs.FILTER_LOGS_SQL),
