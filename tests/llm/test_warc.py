@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import gzip
+import io
+import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -13,7 +16,11 @@ def record(number: int, payload: bytes) -> bytes:
 
 
 def summary(data: bytes) -> list:
-    return [(f.start, f.stop) if f.problem else f.payload for f in warc.salvage(data)]
+    """Payloads and gaps, which are the same however little of the archive is read at once."""
+    found, *others = ([(f.start, f.stop) if f.problem else f.payload for f in warc.salvage(io.BytesIO(data), size)]
+                      for size in (1 << 20, 1, 7, 150))
+    assert all(other == found for other in others)
+    return found
 
 
 def test_plain_archives_are_salvaged():
@@ -69,3 +76,24 @@ def test_small_payloads_need_not_be_revisited(spark):
     frame = spark.createDataFrame([(i, "u", "short") for i in range(3)], "page_id long, url string, html string")
     assert warc.page_records(frame, 6).where(F.col("value").contains("WARC-Type: revisit")).isEmpty()
     assert warc.page_records(frame.limit(0)).isEmpty()
+
+
+def test_time_grows_with_a_gzip_archive():
+    member = gzip.compress(record(1, random.Random(1).randbytes(20_000)))
+
+    def seconds(members: int) -> float:
+        start = time.process_time()
+        assert sum(1 for _ in warc.salvage(io.BytesIO(member * members))) == members
+        return time.process_time() - start
+
+    assert seconds(2000) < 8 * seconds(500) + 0.5  # quadratic time would be 16 times as long
+
+
+def test_archives_too_large_for_one_value_are_read_by_the_task(spark, tmp_path, monkeypatch):
+    frame = spark.createDataFrame([(i, "u", f"page {i}" * 40) for i in range(50)], "page_id long, url string, html string")
+    monkeypatch.setattr(warc, "FILE_BYTES", 10 * warc.ORDINARY_PAGE)
+    warc.write_archives(frame.coalesce(1), str(tmp_path / "all"))
+    whole = {tuple(row) for row in warc.read_archives(spark, str(tmp_path / "all")).collect()}
+    assert len({row[0] for row in whole}) == 5 and len(whole) == 50
+    monkeypatch.setattr(warc, "WHOLE_FILE", 0)
+    assert {tuple(row) for row in warc.read_archives(spark, str(tmp_path / "all")).collect()} == whole
