@@ -10,8 +10,8 @@ It only saves work: the join decides.
 
 Edge cases: words are compared in lower case without outer punctuation.  In scripts that put no spaces between
 words, each letter with its marks counts as a word.  Null and empty texts have no seeds.  An item shorter than
-the stretch must agree over its whole length, so one of a single word is found wherever that word occurs.  Findings name documents by id, but rows are
-dropped by their text.
+the stretch must agree over its whole length, so one of a single word is found wherever that word occurs; such
+short findings are reported, but drop no document.  Findings name documents by id, but rows are dropped by text.
 """
 
 from __future__ import annotations
@@ -232,10 +232,14 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, stretch:
 
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, stretch: int = 12,
-                               min_agreement: float = 0.8) -> DataFrame:
-    """``documents`` without the contaminated ones, which are named by their texts: ids can repeat or be null."""
+                               min_agreement: float = 0.8, min_words: int = 8) -> DataFrame:
+    """``documents`` without those that share at least ``min_words`` words with an item.
+
+    They are named by their texts, as ids can repeat or be null.
+    """
     named = documents.select(text_digest(F.col("text")).alias("name"), "text")
-    found = _findings(named, benchmark, stretch, min_agreement).select("name").distinct()
+    found = _findings(named, benchmark, stretch, min_agreement).where(
+        F.col("agreeing_words") >= min_words).select("name").distinct()
     return documents.join(found, text_digest(documents["text"]) == found["name"], "left_anti")
 
 

@@ -73,3 +73,13 @@ def test_short_items_and_scripts_without_spaces(spark):
     texts |= {2000: "問題：水は百度で沸騰しますか。はい", 2001: "ถามว่าน้ำเดือดที่กี่องศาครับ", 2002: "水です"}
     found = contaminated_documents(documents(spark, texts), benchmark(spark, items)).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == expected | {(2000, 11), (2001, 12)}
+
+
+def test_short_items_drop_no_document(spark):
+    text = words(3, 40)
+    rows = documents(spark, {1: text, 2: "the", 3: words(4, 30), 4: None})
+    short = spark.createDataFrame([(1, "the"), (2, text.split()[5]), (3, " ".join(text.split()[:7]))],
+                                  "item_id long, text string")
+    assert without_benchmark_passages(rows, short).count() == 4
+    longer = spark.createDataFrame([(1, " ".join(text.split()[:8]))], "item_id long, text string")
+    assert {r["doc_id"] for r in without_benchmark_passages(rows, longer).collect()} == {2, 3, 4}
