@@ -8,9 +8,9 @@ Positions are brought together by anchors.  An anchor is the smallest hash of a
 equal strings have equal anchors.  Strings in a row with the same anchor make one span.
 
 1. Of equal spans, the first stays a candidate and the others are earlier copies' repeats as a whole.
-2. The candidates that share an anchor differ somewhere.  Their suffixes are sorted.  Where neighbours in this
-   order share ``length`` bytes, a suffix has such a factor if a smaller position stands before or after it
-   among them.  An anchor with very many candidates is not sorted in one task: its strings are grouped by hash.
+2. The candidates that share an anchor differ somewhere.  Their suffixes are sorted, as far as ``length`` bytes
+   tell them apart.  The nearest smaller positions before and after a suffix in this order give its longest
+   previous factor.  An anchor with very many candidates is not sorted in one task: its strings are grouped by hash.
 3. The repeated ranges go back to their documents, which are cut.
 
 Edge cases: null and empty texts have nothing to remove, nor has any text shorter than ``length``.  Without
@@ -34,6 +34,7 @@ from hirelens.session import checkpointed
 
 ANCHOR_BYTES = 32
 SPAN_STRINGS = 256  # strings in a span; longer ones are cut anywhere
+PIECE_STRINGS = 1 << 21  # strings of a long text that are looked at together
 SORTED_BYTES = 1 << 23  # of candidate spans that are sorted together
 LARGE_ANCHOR = 20_000  # candidates of one anchor that are still sorted together
 MIX, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -85,22 +86,31 @@ def spans(data: bytes, length: int) -> tuple[np.ndarray, ...]:
 def _find_spans(length: int):
     names = ["anchor", "span", "row", "first", "last", "recurs"]
 
+    def found(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        for row, text in zip(*batch.columns, strict=True):
+            data = (text.as_py() or "").encode()
+            for start in range(0, len(data) - length + 1, PIECE_STRINGS):
+                anchor, first, last, recurs = spans(data[start:start + PIECE_STRINGS + length - 1], length)
+                first, last = first + start, last + start
+                digest, ends = xxhash.xxh3_64_intdigest, (last + length).tolist()
+                span = np.array([digest(data[a:b]) for a, b in zip(first.tolist(), ends, strict=True)], np.uint64)
+                yield (anchor.view(np.int64), span.view(np.int64), np.full(len(anchor), row.as_py()),
+                       first.astype(np.int32), last.astype(np.int32), recurs)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, held = [], 0
-            for number, (row, text) in enumerate(zip(*batch.columns, strict=True), 1):
-                data = (text.as_py() or "").encode()
-                if len(data) >= length:
-                    anchor, first, last, recurs = spans(data, length)
-                    digest, ends = xxhash.xxh3_64_intdigest, (last + length).tolist()
-                    span = np.array([digest(data[a:b]) for a, b in zip(first.tolist(), ends, strict=True)], np.uint64)
-                    found.append((anchor.view(np.int64), span.view(np.int64), np.full(len(anchor), row.as_py()),
-                                  first.astype(np.int32), last.astype(np.int32), recurs))
-                    held += len(anchor)
-                if found and (held > 200_000 or number == batch.num_rows):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)],
-                                                     names)
-                    found, held = [], 0
+            waiting, held = [], 0
+            for piece in found(batch):
+                waiting.append(piece)
+                held += len(piece[0])
+                if held > 200_000:
+                    yield joined(waiting)
+                    waiting, held = [], 0
+            if waiting:
+                yield joined(waiting)
+
+    def joined(pieces: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*pieces, strict=True)], names)
 
     return run
 
@@ -175,19 +185,41 @@ def _columns(rows: list[tuple]) -> pa.RecordBatch:
                                       ["anchor", "row", "first", "data"])
 
 
-def has_previous_factor(strings: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the longest previous factor of each suffix spans its whole string, a row of bytes.
+def longest_previous_factors(strings: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many of its first bytes each suffix shares with a suffix from a smaller place.
 
-    Suffixes are sorted by these bytes, equal ones by place.  So the previous smaller position of a suffix stands
-    right before it, and their common prefix tells; the next smaller one has no longer prefix.
+    ``strings`` has the first bytes of each suffix as a row.  In the order of suffixes, the longest such factor is
+    shared with the nearest smaller place before or after.
     """
-    padded = np.zeros((len(strings), -(-strings.shape[1] // 8) * 8), np.uint8)
-    padded[:, :strings.shape[1]] = strings
+    width = strings.shape[1]
+    padded = np.zeros((len(strings), -(-width // 8) * 8), np.uint8)
+    padded[:, :width] = strings
     order = np.lexsort((places, *padded.view(">u8").T[::-1]))
-    common = (strings[order[1:]] == strings[order[:-1]]).all(axis=1)
-    found = np.zeros(len(order), bool)
-    found[order[1:]] = common
-    return found
+    differ = strings[order[1:]] != strings[order[:-1]]
+    common = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+    place = places[order]
+    factors = np.empty(len(order), np.int64)
+    factors[order] = np.maximum(_shared_with_previous_smaller(place, common),
+                                _shared_with_previous_smaller(place[::-1], common[::-1])[::-1])
+    return factors
+
+
+def _shared_with_previous_smaller(place: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For each suffix in order, the prefix shared with the nearest one before it from a smaller place.
+
+    ``common`` has the prefixes that neighbours share.  All suffixes jump at once: over a larger place to where
+    that one has come already.
+    """
+    nearest = np.arange(-1, len(place) - 1)
+    shared = np.concatenate(([0], common))[:len(place)]
+    larger = np.flatnonzero((nearest >= 0) & (place[nearest] > place))
+    while len(larger):
+        over = nearest[larger]
+        shared[larger] = np.minimum(shared[larger], shared[over])
+        nearest[larger] = nearest[over]
+        larger = larger[(nearest[larger] >= 0) & (place[nearest[larger]] > place[larger])]
+    shared[nearest < 0] = 0
+    return shared
 
 
 def _compare(length: int):
@@ -209,7 +241,7 @@ def _compare(length: int):
         places[place] = np.arange(len(place))
         strings = np.lib.stride_tricks.sliding_window_view(data, length)
         repeated = np.zeros(len(owner), bool)
-        repeated[several] = has_previous_factor(strings[at[several]], places)
+        repeated[several] = longest_previous_factors(strings[at[several]], places) >= length
         edge = np.diff(np.concatenate(([False], repeated, [False])).astype(np.int8))
         cuts = np.flatnonzero(repeated[1:] & repeated[:-1] & (owner[1:] != owner[:-1])) + 1
         begins = np.union1d(np.flatnonzero(edge == 1), cuts)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from hirelens.llm import substring_dedup
@@ -25,9 +26,20 @@ def remove_plainly(texts: dict[int, str | None], length: int) -> dict[int, tuple
     return result
 
 
-@pytest.mark.parametrize("large_anchor", [20_000, 3])
-def test_matches_a_plain_removal(spark, monkeypatch, large_anchor):
+def test_factors_match_a_plain_search():
+    pick = np.random.default_rng(5)
+    for size in (1, 2, 50, 300):
+        strings = pick.integers(97, 99, (size, 12)).astype(np.uint8)
+        places = pick.permutation(size)
+        plain = [max((next((i for i in range(12) if a[i] != b[i]), 12) for b, q in zip(strings, places, strict=True)
+                      if q < p), default=0) for a, p in zip(strings, places, strict=True)]
+        assert substring_dedup.longest_previous_factors(strings, places).tolist() == plain
+
+
+@pytest.mark.parametrize("large_anchor, piece", [(20_000, 1 << 21), (3, 1 << 21), (20_000, 37)])
+def test_matches_a_plain_removal(spark, monkeypatch, large_anchor, piece):
     monkeypatch.setattr(substring_dedup, "LARGE_ANCHOR", large_anchor)
+    monkeypatch.setattr(substring_dedup, "PIECE_STRINGS", piece)
     pick = random.Random(large_anchor)
     vocabulary = ["".join(pick.choices("abcdeé", k=pick.randint(1, 9))) for _ in range(300)]
     passages = [" ".join(pick.choices(vocabulary, k=pick.randint(5, 60))) for _ in range(30)]
