@@ -23,6 +23,8 @@ from hirelens.streaming.refold import BUCKET, KeyedRefold, bucket_of, id_word, r
     run_to_end, stream_source
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SNAPSHOTS = {"agents": "agent_id", "jobs": "job_id", "feedback": "agent_id"}
 
 
@@ -113,7 +115,8 @@ def alert_feed(spark: SparkSession, root: str, agent_id: int | None = None,
     A plain Structured Streaming query: the stream of appended alert rows
     is fanned out to channels and deduplicated on (channel, id) in the
     state store; the Parquet sink and the checkpoint make it exactly once
-    across restarts.
+    across restarts.  The ids of all alerts so far stay in the state store,
+    which keeps them on disk (RocksDB), not in the executors' memory.
     """
     state = state or scratch_path(spark, "alert-feed")
     alerts = stream_source(spark, table_path(root, "risk_alerts"), RISK_ALERTS)
@@ -127,8 +130,13 @@ def alert_feed(spark: SparkSession, root: str, agent_id: int | None = None,
         fanned = fanned.where(F.col("channel") == F.lit(f"alerts:{int(agent_id)}"))
     deduped = fanned.dropDuplicates(["channel", "id"])
     out = f"{state}/feed"
-    query = (deduped.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        query = (deduped.writeStream.format("parquet").option("path", out)
+                 .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return spark.read.schema("channel string, id bigint, dedup_key string, kind string, "
                              "severity string, payload string").parquet(out)
