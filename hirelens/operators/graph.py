@@ -303,6 +303,26 @@ def closed_trails(edges: DataFrame, min_len: int = 2, max_len: int = 8) -> DataF
     return joined.unionByName(loops).where(F.col("length").between(min_len, max_len)).distinct()
 
 
+def edges_near(edges: DataFrame, job_ids: DataFrame, max_len: int = 8) -> DataFrame:
+    """The funded edges among which every closed trail of up to ``max_len`` edges lies that has one of the given jobs.
+
+    From such a job's edge, each agent of the trail is at most half the rest away: forwards from the provider or
+    backwards from the client.
+    """
+    funded = edges.where(F.col("budget") > 0)
+    changed = funded.join(job_ids, "job_id", "left_semi")
+    sides = []
+    for start, end in (("src", "dst"), ("dst", "src")):
+        step = funded.select(F.col(start).alias("agent"), F.col(end).alias("next")).distinct()
+        found = checkpointed(changed.select(F.col(end).alias("agent")).distinct())
+        for _ in range((max_len - 1) // 2):
+            found = checkpointed(found.unionByName(found.join(step, "agent").select(F.col("next").alias("agent"))).distinct())
+        sides.append(found)
+    agents = checkpointed(sides[0].unionByName(sides[1]).distinct())
+    return (funded.join(agents.withColumnRenamed("agent", "src"), "src", "left_semi")
+            .join(agents.withColumnRenamed("agent", "dst"), "dst", "left_semi"))
+
+
 def _trails(funded: DataFrame, start: str, end: str, hops: int) -> DataFrame:
     """Trails of 1 to ``hops`` edges that lead from ``start`` to ``end`` columns and pass no agent below their first."""
     step = funded.select(F.col(start).alias("last"), F.col(end).alias("next"), "edge", "budget")

@@ -61,6 +61,13 @@ class HiringGraph(PartStore):
             edges = edges.join(newest, "job_id", "left").where("newest is null or newest = refresh")
         return edges.select("src", "dst", "job_id", "budget", "status", "at")
 
+    def jobs_changed_since(self, step: int) -> DataFrame | None:
+        """The jobs whose edges changed after a step; None if all edges were built anew since."""
+        record = self.latest()
+        if self.read(record, "owners").where(F.col("refresh") <= step).isEmpty():
+            return None
+        return self.read(record, "hits").where(F.col("refresh") > step).select("job_id").distinct()
+
     def _build(self, index: Record) -> None:
         """All edges anew."""
         events = self.events.events(index)

@@ -139,3 +139,15 @@ def test_clusters_of_a_long_chain_and_of_shared_owners(spark):
                                                             "budget decimal(38,0)")).collect()
     assert {tuple(r) for r in rows} == {(i, 1, 39, 38, Decimal(76), 1) for i in range(1, 40)} | {
         (50, 50, 1, 0, Decimal(0), 1), (51, 51, 1, 0, Decimal(0), 1)}
+
+
+def test_cycles_around_changed_jobs_are_all_found(spark):
+    rng = random.Random(11)
+    rows = [(rng.randint(1, 30), rng.randint(1, 30), j, rng.choice([0, 1, 2])) for j in range(45)]
+    rows += [(100 + i, 100 + (i + 1) % 8, 60 + i, 1) for i in range(8)] + [(200, 201, 80, 1), (201, 200, 81, 1)]
+    changed = {3, 17, 29, 44, 60}
+    near = graph.edges_near(_edges(spark, rows), spark.createDataFrame([(j,) for j in changed], "job_id bigint"))
+    kept = {(r.src, r.dst, r.job_id, int(r.budget)) for r in near.collect()}
+    assert kept < set(rows) and 80 not in {j for _, _, j, _ in kept}
+    others = brute_cycles([row for row in rows if row[2] not in changed])
+    assert brute_cycles(rows) - others <= brute_cycles(sorted(kept)) <= brute_cycles(rows)

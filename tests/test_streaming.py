@@ -137,6 +137,31 @@ def test_continuous_risk_scan_appends_only_unseen_keys(spark, sf0001):
     assert set(keys) == {r.dedup_key for r in stored.collect()} | expected
 
 
+def test_scans_around_changes_find_what_one_scan_finds(spark, sf0001):
+    """A scan after each of several batches stores the same alerts as a scan at the end."""
+    as_of = "2026-08-01 00:00:00"
+    index = indexer.IndexState(spark, sf0001, tempfile.mkdtemp(prefix="hirelens-scans-"))
+    scanner = indexer.RiskScanner(index, as_of)
+    logs = read_table(spark, sf0001, "chain_logs")
+    keys = set()
+    for number in range(3):
+        index(logs.where(F.pmod(F.xxhash64("tx_hash"), F.lit(3)) == number), number)
+        keys |= {r.dedup_key for r in _full_scan(spark, index, as_of)}
+        scanner.scan()
+        assert {r.dedup_key for r in spark.read.parquet(scanner.alerts).collect()} == keys | {
+            r.dedup_key for r in read_table(spark, sf0001, "risk_alerts").collect()}
+    assert len(scanner.edges.latest().of("hits")) == 2
+
+
+def _full_scan(spark, index, as_of):
+    from hirelens.operators import graph, risk
+
+    jobs = index.table("jobs")
+    cycles = graph.closed_trails(graph.hire_edges(jobs, index.table("agents")))
+    return risk.risk_scan(risk.circular_hiring_alerts(cycles, None), risk.stalled_job_alerts(jobs, as_of),
+                          risk.reputation_drop_alerts(index.table("feedback").drop("value_double")), as_of).collect()
+
+
 def test_continuous_index_and_scans_on_the_clock(spark, sf0001, tmp_path):
     """New logs show up while the query runs, and a scan needs no new logs."""
     folder = tmp_path / "tables"
