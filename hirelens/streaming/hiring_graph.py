@@ -54,12 +54,7 @@ class HiringGraph(PartStore):
 
     def edges(self) -> DataFrame:
         """The current edges, as ``hire_edges`` gives them for the current tables."""
-        record = self.latest()
-        edges, hits = self.read(record, "edges"), self.read(record, "hits")
-        if record.of("hits"):
-            newest = hits.groupBy("job_id").agg(F.max("refresh").alias("newest"))
-            edges = edges.join(newest, "job_id", "left").where("newest is null or newest = refresh")
-        return edges.select("src", "dst", "job_id", "budget", "status", "at")
+        return self.current(self.latest(), "edges", "job_id").select("src", "dst", "job_id", "budget", "status", "at")
 
     def jobs_changed_since(self, step: int) -> DataFrame | None:
         """The jobs whose edges changed after a step; None if all edges were built anew since."""
