@@ -28,6 +28,7 @@ from hirelens.session import scratch_path
 END_OF_DOCUMENT = 0
 BLOCK = 1 << 16  # ids coded at once, a multiple of four
 BATCH_BYTES = 1 << 24
+LIGHT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 # The lengths, from one to four bytes, of the four ranks behind each control byte, and the bits they fill.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
@@ -124,7 +125,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str) -> Non
     """Encode each row of (doc_id, text) and write token files into a new folder."""
     spark = documents.sparkSession
     staged = scratch_path(spark, "token-ids")
-    coded_ids(documents, vocabulary).write.option("compression", "zstd").parquet(staged)
+    coded_ids(documents, vocabulary).write.options(**LIGHT).parquet(staged)
     coded = spark.read.parquet(staged)
     frequency_ranks(coded).write.parquet(f"{folder}/ranks")
     ranked = _ranked_ids(spark, folder)
@@ -147,7 +148,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str) -> Non
     rows = (coded.repartitionByRange(*order).sortWithinPartitions(*order)
             .select(F.spark_partition_id().alias("shard"), "doc_id", "n_tokens", "control", "data"))
     (rows.mapInArrow(code, "shard int, doc_id long, start long, n_tokens long, control binary, data binary")
-     .write.option("compression", "zstd").parquet(f"{folder}/ids"))
+     .write.options(**LIGHT).parquet(f"{folder}/ids"))
 
 
 def _ranked_ids(spark: SparkSession, folder: str) -> np.ndarray:
