@@ -23,7 +23,6 @@ STEP_US = 15_000_000
 LOOKBACK_US = 300_000_000
 DAY_US = 86_400_000_000
 SERIES = ["metric", "labels"]
-OUT_COLUMNS = ["alert", "instance", "started_at", "fired_at", "ended_at", "peak"]
 
 # The monitored rules: (alert, metric, required job label or None, comparison, threshold, seconds).
 SUSTAINED_RULES = (
@@ -34,6 +33,8 @@ SUSTAINED_RULES = (
 )
 RATIO_RULE = ("RedisHighMemory", "redis_memory_used_bytes", "redis_memory_max_bytes", 0.9, 300)
 ERROR_RATE_RULE = ("APIHighErrorRate", "api_requests_total", 0.05, 120)
+# How many seconds each rule must hold.
+DURATIONS = {rule[0]: rule[-1] for rule in (*SUSTAINED_RULES, RATIO_RULE, ERROR_RATE_RULE)}
 
 
 def clean_samples(samples: DataFrame) -> DataFrame:
@@ -92,41 +93,58 @@ def runs(points: DataFrame, group: list[str]) -> DataFrame:
             .drop("_run"))
 
 
-def _fired(run_rows: DataFrame, alert: str, seconds: int) -> DataFrame:
-    dur = seconds * 1_000_000
-    fired = run_rows.where(F.col("end") - F.col("start") >= F.lit(dur))
+def alerts_of(points: DataFrame) -> DataFrame:
+    """The alerts of all runs that last long enough, from the grid times at which a rule holds."""
+    run_rows = runs(points, ["alert", *SERIES, "instance"])
+    needed = F.create_map(*[F.lit(x) for alert, seconds in DURATIONS.items() for x in (alert, 1_000_000 * seconds)])
+    fired = run_rows.withColumn("needed", needed[F.col("alert")]).where(F.col("end") - F.col("start") >= F.col("needed"))
     return fired.select(
-        F.lit(alert).alias("alert"), "instance",
+        "alert", "instance",
         F.timestamp_micros("start").alias("started_at"),
-        F.timestamp_micros(F.col("start") + F.lit(dur)).alias("fired_at"),
+        F.timestamp_micros(F.col("start") + F.col("needed")).alias("fired_at"),
         F.timestamp_micros("end").alias("ended_at"),
         F.col("peak").cast("double").alias("peak"))
 
 
+def _points(rows: DataFrame, alert: str) -> DataFrame:
+    """Grid times at which a rule holds, for a series or for an instance as a whole."""
+    series = [F.col(name) if name in rows.columns else F.lit(None).cast("string").alias(name) for name in SERIES]
+    return rows.select(F.lit(alert).alias("alert"), *series, "instance", "t", F.col("value").cast("double").alias("value"))
+
+
 def _holds(value: Column, op: str, threshold: float) -> Column:
     return value == F.lit(threshold) if op == "==" else value > F.lit(threshold)
 
 
-def sustained_breaches(samples: DataFrame, rules=SUSTAINED_RULES, bounds: DataFrame | None = None) -> DataFrame:
-    """Runs where a monitored series stays past its threshold for the rule's duration.
+def sustained_breaches(samples: DataFrame) -> DataFrame:
+    """Runs where a monitored series stays past its threshold for the rule's duration."""
+    return alerts_of(sustained_points(samples))
+
+
+def sustained_points(samples: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Grid times at which a monitored series is past its threshold.
 
     ``bounds`` fixes the evaluation grid (default: this table's own span).
     """
     clean = clean_samples(samples)
     grid = values_at_grid(clean, grid_bounds(samples) if bounds is None else bounds)
     parts = []
-    for alert, metric, job, op, threshold, seconds in rules:
+    for alert, metric, job, op, threshold, _ in SUSTAINED_RULES:
         g = grid.where(F.col("metric") == metric)
         if job is not None:
             g = g.where(F.col("job") == job)
-        pts = g.where(_holds(F.col("value"), op, threshold))
-        parts.append(_fired(runs(pts, SERIES + ["instance"]), alert, seconds))
-    return reduce(DataFrame.unionByName, parts).select(*OUT_COLUMNS)
+        parts.append(_points(g.where(_holds(F.col("value"), op, threshold)), alert))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def ratio_breaches(samples: DataFrame, rule=RATIO_RULE, bounds: DataFrame | None = None) -> DataFrame:
+def ratio_breaches(samples: DataFrame) -> DataFrame:
     """Runs where used / max memory per instance stays above the limit."""
-    alert, used, maximum, limit, seconds = rule
+    return alerts_of(ratio_points(samples))
+
+
+def ratio_points(samples: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Grid times at which used / max memory of an instance is above the limit."""
+    alert, used, maximum, limit, _ = RATIO_RULE
     clean = clean_samples(samples).where(F.col("metric").isin(used, maximum))
     grid = values_at_grid(clean, grid_bounds(samples) if bounds is None else bounds)
     per = (grid.groupBy("instance", "t")
@@ -135,7 +153,7 @@ def ratio_breaches(samples: DataFrame, rule=RATIO_RULE, bounds: DataFrame | None
     per = per.where(F.col("u").isNotNull() & F.col("m").isNotNull() & (F.col("m") != 0))
     pts = per.select("instance", "t", (F.col("u") / F.col("m")).alias("value")) \
              .where(F.col("value") > F.lit(limit))
-    return _fired(runs(pts, ["instance"]), alert, seconds).select(*OUT_COLUMNS)
+    return _points(pts, alert)
 
 
 def counter_increases(clean: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -161,9 +179,14 @@ def counter_increases(clean: DataFrame, bounds: DataFrame) -> DataFrame:
             .agg(F.sum("delta").alias("increase")))
 
 
-def error_rate_breaches(samples: DataFrame, rule=ERROR_RATE_RULE, bounds: DataFrame | None = None) -> DataFrame:
+def error_rate_breaches(samples: DataFrame) -> DataFrame:
     """Runs where the 5xx share of API requests over 5 minutes stays above the limit."""
-    alert, metric, limit, seconds = rule
+    return alerts_of(error_rate_points(samples))
+
+
+def error_rate_points(samples: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Grid times at which the 5xx share of an instance's API requests is above the limit."""
+    alert, metric, limit, _ = ERROR_RATE_RULE
     clean = clean_samples(samples).where(F.col("metric") == metric)
     inc = counter_increases(clean, grid_bounds(samples) if bounds is None else bounds)
     per = (inc.groupBy("instance", "t")
@@ -173,11 +196,15 @@ def error_rate_breaches(samples: DataFrame, rule=ERROR_RATE_RULE, bounds: DataFr
     pts = (per.where(F.col("all") != 0)
            .select("instance", "t", (F.col("bad") / F.col("all")).alias("value"))
            .where(F.col("value") > F.lit(limit)))
-    return _fired(runs(pts, ["instance"]), alert, seconds).select(*OUT_COLUMNS)
+    return _points(pts, alert)
+
+
+def all_points(samples: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Grid times at which any of the six rules holds."""
+    return (sustained_points(samples, bounds).unionByName(ratio_points(samples, bounds))
+            .unionByName(error_rate_points(samples, bounds)))
 
 
-def all_breaches(samples: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def all_breaches(samples: DataFrame) -> DataFrame:
     """The six monitoring alerts together."""
-    return (sustained_breaches(samples, bounds=bounds)
-            .unionByName(ratio_breaches(samples, bounds=bounds))
-            .unionByName(error_rate_breaches(samples, bounds=bounds)))
+    return alerts_of(all_points(samples))

@@ -25,7 +25,7 @@ from hirelens.sources.schemas import CHAIN_LOGS, RISK_ALERTS
 from hirelens.sources.tables import read_table, table_path
 from hirelens.streaming.event_store import LOG_ID, EventStore
 from hirelens.streaming.parts import PartStore
-from hirelens.streaming.refold import run_to_end, stream_source
+from hirelens.streaming.source import run_to_end, stream_source
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"

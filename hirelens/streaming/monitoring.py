@@ -1,75 +1,71 @@
 """Monitoring alerts raised continuously from a stream of metric samples.
 
-Samples are bucketed by their instance label and refolded per micro-batch
-like the log feeds, so late, repeated and out-of-order samples end up
-exactly where a batch run would put them.  The evaluation grid spans the
-whole table, so when a batch moves the first or last sample time every
-bucket is refolded against the new grid.
+Whether a rule holds at some time depends on the samples of the five minutes before.  So a batch only works out the
+hours that its samples reach, late ones included, and stores the times at which a rule holds there.  These are few,
+and the alerts follow from them: runs go on from batch to batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import metrics
-from hirelens.session import path_exists, scratch_path
+from hirelens.session import scratch_path
 from hirelens.sources.schemas import METRIC_SAMPLES
-from hirelens.sources.tables import read_table, table_path
-from hirelens.streaming.refold import BUCKET, FAMILY, KeyedRefold, bucket_of, read_buckets, \
-    run_to_end, stream_source
+from hirelens.sources.tables import table_path
+from hirelens.streaming.parts import PartStore
+from hirelens.streaming.source import run_to_end, stream_source
 
-OUT = "metric_breaches"
+HOUR_US = 3_600_000_000
 
 
-def sample_keys(n: int) -> list[Column]:
-    instance = F.from_json(F.col("labels"), "map<string,string>")["instance"]
-    return [F.lit("metric").alias(FAMILY), bucket_of(instance, n).alias(BUCKET)]
+class BreachStore(PartStore):
+    """Samples by hour, and the times at which a rule holds.  The steps of its records are batches."""
 
-
-class BreachRefold(KeyedRefold):
-    """Keyed refold whose grid bounds are global; a bounds change refolds all buckets."""
-
-    def __init__(self, spark: SparkSession, state: str):
-        super().__init__(spark, state, self._compute, keys=sample_keys)
-        self._bounds = None
-
-    @property
-    def bounds_path(self) -> str:
-        return f"{self.state}/bounds"
-
-    def bounds(self) -> DataFrame:
-        """Grid bounds of everything seen so far, from one small row per batch."""
-        seen = self.spark.read.parquet(self.bounds_path)
-        return seen.agg(F.min("g_min").alias("g_min"), F.max("g_max").alias("g_max"))
-
-    def _compute(self, family: str, history: DataFrame, buckets: list[int]) -> dict[str, DataFrame]:
-        rows = metrics.all_breaches(history, bounds=F.broadcast(self._bounds))
-        return {OUT: rows.withColumn(BUCKET, bucket_of(F.col("instance"), self.n))}
+    schemas = {
+        "samples": "ts timestamp, metric string, labels string, value double, hour long",
+        "bounds": "g_min long, g_max long",  # of the evaluation times, a row for each batch
+        "points": "alert string, metric string, labels string, instance string, t long, value double, hour long, "
+                  "refresh long",
+        "hits": "hour long, refresh long",
+    }
+    partitions = {"samples": "hour"}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._bounds.collect()[0] if self._bounds is not None else None
-        tagged = batch.select("*", *self.keys(self.n))
-        tagged.write.mode("append").partitionBy(FAMILY, BUCKET).parquet(self.history_path)
-        # The batch's own bounds go to a side table of one row per batch, so the
-        # global bounds never need a scan of the sample history.
-        metrics.grid_bounds(batch).write.mode("append").parquet(self.bounds_path)
-        now = self.bounds().collect()[0]
-        self._bounds = self.spark.createDataFrame([tuple(now)], "g_min bigint, g_max bigint")
-        if before is None or tuple(before) != tuple(now):
-            buckets = list(range(self.n))
-        else:
-            buckets = sorted(int(r[0]) for r in tagged.select(BUCKET).distinct().collect())
-        self.refold("metric", buckets)
+        """Handle a micro-batch of samples."""
+        record = self.latest()
+        if batch_id <= record.step or batch.isEmpty():
+            return
+        us = F.unix_micros("ts")
+        parts = [*record.parts, self.write(batch.withColumn("hour", F.floor(us / HOUR_US)), "samples"),
+                 self.write(metrics.grid_bounds(batch), "bounds")]
+        stored = record._replace(parts=tuple(parts))
+        reached = F.explode(F.array(F.floor(us / HOUR_US), F.floor((us + metrics.LOOKBACK_US) / HOUR_US)))
+        hours = [row[0] for row in batch.select(reached).distinct().collect()]  # the hours a batch spans
+        samples = self.read(stored, "samples").where(F.col("hour").isin({h - back for h in hours for back in (0, 1)}))
+        refresh = F.lit(batch_id).cast("long").alias("refresh")
+        unbounded = self.spark.createDataFrame([(-(1 << 62), 1 << 62)], self.schemas["bounds"])
+        points = metrics.all_points(samples, unbounded).withColumn("hour", F.floor(F.col("t") / HOUR_US)).where(
+            F.col("hour").isin(hours))
+        hits = self.spark.createDataFrame([(hour,) for hour in hours], "hour long")
+        self.commit(batch_id, record.buckets, [*parts, self.write(points.select("*", refresh), "points"),
+                                               self.write(hits.select("hour", refresh), "hits")])
+
+    def alerts(self) -> DataFrame:
+        """All alerts so far."""
+        record = self.latest()
+        bounds = self.read(record, "bounds").agg(F.min("g_min").alias("g_min"), F.max("g_max").alias("g_max"))
+        points = self.current(record, "points", "hour").join(F.broadcast(bounds), F.col("t").between(
+            F.col("g_min"), F.col("g_max")))
+        return metrics.alerts_of(points)
 
 
 def metric_breach_stream(spark: SparkSession, root: str, state: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """The six monitoring alerts over the sample stream; returns the final alert table."""
-    handler = BreachRefold(spark, state or scratch_path(spark, "metric-stream"))
-    source = stream_source(spark, table_path(root, "metric_samples"), METRIC_SAMPLES, max_files)
-    run_to_end(source, handler, f"{handler.state}/checkpoint")
-    out = handler.output_path(OUT)
-    if not path_exists(spark, out):
-        return metrics.all_breaches(read_table(spark, root, "metric_samples").limit(0))
-    return read_buckets(spark, out)
+    state = state or scratch_path(spark, "metric-stream")
+    store = BreachStore(spark, f"{state}/breaches")
+    run_to_end(stream_source(spark, table_path(root, "metric_samples"), METRIC_SAMPLES, max_files), store,
+               f"{state}/checkpoint")
+    return store.alerts()

@@ -97,6 +97,21 @@ def test_metric_stream_equals_batch(spark, sf0001):
     assert_rows_match(spark_rows(out.select(*expected.columns)), spark_rows(expected))
 
 
+def test_late_samples_change_their_hours_only(spark, sf001):
+    """Samples arrive in three batches by hash, so each batch is late for the ones before."""
+    samples = read_table(spark, sf001, "metric_samples")
+    store = monitoring.BreachStore(spark, tempfile.mkdtemp(prefix="hirelens-breaches-"))
+    share = F.pmod(F.xxhash64("ts"), F.lit(3))
+    newest = samples.agg(F.max("ts")).first()[0]
+    last = F.col("ts") >= F.lit(newest) - F.expr("interval 3 minutes")
+    for number, part in enumerate([(share > 0) & ~last, (share == 0) & ~last, last]):
+        store(samples.where(part), number)
+        store(samples.where(part), number)  # delivered again
+    assert_rows_match(spark_rows(store.alerts()), spark_rows(metrics.all_breaches(samples)))
+    hits = store.read(store.latest(), "hits").groupBy("refresh").count().collect()
+    assert {row["refresh"]: row["count"] for row in hits}[2] <= 2
+
+
 def test_retried_batch_changes_nothing(spark, sf0001):
     """A micro-batch delivered twice (a retry after a failure) leaves the tables as once."""
     state = tempfile.mkdtemp(prefix="hirelens-retry-")
