@@ -1,38 +1,43 @@
-"""Hire edges that follow the log index, worked out again only where something changed.
+"""Hire edges and agent vertices that follow the log index, worked out again only where something changed.
 
 An edge joins a job to the agents of its client and its provider.  So it changes if the job does, or if an address
 gets or loses an agent.  A refresh looks up the jobs hit by either, folds only these, and stores their edges; older
 edges of the same jobs no longer count.  Jobs are found by their number or by the addresses of their parties, each
-in buckets, so a small batch reads a few buckets and not all jobs.
+in buckets, so a small batch reads a few buckets and not all jobs.  Likewise, a vertex changes with its agent or the
+agent's feedback.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hirelens.functions.events import ESCROW_EVENTS
-from hirelens.operators import folds, graph
+from hirelens.operators import folds, graph, reputation
+from hirelens.sources.schemas import FEEDBACK, JOBS
 from hirelens.sources.tables import read_table
 from hirelens.streaming.event_store import EventStore, bucket
 from hirelens.streaming.parts import PartStore, Record
 
 EDGE = "src long, dst long, job_id long, budget decimal(38, 0), status string, at timestamp"
-JOB = ("job_id long, client string, provider string, evaluator string, hook string, budget decimal(38, 0), "
-       "expired_at timestamp, status string, created_at timestamp, updated_at timestamp")
+MOVES = ("Registered", "Transfer")  # give an agent an owner
 
 
 class HiringGraph(PartStore):
-    """The edges below one folder.  The steps of its records are numbers of the index's records."""
+    """The edges and vertices below one folder.  The steps of its records are numbers of the index's records."""
 
     schemas = {
         "edges": f"{EDGE}, refresh long",
         "hits": "job_id long, refresh long",  # the jobs whose edges a refresh replaced
-        "jobs": f"{JOB}, bucket int",  # of the snapshot
+        "vertices": "agent_id long, owner_address string, feedback_count long, avg_value double, refresh long",
+        "agents": "agent_id long, refresh long",  # the agents whose vertices a refresh replaced
         "parties": "address string, job_id long, bucket int",
-        "owners": "agent_id long, owner_address string, refresh long",
+        # Of the snapshot:
+        "jobs": StructType([*JOBS, StructField("bucket", IntegerType())]),
+        "feedback": StructType([*FEEDBACK, StructField("bucket", IntegerType())]),
     }
-    partitions = {"jobs": "bucket", "parties": "bucket"}
+    partitions = {"jobs": "bucket", "parties": "bucket", "feedback": "bucket"}
 
     def __init__(self, events: EventStore, root: str, folder: str, rebuild_after: int = 100):
         super().__init__(events.spark, folder, events.buckets)
@@ -56,25 +61,40 @@ class HiringGraph(PartStore):
         """The current edges, as ``hire_edges`` gives them for the current tables."""
         return self.current(self.latest(), "edges", "job_id").select("src", "dst", "job_id", "budget", "status", "at")
 
+    def vertices(self) -> DataFrame:
+        """The current vertices, as ``agent_vertices`` gives them for the current tables."""
+        return self.current(self.latest(), "vertices", "agent_id", "agents")
+
     def jobs_changed_since(self, step: int) -> DataFrame | None:
         """The jobs whose edges changed after a step; None if all edges were built anew since."""
         record = self.latest()
-        if self.read(record, "owners").where(F.col("refresh") <= step).isEmpty():
+        if self.read(record, "vertices").where(F.col("refresh") <= step).isEmpty():
             return None
         return self.read(record, "hits").where(F.col("refresh") > step).select("job_id").distinct()
 
     def _build(self, index: Record) -> None:
-        """All edges anew."""
+        """All edges and vertices anew."""
         events = self.events.events(index)
-        snapshot = read_table(self.spark, self.root, "jobs")
-        jobs = folds.merge_jobs(snapshot, events)
-        agents = folds.merge_agents(read_table(self.spark, self.root, "agents"), events)
+        jobs, agents, feedback = (read_table(self.spark, self.root, name) for name in ("jobs", "agents", "feedback"))
+        current = folds.merge_jobs(jobs, events)
         first = F.lit(index.number).cast("long").alias("refresh")
+        vertices = self.write(self._vertices(agents, feedback, events).select("*", first), "vertices")
+        owners = self.read(index._replace(parts=(vertices,)), "vertices")
+
+        def kept(rows: DataFrame, key: str) -> DataFrame:
+            return rows.withColumn("bucket", bucket(F.col(key).cast("string"), index.buckets))
+
         self.commit(index.number, index.buckets, [
-            self.write(graph.hire_edges(jobs, agents).select("*", first), "edges"),
-            self.write(agents.select("agent_id", "owner_address", first), "owners"),
-            self.write(self._parties(jobs, index.buckets), "parties"),
-            self.write(snapshot.withColumn("bucket", bucket(F.col("job_id").cast("string"), index.buckets)), "jobs")])
+            vertices, self.write(graph.hire_edges(current, owners).select("*", first), "edges"),
+            self.write(self._parties(current, index.buckets), "parties"), self.write(kept(jobs, "job_id"), "jobs"),
+            self.write(kept(feedback, "agent_id"), "feedback")])
+
+    def _vertices(self, agents: DataFrame, feedback: DataFrame, events: DataFrame) -> DataFrame:
+        """Vertices from snapshot agents, their feedback and their events."""
+        scores = reputation.agent_reputation_of_values(folds.merge_feedback(feedback, agents, events))
+        return folds.merge_agents(agents, events).join(scores, "agent_id", "left").select(
+            "agent_id", "owner_address", F.coalesce("feedback_count", F.lit(0)).alias("feedback_count"),
+            F.coalesce("avg_value", F.lit(0.0)).alias("avg_value"))
 
     def _parties(self, jobs: DataFrame, buckets: int) -> DataFrame:
         return graph.job_parties(jobs).select(F.col("addr").alias("address"), "job_id", bucket(F.col("addr"), buckets)
@@ -89,22 +109,25 @@ class HiringGraph(PartStore):
         refresh = F.lit(index.number).cast("long").alias("refresh")
         escrow = F.col("event_name").isin(*ESCROW_EVENTS)
         changed_jobs = changed.where(escrow).select(F.col("entity").cast("long").alias("job_id")).distinct()
-        changed_agents = changed.where(F.col("event_name").isin("Registered", "Transfer")).select("entity").distinct()
-        ids = changed_agents.select(F.col("entity").cast("long").alias("agent_id"))
-        agents = folds.merge_agents(read_table(self.spark, self.root, "agents").join(ids, "agent_id", "left_semi"),
-                                    self.events.events(index, changed_agents))
-        # An agent whose registration was removed has no owner any more.
-        moved = self.write(ids.join(agents, "agent_id", "left").select("agent_id", "owner_address", refresh), "owners")
-        parts = [*record.parts, moved]
-        owners = self.read(record._replace(parts=tuple(parts)), "owners")
-        addresses = owners.join(ids, "agent_id", "left_semi").select(F.lower("owner_address").alias("address")).distinct()
+        entities = changed.where(F.col("event_name").isin(*MOVES, "NewFeedback", "FeedbackRevoked")).select(
+            "entity").distinct()
+        agents = self.write(entities.select(F.col("entity").cast("long").alias("agent_id"), refresh), "agents")
+        ids = self.read(record._replace(parts=(agents,)), "agents").select("agent_id")
+        feedback = self._in_buckets(self.read(record, "feedback"), ids, "agent_id", record.buckets).drop("bucket")
+        found = self._vertices(read_table(self.spark, self.root, "agents").join(ids, "agent_id", "left_semi"), feedback,
+                               self.events.events(index, entities))
+        parts = [*record.parts, agents, self.write(found.select("*", refresh), "vertices")]
+        stored = record._replace(parts=tuple(parts))
+        moved = changed.where(F.col("event_name").isin(*MOVES)).select(F.col("entity").cast("long").alias("agent_id"))
+        addresses = self.read(stored, "vertices").join(moved, "agent_id", "left_semi").select(
+            F.lower("owner_address").alias("address")).distinct()  # of all their owners so far
         met = self._in_buckets(self.read(record, "parties"), addresses, "address", record.buckets).select("job_id")
         hits = self.write(changed_jobs.unionByName(met).distinct().select("job_id", refresh), "hits")
         hit = self.read(record._replace(parts=(hits,)), "hits").select("job_id")
         jobs = folds.merge_jobs(
             self._in_buckets(self.read(record, "jobs"), hit, "job_id", record.buckets).drop("bucket"),
             self.events.events(index, hit.select(F.col("job_id").cast("string").alias("entity"))))
-        current = owners.groupBy("agent_id").agg(F.max_by("owner_address", "refresh").alias("owner_address"))
+        current = self.current(stored, "vertices", "agent_id", "agents")
         new_parties = self._parties(jobs.join(changed_jobs, "job_id", "left_semi"), record.buckets)
         self.commit(index.number, record.buckets, [
             *parts, hits, self.write(graph.hire_edges(jobs, current).select("*", refresh), "edges"),
