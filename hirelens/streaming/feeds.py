@@ -23,7 +23,7 @@ from hirelens.session import scratch_path
 from hirelens.sources.logs import topic_list
 from hirelens.sources.schemas import CHAIN_LOGS, RISK_ALERTS
 from hirelens.sources.tables import read_table, table_path
-from hirelens.streaming.event_store import LOG_ID, EventStore
+from hirelens.streaming.event_store import EventStore
 from hirelens.streaming.parts import PartStore
 from hirelens.streaming.source import run_to_end, stream_source
 
@@ -65,14 +65,17 @@ class LogFeed(PartStore):
         record, stored = self.latest(), self.events.latest()
         if record.step == stored.number:
             return
-        earlier = self.events.record(record.step) if record.step >= 0 else record
-        changed = self.events.changed_since(earlier, stored).select("entity").distinct()
         refresh = F.lit(stored.number).cast("long").alias("refresh")
+        if record.step < 0:  # the first batch concerns all there is
+            rows = self.build(self._snapshots(None), self.events.events(stored))
+            self.commit(stored.number, record.buckets, [self.write(rows.select("*", refresh), "rows")])
+            return
+        changed = self.events.changed_since(self.events.record(record.step), stored).select("entity").distinct()
         hits = self.write(changed.select(F.col("entity").cast("long").alias(self.key), refresh), "hits")
         ids = self.read(record._replace(parts=(hits,)), "hits").select(self.key)
         events = self.events.events(stored, ids.select(F.col(self.key).cast("string").alias("entity")))
-        rows = self.build(self._snapshots(ids), events.dropDuplicates(LOG_ID))
-        self.commit(stored.number, record.buckets, [*record.parts, hits, self.write(rows.select("*", refresh), "rows")])
+        rows = self.build(self._snapshots(ids), events).select("*", refresh)
+        self.commit(stored.number, record.buckets, [*record.parts, hits, self.write(rows, "rows")])
 
     def rows(self) -> DataFrame:
         return self.current(self.latest(), "rows", self.key).select(*self.columns.names)
