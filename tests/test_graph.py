@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -129,6 +130,24 @@ def test_deep_supply_chain_matches_hop_by_hop_search(spark):
             assert sums[root] == (len(met), links, len(mine)), (depth, root)
 
 
+def _stored_bytes(spark) -> int:
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(top, name)) for top, _, names in os.walk(folder) for name in names)
+
+
+def _hub(spark, agents: int):
+    """Agents that have all worked for the first one, once each.  Addresses are made up for the test."""
+    return (spark.range(agents).selectExpr("id AS agent_id", "concat('0xA', id) AS owner_address"),
+            spark.range(1, agents).selectExpr("id AS job_id", "'0xa0' AS client", "concat('0xa', id) AS provider"))
+
+
+def test_deep_summary_around_a_hub_stores_no_row_per_pair_of_agents(spark):
+    before = _stored_bytes(spark)
+    rows = graph.supply_chain_summary_deep(*_hub(spark, 1200)).collect()
+    assert sorted(map(tuple, rows)) == [(i, 1200, 1199, 1199) for i in range(1200)]
+    assert _stored_bytes(spark) - before < 1200 * 1200 * 4
+
+
 def test_clusters_of_a_long_chain_and_of_shared_owners(spark):
     # Addresses are made up for the test.  Agents 50 and 51 share an owner without funded jobs among agents.
     agents = [(i, f"0xA{i}") for i in range(1, 40)] + [(50, "0xB"), (51, "0xb")]
