@@ -148,6 +148,25 @@ def test_deep_summary_around_a_hub_stores_no_row_per_pair_of_agents(spark):
     assert _stored_bytes(spark) - before < 1200 * 1200 * 4
 
 
+def test_deep_chains_around_a_hub_store_no_row_per_pair_of_agents(spark):
+    before = _stored_bytes(spark)
+    rows = graph.supply_chain_deep(*_hub(spark, 1200)).groupBy("hop").count().collect()
+    assert sorted(map(tuple, rows)) == [(1, 2 * 1199), (2, 1199 * 1198)]
+    assert _stored_bytes(spark) - before < 1200 * 1200 * 4
+
+
+def test_deep_chains_of_scattered_and_repeated_ids(spark):
+    # Addresses are made up for the test.  Agent 7 is listed twice, and job 2**41 with other parties each time.
+    agents = spark.createDataFrame([(7, "0xA"), (7, "0xA"), (2 ** 40 + 1, "0xb"), (-5, "0xC"), (8, "0xF")],
+                                   "agent_id bigint, owner_address string")
+    jobs = spark.createDataFrame([(1, "0xa", "0xB"), (2 ** 41, "0xb", "0xd"), (2 ** 41, "0xe", None), (-3, "0xe", "0xc")],
+                                 "job_id bigint, client string, provider string")
+    rows = graph.supply_chain_deep(agents, jobs, depth=2).collect()
+    assert sorted(map(tuple, rows)) == sorted(
+        2 * [(7, 1, 1), (7, 2 ** 41, 2)]
+        + [(2 ** 40 + 1, 1, 1), (2 ** 40 + 1, 2 ** 41, 1), (2 ** 40 + 1, -3, 2), (-5, -3, 1), (-5, 2 ** 41, 2)])
+
+
 def test_clusters_of_a_long_chain_and_of_shared_owners(spark):
     # Addresses are made up for the test.  Agents 50 and 51 share an owner without funded jobs among agents.
     agents = [(i, f"0xA{i}") for i in range(1, 40)] + [(50, "0xB"), (51, "0xb")]
